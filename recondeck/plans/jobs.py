@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recondeck.operators import checks, compare, ledger
+from recondeck.operators import checks, compare, ledger, tickets
 from recondeck.operators.checks import as_date
 from recondeck.schemas import ACTOR
 from recondeck.session import work_dir
@@ -188,3 +188,270 @@ def cleared_failures_message_only(spark, base_dir, cycle_date=None):
 def cleared_failures_full_lookback(spark, base_dir, cycle_date=None):
     return _cleared(spark, base_dir, cycle_date, lookback_days=None) \
         .select("id", "failure_message", "failure_details", "cycle_date")
+
+
+# -- rules ------------------------------------------------------------------------
+
+def rule_catalog_load(spark, base_dir):
+    from recondeck.sources.rules import load_rules
+    return load_rules(_t(spark, base_dir, "check_rules"))
+
+
+def _catalog_findings(spark, base_dir, d):
+    s, t = _actors(spark, base_dir)
+    return checks.run_checks(spark, rule_catalog_load(spark, base_dir), d,
+                             {"actor_source": s, "actor_target": t})
+
+
+def run_catalog_checks(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    return _catalog_findings(spark, base_dir, d)
+
+
+def ledger_id_assignment(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    start = ledger.max_id(_t(spark, base_dir, "failure_ledger"))
+    with_ids = ledger.assign_ids(_catalog_findings(spark, base_dir, d), ["position"], start)
+    return with_ids.select("position", "id", "failure_message", "failure_details")
+
+
+# -- ledger writes ----------------------------------------------------------------
+
+def ledger_table_setup(spark, base_dir):
+    store = new_store(spark, base_dir, "ledger-setup")
+    store.setup()  # a second setup must leave the rows as they are
+    return store.read()
+
+
+def cycle_reset(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "cycle-reset")
+    store.replace_days({d: store.read().where(F.lit(False))}, f"reset {d}")
+    return store.read()
+
+
+def resolve_failures(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "resolve")
+    led = store.read()
+    prev = ledger.earlier_rows(led, d, 1)
+    cleared = ledger.cleared_failures(prev, ledger.cycle_failures(led, d))
+    store.replace_days({d - dt.timedelta(days=1): ledger.resolve_failures(prev, cleared)}, f"resolve {d}")
+    return store.read()
+
+
+def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "append")
+    rows = ledger.findings_to_rows(shipped_checks(spark, base_dir, d), store.max_id(), run_time(d, run_ts))
+    day = ledger.ledger_append(ledger.cycle_failures(store.read(), d), rows)
+    store.replace_days({d: day}, f"append {d}")
+    return store.read()
+
+
+def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
+    from recondeck.plans.cycle import run_cycle
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "shipped-cycle")
+    run_cycle(store, shipped_checks(spark, base_dir, d), d, run_time(d, run_ts))
+    return store.read()
+
+
+def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
+    from recondeck.plans.cycle import run_cycle
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "catalog-cycle")
+    run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
+    return store.read()
+
+
+def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
+    from recondeck.plans.cycle import run_cycle
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "rerun")
+    for _ in range(2):
+        run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
+    return store.read()
+
+
+def cycle_range_backfill(spark, base_dir, end_date=None, days=10):
+    from recondeck.plans.cycle import backfill_range
+    end = cycle_day(spark, base_dir, end_date)
+    store = new_store(spark, base_dir, "backfill")
+    start = end - dt.timedelta(days=days - 1)
+    backfill_range(store, lambda d: _catalog_findings(spark, base_dir, d), start, end,
+                   lambda d: run_time(d))
+    return store.read()
+
+
+# -- tracker traffic --------------------------------------------------------------
+
+def _snapshot(spark, base_dir):
+    from recondeck.sources.tracker import ticket_snapshot as snap
+    return snap(_t(spark, base_dir, "ticket_pages"))
+
+
+def ticket_snapshot(spark, base_dir):
+    return _snapshot(spark, base_dir)
+
+
+def _write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+def ticket_page_quarantine(spark, base_dir):
+    from recondeck.sources.tracker import ticket_page_quarantine as quarantine
+    return _write_read(quarantine(_t(spark, base_dir, "ticket_pages")), work_dir(spark, "page-quarantine"))
+
+
+def ticket_receipts(spark, base_dir):
+    from recondeck.sources.tracker import ticket_receipts as receipts
+    return receipts(_t(spark, base_dir, "ticket_responses"))
+
+
+def request_delivery_status(spark, base_dir):
+    from recondeck.sources.tracker import request_delivery_status as status
+    return status(_t(spark, base_dir, "ticket_responses"))
+
+
+def comment_retry_queue(spark, base_dir):
+    from recondeck.sources.tracker import comment_retry_queue as queue
+    return queue(_t(spark, base_dir, "ticket_responses"))
+
+
+def duplicate_ticket_summaries(spark, base_dir):
+    from recondeck.operators import tickets
+    return tickets.duplicate_ticket_summaries(_snapshot(spark, base_dir))
+
+
+def ledger_ticket_consistency(spark, base_dir):
+    from recondeck.operators import tickets
+    return tickets.ledger_ticket_consistency(_t(spark, base_dir, "failure_ledger"), _snapshot(spark, base_dir))
+
+
+def ticket_backlog_by_day(spark, base_dir):
+    from recondeck.operators import tickets
+    return tickets.ticket_backlog_by_day(_t(spark, base_dir, "failure_ledger"))
+
+
+# -- rules and routing --------------------------------------------------------------
+
+def rule_lookup(spark, base_dir):
+    from recondeck.operators import tickets
+    return tickets.rule_lookup(_t(spark, base_dir, "failure_ledger"), rule_catalog_load(spark, base_dir)) \
+        .select("failure_message", "position", "rule_id")
+
+
+def rule_coverage(spark, base_dir):
+    from recondeck.operators import tickets
+    return tickets.rule_coverage(_t(spark, base_dir, "failure_ledger"), rule_catalog_load(spark, base_dir))
+
+
+def rule_message_collisions(spark, base_dir):
+    from recondeck.operators import tickets
+    return tickets.rule_message_collisions(_t(spark, base_dir, "failure_ledger"),
+                                           rule_catalog_load(spark, base_dir))
+
+
+def ticket_match(spark, base_dir, cycle_date=None):
+    from recondeck.operators import tickets
+    d = cycle_day(spark, base_dir, cycle_date)
+    return tickets.ticket_match(open_failures(spark, base_dir, d), _snapshot(spark, base_dir), d)
+
+
+def _routes(spark, base_dir, d, failures=None):
+    from recondeck.operators import tickets
+    f = failures if failures is not None else open_failures(spark, base_dir, d)
+    return tickets.route_tickets(f, rule_catalog_load(spark, base_dir), _snapshot(spark, base_dir), d)
+
+
+def route_tickets(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    return _routes(spark, base_dir, d).select("id", "summary", "action", "ticket_key", "sql_text")
+
+
+def ticket_create_payloads(spark, base_dir, cycle_date=None):
+    from recondeck.operators import tickets
+    return tickets.create_payload_rows(actionable_failures(spark, base_dir, cycle_date))
+
+
+def ticket_comment_payloads(spark, base_dir, cycle_date=None):
+    from recondeck.operators import tickets
+    d = cycle_day(spark, base_dir, cycle_date)
+    return tickets.comment_requests(_routes(spark, base_dir, d), _t(spark, base_dir, "ticket_responses")) \
+        .select("ticket_key", "payload")
+
+
+def write_outbox(outbox: DataFrame, root: str) -> DataFrame:
+    """Write the day's requests as JSON files, one folder per cycle day."""
+    outbox.write.mode("overwrite").partitionBy("cycle_date").json(root)
+    return outbox.sparkSession.read.schema(outbox.schema).json(root) \
+        .select("cycle_date", "summary", "kind", "ticket_key", "payload")
+
+
+def ticket_outbox(spark, base_dir, cycle_date=None):
+    from recondeck.operators import tickets
+    d = cycle_day(spark, base_dir, cycle_date)
+    out = tickets.ticket_outbox(_routes(spark, base_dir, d), _t(spark, base_dir, "ticket_responses"), d)
+    return write_outbox(out, work_dir(spark, "outbox"))
+
+
+def ticket_link_writeback(spark, base_dir, cycle_date=None):
+    from recondeck.operators import tickets
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "link-writeback")
+    day = ledger.cycle_failures(store.read(), d)
+    routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
+    store.replace_days({d: tickets.link_writeback(day, routes)}, f"links {d}")
+    return ledger.cycle_failures(store.read(), d)
+
+
+def ticket_receipt_writeback_run(spark, base_dir, cycle_date=None):
+    from recondeck.operators import tickets
+    d = cycle_day(spark, base_dir, cycle_date)
+    responses = _t(spark, base_dir, "ticket_responses")
+    store = new_store(spark, base_dir, "receipt-writeback")
+    day = ledger.cycle_failures(store.read(), d)
+    routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
+    comments = tickets.comment_requests(routes, responses) \
+        .join(_succeeded(responses, "comment"), "summary", "left_anti") \
+        .select(F.lit(d).alias("cycle_date"), "summary", F.lit("comment").alias("kind"), "ticket_key", "payload")
+    store.replace_days({d: tickets.receipt_writeback(day, routes, responses)}, f"receipts {d}")
+    write_outbox(comments, work_dir(spark, "comment-outbox"))
+    return ledger.cycle_failures(store.read(), d)
+
+
+def _succeeded(responses, kind):
+    from recondeck.sources.tracker import succeeded
+    return succeeded(responses, kind)
+
+
+def _route_and_publish(spark, base_dir, store, d):
+    """Route the stored day's open failures: store link keys on the ledger,
+    write create requests to the outbox and set aside unusable pages."""
+    from recondeck.operators import tickets
+    from recondeck.sources.tracker import ticket_page_quarantine as quarantine
+    _write_read(quarantine(_t(spark, base_dir, "ticket_pages")), work_dir(spark, "page-quarantine"))
+    routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
+    routes = routes.checkpoint(eager=True)
+    store.replace_days({d: tickets.link_writeback(ledger.cycle_failures(store.read(), d), routes)}, f"links {d}")
+    out = tickets.ticket_outbox(routes, _t(spark, base_dir, "ticket_responses").where(F.lit(False)), d)
+    outbox = write_outbox(out, work_dir(spark, "outbox"))
+    return routes, outbox
+
+
+def ticket_routing_run(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "routing")
+    _, outbox = _route_and_publish(spark, base_dir, store, d)
+    return outbox.where(F.col("kind") == "create").select("cycle_date", "summary", "kind", "payload")
+
+
+def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
+    from recondeck.plans.cycle import run_cycle
+    d = cycle_day(spark, base_dir, cycle_date)
+    store = new_store(spark, base_dir, "daily")
+    run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
+    routes, _ = _route_and_publish(spark, base_dir, store, d)
+    return routes.select("failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key")
