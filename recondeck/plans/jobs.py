@@ -455,3 +455,184 @@ def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
     run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
     routes, _ = _route_and_publish(spark, base_dir, store, d)
     return routes.select("failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key")
+
+
+# -- ledger history -----------------------------------------------------------------
+
+def _history():
+    from recondeck.operators import history
+    return history
+
+
+def ledger_integrity_check(spark, base_dir):
+    flagged = _history().ledger_integrity_check(_t(spark, base_dir, "failure_ledger"))
+    return _write_read(flagged, work_dir(spark, "ledger-quarantine"))
+
+
+def daily_failure_counts(spark, base_dir):
+    return _history().daily_failure_counts(_t(spark, base_dir, "failure_ledger"))
+
+
+def message_recurrence(spark, base_dir):
+    return _history().message_recurrence(_t(spark, base_dir, "failure_ledger"))
+
+
+def failure_streaks(spark, base_dir):
+    return _history().failure_streaks(_t(spark, base_dir, "failure_ledger"))
+
+
+def stuck_unresolved_failures(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    return _history().stuck_unresolved_failures(_t(spark, base_dir, "failure_ledger"), d)
+
+
+def ledger_status_recompute(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    return _history().ledger_status_recompute(_t(spark, base_dir, "failure_ledger"), d)
+
+
+def cycle_findings_diff(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    return _history().cycle_findings_diff(_t(spark, base_dir, "failure_ledger"), d)
+
+
+def incident_grouping(spark, base_dir):
+    return _history().incident_grouping(_t(spark, base_dir, "failure_ledger"))
+
+
+# -- repairs ------------------------------------------------------------------------
+
+def _repair():
+    from recondeck.operators import repair
+    return repair
+
+
+def target_contract_violations(spark, base_dir):
+    bad = _repair().target_contract_violations(
+        _t(spark, base_dir, "actor_target"), KEY, ["first_name", "last_name", "last_update"],
+        {"first_name": 45, "last_name": 45}, (0, 65535))
+    return _write_read(bad, work_dir(spark, "target-quarantine"))
+
+
+def target_dedup_keys(spark, base_dir):
+    out = _repair().target_dedup_keys(_t(spark, base_dir, "actor_target"), KEY, "last_update")
+    return _write_read(out, work_dir(spark, "target-dedup"))
+
+
+def target_backfill_append_all(spark, base_dir):
+    s, t = _actors(spark, base_dir)
+    return _write_read(_repair().backfill_append_all(s, t, KEY), work_dir(spark, "backfill-all"))
+
+
+def target_backfill_missing_only(spark, base_dir):
+    s, t = _actors(spark, base_dir)
+    return _write_read(_repair().backfill_missing_only(s, t, KEY), work_dir(spark, "backfill-missing"))
+
+
+def touch_on_update(spark, base_dir, run_ts=None):
+    d = cycle_day(spark, base_dir)
+    r = run_ts if run_ts is not None else f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00"
+    out = _repair().touch_on_update(_t(spark, base_dir, "actor_target"), _t(spark, base_dir, "actor_changes"),
+                                    KEY, NAMES, "last_update", r)
+    return _write_read(out, work_dir(spark, "touched-target"))
+
+
+def target_full_sync_merge(spark, base_dir):
+    s, t = _actors(spark, base_dir)
+    cols = [*NAMES, "last_update"]
+    plan = _repair().full_sync_plan(s, t, KEY, cols).checkpoint(eager=True)
+    _write_read(_repair().apply_full_sync(s, t, plan, KEY), work_dir(spark, "synced-target"))
+    return plan
+
+
+# -- change feed --------------------------------------------------------------------
+
+def _feed():
+    from recondeck.operators import changefeed
+    return changefeed
+
+
+def _deduped(spark, base_dir):
+    return _feed().change_feed_dedup(_t(spark, base_dir, "actor_changes"))
+
+
+def change_feed_dedup(spark, base_dir):
+    return _deduped(spark, base_dir)
+
+
+def change_feed_latest_state(spark, base_dir):
+    return _feed().change_feed_latest_state(_t(spark, base_dir, "actor_changes"))
+
+
+def actor_values_as_of(spark, base_dir, as_of="2024-04-15 00:00:00"):
+    return _feed().actor_values_as_of(_t(spark, base_dir, "actor_changes"), as_of)
+
+
+def change_feed_late_rows(spark, base_dir):
+    return _feed().change_feed_late_rows(_deduped(spark, base_dir))
+
+
+def actor_history_versions(spark, base_dir):
+    return _feed().actor_history_versions(_deduped(spark, base_dir))
+
+
+# -- estimates ----------------------------------------------------------------------
+
+def _sk():
+    from recondeck.operators import sketches
+    return sketches
+
+
+def approx_distinct_actors_per_day(spark, base_dir):
+    return _sk().approx_distinct_per_day(_t(spark, base_dir, "actor_changes"), "changed_at", KEY)
+
+
+def approx_missing_key_count(spark, base_dir):
+    s, t = _actors(spark, base_dir)
+    return _sk().missing_key_count(s, t, KEY)
+
+
+def approx_replication_lag_quantiles(spark, base_dir):
+    s, t = _actors(spark, base_dir)
+    return _sk().lag_quantiles(s, t, KEY, "last_update")
+
+
+def approx_top_changed_actors(spark, base_dir):
+    return _sk().heavy_hitters(_t(spark, base_dir, "actor_changes"), KEY, "change_id")
+
+
+def sampled_mismatch_rate(spark, base_dir):
+    s, t = _actors(spark, base_dir)
+    return _sk().sampled_mismatch_rate(s, t, KEY, NAMES)
+
+
+def resolution_likelihood_model(spark, base_dir, cycle_date=None):
+    from recondeck.operators.likelihood import rank_open_failures
+    d = cycle_day(spark, base_dir, cycle_date)
+    return rank_open_failures(_t(spark, base_dir, "failure_ledger"), d)
+
+
+# -- streams ------------------------------------------------------------------------
+
+def change_feed_hourly_counts(spark, base_dir):
+    from recondeck.streaming import feed
+    root = work_dir(spark, "hourly-counts")
+    feed.hourly_counts_stream(spark, table_path(base_dir, "actor_changes"), f"{root}/sink", f"{root}/checkpoint")
+    return feed.hourly_counts(spark, f"{root}/sink")
+
+
+def change_feed_stream_upsert(spark, base_dir):
+    from recondeck.streaming import feed
+    root = work_dir(spark, "stream-upsert")
+    store = feed.TargetStore(spark, root).create(_t(spark, base_dir, "actor_target"))
+    feed.upsert_stream(spark, store, table_path(base_dir, "actor_changes"), f"{root}/checkpoint")
+    return store.read().select(KEY, *NAMES, "last_update")
+
+
+def receipt_stream_writeback(spark, base_dir):
+    from recondeck.streaming.receipts import ReceiptWriteback, writeback_stream
+    root = work_dir(spark, "receipt-stream")
+    store = open_store(spark, f"{root}/ledger", _t(spark, base_dir, "failure_ledger"))
+    writeback_stream(spark, ReceiptWriteback(spark, store, root), table_path(base_dir, "ticket_responses"),
+                     f"{root}/checkpoint")
+    return store.read()
