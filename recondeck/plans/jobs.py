@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,8 +280,16 @@ def cycle_range_backfill(spark, base_dir, end_date=None, days=10):
     end = cycle_day(spark, base_dir, end_date)
     store = new_store(spark, base_dir, "backfill")
     start = end - dt.timedelta(days=days - 1)
-    backfill_range(store, lambda d: _catalog_findings(spark, base_dir, d), start, end,
-                   lambda d: run_time(d))
+    s, t = _actors(spark, base_dir)
+    # Every day's rules read the same two tables; keep them close for the run.
+    s, t = s.persist(StorageLevel.MEMORY_AND_DISK), t.persist(StorageLevel.MEMORY_AND_DISK)
+    rules = rule_catalog_load(spark, base_dir)
+    try:
+        backfill_range(store, lambda d: checks.run_checks(spark, rules, d, {"actor_source": s, "actor_target": t}),
+                       start, end, lambda d: run_time(d))
+    finally:
+        s.unpersist()
+        t.unpersist()
     return store.read()
 
 
