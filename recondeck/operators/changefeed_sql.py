@@ -8,15 +8,15 @@ FROM actor_changes GROUP BY change_id
 """
 
 CHANGE_FEED_LATEST_STATE_SQL = """
-SELECT actor_id, arg_max_null(first_name, (changed_at, change_id)) AS first_name,
-       arg_max_null(last_name, (changed_at, change_id)) AS last_name, max(changed_at) AS changed_at,
-       arg_max(change_id, (changed_at, change_id)) AS change_id
+SELECT actor_id, arg_max_null(first_name, (changed_at, change_id, -epoch_us(ingested_at))) AS first_name,
+       arg_max_null(last_name, (changed_at, change_id, -epoch_us(ingested_at))) AS last_name, max(changed_at) AS changed_at,
+       arg_max(change_id, (changed_at, change_id, -epoch_us(ingested_at))) AS change_id
 FROM actor_changes GROUP BY actor_id
 """
 
 ACTOR_VALUES_AS_OF_SQL = """
-SELECT actor_id, arg_max_null(first_name, (changed_at, change_id)) AS first_name,
-       arg_max_null(last_name, (changed_at, change_id)) AS last_name, max(changed_at) AS changed_at
+SELECT actor_id, arg_max_null(first_name, (changed_at, change_id, -epoch_us(ingested_at))) AS first_name,
+       arg_max_null(last_name, (changed_at, change_id, -epoch_us(ingested_at))) AS last_name, max(changed_at) AS changed_at
 FROM actor_changes WHERE changed_at <= TIMESTAMPTZ '2024-04-15 00:00:00+00' GROUP BY actor_id
 """
 
@@ -42,7 +42,7 @@ FROM actor_changes GROUP BY 1
 """
 
 _WINNERS = """
-SELECT actor_id, arg_max_null(first_name, (changed_at, change_id)) AS f, arg_max_null(last_name, (changed_at, change_id)) AS l,
+SELECT actor_id, arg_max_null(first_name, (changed_at, change_id, -epoch_us(ingested_at))) AS f, arg_max_null(last_name, (changed_at, change_id, -epoch_us(ingested_at))) AS l,
        max(changed_at) AS at FROM actor_changes GROUP BY actor_id
 """
 

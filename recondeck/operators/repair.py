@@ -53,8 +53,11 @@ def backfill_missing_only(source: DataFrame, target: DataFrame, key: str) -> Dat
 
 
 def final_changes(changes: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the change greatest in ``order`` (a partial aggregate)."""
-    g = changes.groupBy(key).agg(F.max(F.struct(*order, *values)).alias("_c"))
+    """Per key, the change greatest in ``order`` (a partial aggregate). When
+    one change was delivered twice with different values, its earliest
+    delivery counts, as in the deduplicated feed."""
+    first = [(F.lit(0) - F.unix_micros("ingested_at")).alias("_first")] if "ingested_at" in changes.columns else []
+    g = changes.groupBy(key).agg(F.max(F.struct(*order, *first, *values)).alias("_c"))
     return g.select(key, *[F.col(f"_c.{c}").alias(c) for c in (*order, *values)])
 
 

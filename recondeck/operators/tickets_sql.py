@@ -111,7 +111,7 @@ WITH s AS ({TICKET_SNAPSHOT_SQL}),
                   (SELECT arg_min(ticket_key, (page, item)) FROM s WHERE s.summary =
                      strftime({_D}, '%Y-%m-%d') || ' - ' || o.failure_message) AS existing
            FROM ({_OPEN}) o),
-     a AS (SELECT *, CASE WHEN NOT (length(failure_message) > 0 AND length(failure_details) > 0) THEN 'skip_incomplete'
+     a AS (SELECT *, CASE WHEN NOT (coalesce(length(failure_message) > 0, false) AND coalesce(length(failure_details) > 0, false)) THEN 'skip_incomplete'
                      WHEN rule_sql IS NULL THEN 'skip_no_rule' WHEN existing IS NOT NULL THEN 'link' END AS early
            FROM f),
      firsts AS (SELECT summary, min(id) AS first_id FROM a WHERE early IS NULL GROUP BY summary)

@@ -1,5 +1,7 @@
 """Each job at sf0.01 against its reference SQL in DuckDB."""
 
+import os
+
 import pytest
 
 from recondeck.operators import changefeed_sql as C
@@ -69,12 +71,16 @@ CASES = {
 }
 
 
+FOLDERS = ["sf0.01", "odd"]  # odd: a small copy with nulls, repeated rows and repeated keys
+
+
 @pytest.fixture(scope="module")
-def con(data_dir):
-    return duck(data_dir)
+def cons():
+    return {f: duck(os.path.join(os.environ["TEST_DATA_DIR"], f)) for f in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, con, name):
+def test_matches_reference_sql(spark, cons, name, folder):
     job, sql = CASES[name]
-    assert_same(job(spark, data_dir), con, sql)
+    assert_same(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)), cons[folder], sql)
