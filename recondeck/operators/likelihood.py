@@ -19,7 +19,8 @@ from recondeck.operators.checks import as_date
 from recondeck.operators.history import _islands, _next_day_recurs
 
 MSG, DET, DAY = "failure_message", "failure_details", "cycle_date"
-NUMERIC = ["log_count", "streak_days", "has_ticket", "is_shard", "weekday"]
+NUMERIC = ["log_count", "streak_days", "has_ticket", "is_shard", "weekday", "run_days", "rows_today",
+           "details_today"]
 
 
 def features(ledger: DataFrame) -> DataFrame:
@@ -31,6 +32,11 @@ def features(ledger: DataFrame) -> DataFrame:
     runs = _islands(pairs, [MSG, DET]).withColumn(
         "streak_days", F.datediff(F.col(DAY), F.min(DAY).over(Window.partitionBy(MSG, DET, "_grp"))) + 1)
     rows = rows.join(runs.select(MSG, DET, DAY, "streak_days"), [MSG, DET, DAY], "left")
+    days = _islands(rows.select(MSG, DAY).distinct(), [MSG]).withColumn(
+        "run_days", F.datediff(F.col(DAY), F.min(DAY).over(Window.partitionBy(MSG, "_grp"))) + 1)
+    per_day = rows.groupBy(MSG, DAY).agg(F.count(F.lit(1)).alias("rows_today"),
+                                         F.count_distinct(DET).alias("details_today"))
+    rows = rows.join(days.select(MSG, DAY, "run_days"), [MSG, DAY], "left").join(per_day, [MSG, DAY], "left")
     count = F.regexp_extract(F.coalesce(F.col(DET), F.lit("")), r"^\s*(\d+)", 1)
     return rows.select(
         "id", MSG, DET, DAY, "status", "ticket",
@@ -39,6 +45,9 @@ def features(ledger: DataFrame) -> DataFrame:
         F.col("ticket").isNotNull().cast("double").alias("has_ticket"),
         F.col(MSG).contains("[shard").cast("double").alias("is_shard"),
         F.dayofweek(DAY).cast("double").alias("weekday"),
+        F.log1p(F.col("run_days").cast("double")).alias("run_days"),
+        F.log1p(F.col("rows_today").cast("double")).alias("rows_today"),
+        F.col("details_today").cast("double").alias("details_today"),
         F.coalesce(F.nullif(F.lower(F.trim(F.regexp_extract(F.col(MSG), r"^([^\-\[]+)", 1))), F.lit("")),
                    F.lit("other")).alias("family"))
 
@@ -49,16 +58,37 @@ def labelled(ledger: DataFrame, before) -> DataFrame:
     return _next_day_recurs(f, ledger).withColumn("label", (~F.col("_recurs")).cast("double")).drop("_recurs")
 
 
-def fit(train: DataFrame):
+class ClearModel:
+    """Logistic regression over the row features plus each message's
+    smoothed clear rate on the training days (a target encoding learned
+    only from training rows, so scoring never sees the label)."""
+
+    SMOOTHING = 5.0
+
+    def __init__(self, pipeline, rates: DataFrame, prior: float):
+        self.pipeline, self.rates, self.prior = pipeline, rates, prior
+
+    @classmethod
+    def encode(cls, rows: DataFrame, rates: DataFrame, prior: float) -> DataFrame:
+        return rows.join(rates, MSG, "left").withColumn(
+            "message_clear_rate", F.coalesce(F.col("_rate"), F.lit(prior))).drop("_rate")
+
+
+def fit(train: DataFrame) -> ClearModel:
+    prior = train.agg(F.avg("label")).first()[0] or 0.5
+    m = ClearModel.SMOOTHING
+    rates = train.groupBy(MSG).agg(((F.sum("label") + F.lit(prior * m)) / (F.count(F.lit(1)) + F.lit(m)))
+                                   .alias("_rate"))
     idx = StringIndexer(inputCol="family", outputCol="family_idx", handleInvalid="keep")
     enc = OneHotEncoder(inputCols=["family_idx"], outputCols=["family_vec"], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[*NUMERIC, "family_vec"], outputCol="features")
+    vec = VectorAssembler(inputCols=[*NUMERIC, "message_clear_rate", "family_vec"], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01)
-    return Pipeline(stages=[idx, enc, vec, lr]).fit(train)
+    pipe = Pipeline(stages=[idx, enc, vec, lr]).fit(ClearModel.encode(train, rates, prior))
+    return ClearModel(pipe, rates, prior)
 
 
-def clear_probability(model, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
+def clear_probability(model: ClearModel, rows: DataFrame) -> DataFrame:
+    scored = model.pipeline.transform(ClearModel.encode(rows, model.rates, model.prior))
     return scored.withColumn("clear_probability", vector_to_array(F.col("probability")).getItem(1))
 
 
