@@ -92,24 +92,27 @@ def run_checks(spark: SparkSession, rules: DataFrame, cycle_date,
     """Run every rule's SQL with ``:cycle_date`` bound and gather the findings
     as ``(position, failure_message, failure_details, cycle_date)``.
 
-    Only the rule texts reach the driver. Every rule is parsed and analysed
-    here, so a broken rule fails the whole run before anything is written;
-    the findings of all rules form one plan that runs as a single job."""
+    Only the rule texts reach the driver. All rules form one ``UNION ALL``
+    statement, analysed once and run as a single job. If it does not analyse,
+    each rule is analysed alone to name the broken one; either way the run
+    fails before anything is written."""
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
     d = as_date(cycle_date)
-    parts = []
-    for row in rules.select("position", "rule_id", "sql_text").orderBy("position").collect():
-        try:
-            q = spark.sql(wrap_rule(row["sql_text"]), args={"cycle_date": d})
-            q.schema  # analysis happens here
-        except Exception as exc:
-            raise RuleFailed(f"rule {row['rule_id']} at position {row['position']}: {exc}") from exc
-        parts.append(q.select(F.lit(row["position"]).cast("bigint").alias("position"), "*"))
-    if not parts:
+    rows = rules.select("position", "rule_id", "sql_text").orderBy("position").collect()
+    if not rows:
         return spark.createDataFrame([], "position BIGINT, failure_message STRING, "
                                          "failure_details STRING, cycle_date DATE")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [f"SELECT CAST({int(r['position'])} AS BIGINT) AS position, * FROM (\n{wrap_rule(r['sql_text'])}\n)"
+             for r in rows]
+    try:
+        out = spark.sql("\nUNION ALL\n".join(parts), args={"cycle_date": d})
+        out.schema  # analysis happens here
+        return out
+    except Exception as whole:
+        for r in rows:
+            try:
+                spark.sql(wrap_rule(r["sql_text"]), args={"cycle_date": d}).schema
+            except Exception as exc:
+                raise RuleFailed(f"rule {r['rule_id']} at position {r['position']}: {exc}") from exc
+        raise RuleFailed(f"rule catalog failed: {whole}") from whole
