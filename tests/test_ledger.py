@@ -106,3 +106,9 @@ def test_ids_are_consecutive_whatever_the_split(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("position")).repartition(13)
     out = assign_ids(df, ["position"], 100, num_partitions=5).collect()
     assert sorted((r.position, r.id) for r in out) == [(p, 101 + p) for p in range(1000)]
+
+
+def test_day_reads_are_partition_pruned(spark, store):
+    run_days(spark, store, WEEK[:2])
+    plan = store.read().where(F.col("cycle_date") == dt.date(2024, 1, 2))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(cycle_date" in plan and "2024-01-02" in plan
