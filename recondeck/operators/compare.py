@@ -169,11 +169,9 @@ def row_diff_report(source: DataFrame, target: DataFrame, key: str,
                .otherwise("same"))
     return j.select(key, F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
                     F.coalesce("target_rows", F.lit(0)).cast("bigint").alias("target_rows"),
-                    verdict.alias("verdict")) \
-        .join(j.select(key, diff_cols.alias("_d")), key) \
-        .select(key, "source_rows", "target_rows", "verdict",
-                F.when(F.col("verdict") == "different", F.col("_d"))
-                .otherwise(F.array().cast("array<string>")).alias("differing_columns"))
+                    verdict.alias("verdict"),
+                    F.when(verdict == "different", diff_cols)
+                    .otherwise(F.array().cast("array<string>")).alias("differing_columns"))
 
 
 def stale_target_rows(source: DataFrame, target: DataFrame, key: str, ts: str) -> DataFrame:
