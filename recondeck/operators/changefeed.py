@@ -39,23 +39,26 @@ def actor_values_as_of(changes: DataFrame, as_of) -> DataFrame:
 
 
 def change_feed_late_rows(deduped: DataFrame, lateness_seconds: int = 3600,
-                          bucket: str = "minute") -> DataFrame:
+                          num_partitions: int | None = None) -> DataFrame:
     """Changes whose changed_at is behind the watermark, where the watermark
     is the greatest changed_at of changes ingested strictly earlier, minus
     the allowed lateness.
 
     The running maximum is computed without a global sort into one task:
-    per ingestion bucket a maximum (a small table bounded by the calendar),
-    a prefix maximum over those buckets, and a running maximum inside each
-    bucket over strictly earlier ingestion times."""
-    b = F.date_trunc(bucket, "ingested_at").alias("_b")
-    rows = deduped.select("change_id", "actor_id", "changed_at", "ingested_at", b)
-    per_bucket = rows.groupBy("_b").agg(F.max("changed_at").alias("_bmax"))
-    prior = per_bucket.select("_b", F.max("_bmax").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
-    w = Window.partitionBy("_b").orderBy(F.unix_micros("ingested_at")).rangeBetween(Window.unboundedPreceding, -1)
+    rows are range-partitioned by ingestion time (sampled boundaries split a
+    burst; equal times stay in one partition) and checkpointed; each
+    partition's running maximum over strictly earlier times is combined with
+    the maximum of all earlier partitions, a table with one row per partition."""
+    n = num_partitions or max(1, deduped.sparkSession.sparkContext.defaultParallelism)
+    rows = (deduped.select("change_id", "actor_id", "changed_at", "ingested_at")
+            .repartitionByRange(n, "ingested_at").withColumn("_p", F.spark_partition_id())
+            .checkpoint(eager=True))
+    per_part = rows.groupBy("_p").agg(F.max("changed_at").alias("_pmax"))
+    prior = per_part.select("_p", F.max("_pmax").over(
+        Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
+    w = Window.partitionBy("_p").orderBy(F.unix_micros("ingested_at")).rangeBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_in", F.max("changed_at").over(w))
-    j = within.join(F.broadcast(prior), "_b")
+    j = within.join(F.broadcast(prior), "_p")
     top = F.greatest(F.col("_in"), F.col("_prior"))
     wm = top - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     return j.select("change_id", "actor_id", "changed_at", "ingested_at", wm.alias("watermark")) \
