@@ -2,9 +2,10 @@
 late arrivals, version history and time travel.
 
 Hot-key plan: one actor may hold a large share of all changes. Per-actor
-results are partial aggregates (``max`` of a struct), and the version
-history computes "next change" within (actor, hour) buckets, linking
-buckets through a per-actor table whose size is bounded by the calendar.
+results are partial aggregates (``max`` of a struct); ordered computations
+(version history, late arrivals) range-partition the rows so that sampled
+boundaries split a hot actor or a burst, and link neighbouring partitions
+through a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -65,17 +66,28 @@ def change_feed_late_rows(deduped: DataFrame, lateness_seconds: int = 3600,
         .where(F.col("changed_at") < F.col("watermark"))
 
 
-def actor_history_versions(deduped: DataFrame) -> DataFrame:
+def actor_history_versions(deduped: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One version per change with valid_from = changed_at and valid_to =
-    changed_at of the actor's next change in (changed_at, change_id) order."""
-    order = F.struct("changed_at", "change_id")
-    rows = deduped.select("actor_id", "change_id", *VALUES, "changed_at",
-                          F.date_trunc("hour", "changed_at").alias("_h"))
-    w = Window.partitionBy("actor_id", "_h").orderBy("changed_at", "change_id")
+    changed_at of the actor's next change in (changed_at, change_id) order.
+
+    Rows are range-partitioned on (actor_id, changed_at, change_id), so the
+    sampled boundaries split even an actor holding most of the feed, and
+    checkpointed. Inside a partition the next change comes from ``lead``; the
+    last row of an actor in a partition takes the first row of the next
+    non-empty partition when that row belongs to the same actor. The linking
+    table has one row per partition."""
+    n = num_partitions or max(1, deduped.sparkSession.sparkContext.defaultParallelism)
+    order = ["actor_id", "changed_at", "change_id"]
+    rows = (deduped.select("actor_id", "change_id", *VALUES, "changed_at")
+            .repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id())
+            .checkpoint(eager=True))
+    w = Window.partitionBy("_p", "actor_id").orderBy("changed_at", "change_id")
     rows = rows.withColumn("_next", F.lead("changed_at").over(w))
-    firsts = rows.groupBy("actor_id", "_h").agg(F.min(order).alias("_first"))
-    link = firsts.select("actor_id", "_h", F.lead(F.col("_first.changed_at")).over(
-        Window.partitionBy("actor_id").orderBy("_h")).alias("_next_bucket"))
-    j = rows.join(link, ["actor_id", "_h"])
+    firsts = rows.groupBy("_p").agg(F.min(F.struct(*order)).alias("_f"))
+    link = firsts.select("_p",
+                         F.lead(F.col("_f.actor_id")).over(Window.orderBy("_p")).alias("_next_actor"),
+                         F.lead(F.col("_f.changed_at")).over(Window.orderBy("_p")).alias("_next_at"))
+    j = rows.join(F.broadcast(link), "_p")
+    carry = F.when(F.col("_next_actor") == F.col("actor_id"), F.col("_next_at"))
     return j.select("actor_id", "change_id", *VALUES, F.col("changed_at").alias("valid_from"),
-                    F.coalesce("_next", "_next_bucket").alias("valid_to"))
+                    F.coalesce("_next", carry).alias("valid_to"))

@@ -126,3 +126,5 @@ FROM actor_source s LEFT JOIN actor_target t ON s.actor_id = t.actor_id
 WHERE s.first_name <> t.first_name OR s.last_name <> t.last_name OR t.actor_id IS NULL
 HAVING count(*) > 1
 """
+
+SOURCE_TABLE_SCAN_SQL = "SELECT actor_id, first_name, last_name, last_update FROM actor_source"

@@ -124,3 +124,39 @@ SELECT cycle_date, count(*) AS open, count(*) FILTER (WHERE length(ticket) > 0)
        count(*) - count(*) FILTER (WHERE length(ticket) > 0) AS unticketed
 FROM failure_ledger WHERE status = 'Unresolved' AND cycle_date IS NOT NULL GROUP BY cycle_date
 """
+
+_NEXT_ID = "(SELECT coalesce(max(id), 0) FROM failure_ledger)"
+_RUN_TS = f"CAST({_D} AS TIMESTAMP) + INTERVAL 6 HOUR"
+
+_SHIPPED_FINDINGS = f"""
+SELECT 0 AS position, 'Mismatch in reconciliation - Source vs Target' AS failure_message,
+       count(*)::VARCHAR || ' Actor(s) missing in sub_actor table' AS failure_details
+FROM actor_source s WHERE NOT EXISTS (SELECT 1 FROM actor_target t WHERE t.actor_id = s.actor_id)
+HAVING count(*) > 1
+UNION ALL
+SELECT 1, 'Mismatch in reconciliation - Data Validation between source and target',
+       count(*)::VARCHAR || ' Actor(s) with mismatched details between actor and sub_actor tables'
+FROM actor_source s LEFT JOIN actor_target t ON s.actor_id = t.actor_id
+WHERE s.first_name <> t.first_name OR s.last_name <> t.last_name OR t.actor_id IS NULL
+HAVING count(*) > 1
+"""
+
+_NEW_ROWS = f"""
+SELECT {_NEXT_ID} + row_number() OVER (ORDER BY position) AS id, failure_message, failure_details,
+       {_D} AS cycle_date, 'Unresolved' AS status, {_RUN_TS} AS created_at, NULL::VARCHAR AS ticket
+FROM ({_SHIPPED_FINDINGS}) f
+"""
+
+LEDGER_APPEND_FINDINGS_SQL = f"SELECT * FROM failure_ledger UNION ALL {_NEW_ROWS}"
+
+RECONCILIATION_CYCLE_SQL = f"""
+WITH n AS ({_NEW_ROWS})
+SELECT id, failure_message, failure_details, cycle_date,
+       CASE WHEN cycle_date = {_D} - 1 AND NOT EXISTS (
+              SELECT 1 FROM n WHERE n.failure_message = l.failure_message AND n.failure_details = l.failure_details)
+            THEN 'Resolved' ELSE status END AS status, created_at, ticket
+FROM failure_ledger l WHERE cycle_date IS DISTINCT FROM {_D}
+UNION ALL SELECT * FROM n
+"""
+
+LEDGER_TABLE_SETUP_SQL = "SELECT * FROM failure_ledger"

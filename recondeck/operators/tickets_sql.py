@@ -126,3 +126,30 @@ TICKET_CREATE_PAYLOADS_KEYS_SQL = f"""
 SELECT id, strftime(cycle_date, '%Y-%m-%d') || ' - ' || failure_message AS summary
 FROM ({_OPEN}) o WHERE length(failure_message) > 0 AND length(failure_details) > 0
 """
+
+RULE_CATALOG_LOAD_SQL = "SELECT position, rule_id, sql_text FROM check_rules"
+
+TICKET_LINK_WRITEBACK_SQL = f"""
+WITH r AS ({ROUTE_TICKETS_SQL})
+SELECT l.id, l.failure_message, l.failure_details, l.cycle_date, l.status, l.created_at,
+       CASE WHEN r.action = 'link' AND l.status = 'Unresolved' THEN r.ticket_key ELSE l.ticket END AS ticket
+FROM failure_ledger l LEFT JOIN r ON r.id = l.id WHERE l.cycle_date = {_D}
+"""
+
+TICKET_RECEIPT_WRITEBACK_RUN_SQL = f"""
+WITH r AS ({ROUTE_TICKETS_SQL}), k AS ({_CREATED})
+SELECT l.id, l.failure_message, l.failure_details, l.cycle_date, l.status, l.created_at,
+       CASE WHEN l.status = 'Unresolved' AND r.action = 'link' THEN r.ticket_key
+            WHEN l.status = 'Unresolved' AND r.action IN ('create', 'link_pending') AND k.ticket_key IS NOT NULL
+            THEN k.ticket_key ELSE l.ticket END AS ticket
+FROM failure_ledger l LEFT JOIN r ON r.id = l.id LEFT JOIN k ON k.summary = r.summary
+WHERE l.cycle_date = {_D}
+"""
+
+RECEIPT_STREAM_WRITEBACK_SQL = f"""
+WITH k AS ({_CREATED})
+SELECT l.id, l.failure_message, l.failure_details, l.cycle_date, l.status, l.created_at,
+       CASE WHEN l.status = 'Unresolved' AND k.ticket_key IS NOT NULL THEN k.ticket_key ELSE l.ticket END AS ticket
+FROM failure_ledger l
+LEFT JOIN k ON k.summary = strftime(l.cycle_date, '%Y-%m-%d') || ' - ' || l.failure_message
+"""

@@ -68,6 +68,14 @@ CASES = {
     "target_backfill_missing_only": (jobs.target_backfill_missing_only, C.TARGET_BACKFILL_MISSING_ONLY_SQL),
     "target_full_sync_merge": (jobs.target_full_sync_merge, C.TARGET_FULL_SYNC_MERGE_SQL),
     "approx_top_changed_actors": (jobs.approx_top_changed_actors, C.APPROX_TOP_CHANGED_ACTORS_SQL),
+    "ledger_append_findings": (jobs.ledger_append_findings, L.LEDGER_APPEND_FINDINGS_SQL),
+    "reconciliation_cycle": (jobs.reconciliation_cycle, L.RECONCILIATION_CYCLE_SQL),
+    "ledger_table_setup": (jobs.ledger_table_setup, L.LEDGER_TABLE_SETUP_SQL),
+    "rule_catalog_load": (jobs.rule_catalog_load, K.RULE_CATALOG_LOAD_SQL),
+    "ticket_link_writeback": (jobs.ticket_link_writeback, K.TICKET_LINK_WRITEBACK_SQL),
+    "ticket_receipt_writeback_run": (jobs.ticket_receipt_writeback_run, K.TICKET_RECEIPT_WRITEBACK_RUN_SQL),
+    "receipt_stream_writeback": (jobs.receipt_stream_writeback, K.RECEIPT_STREAM_WRITEBACK_SQL),
+    "source_table_scan": (jobs.source_table_scan, M.SOURCE_TABLE_SCAN_SQL),
 }
 
 

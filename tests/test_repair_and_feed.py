@@ -93,3 +93,17 @@ def test_late_rows_match_a_brute_force_watermark(spark):
         if prior and at < max(prior) - dt.timedelta(hours=1):
             want[cid] = max(prior) - dt.timedelta(hours=1)
     assert got == want
+
+
+def test_history_is_the_same_when_one_actor_spans_many_partitions(spark):
+    rows = [c(i, 7 if i % 3 else 8, f"N{i}", "L", i // 2) for i in range(300)]
+    ch = changes(spark, rows)
+    got = sorted(tuple(r) for r in changefeed.actor_history_versions(ch, num_partitions=9).collect())
+    by_actor = {}
+    for cid, aid, f, l, at, _ in sorted(rows, key=lambda r: (r[1], r[4], r[0])):
+        by_actor.setdefault(aid, []).append((cid, f, l, at))
+    want = []
+    for aid, vs in by_actor.items():
+        for k, (cid, f, l, at) in enumerate(vs):
+            want.append((aid, cid, f, l, at, vs[k + 1][3] if k + 1 < len(vs) else None))
+    assert got == sorted(want)
