@@ -153,3 +153,53 @@ SELECT l.id, l.failure_message, l.failure_details, l.cycle_date, l.status, l.cre
 FROM failure_ledger l
 LEFT JOIN k ON k.summary = strftime(l.cycle_date, '%Y-%m-%d') || ' - ' || l.failure_message
 """
+
+
+def _p(text: str) -> str:
+    return ("json_object('type', 'paragraph', 'content', "
+            f"json_array(json_object('type', 'text', 'text', {text})))")
+
+
+def _create_body(summary: str, message: str, details: str) -> str:
+    text = f"'Failure Details: ' || {details} || chr(10) || chr(10) || 'Failure Message: ' || {message}"
+    return ("json_object('fields', json_object('project', json_object('key', 'KAN'), "
+            f"'summary', {summary}, 'description', json_object('type', 'doc', 'version', 1, "
+            f"'content', json_array({_p(text)})), 'issuetype', json_object('name', 'Feature')))::VARCHAR")
+
+
+TICKET_CREATE_PAYLOADS_SQL = f"""
+WITH a AS (SELECT id, failure_message, failure_details,
+                  strftime(cycle_date, '%Y-%m-%d') || ' - ' || failure_message AS summary
+           FROM ({_OPEN}) o WHERE length(failure_message) > 0 AND length(failure_details) > 0)
+SELECT id, summary, {_create_body('summary', 'failure_message', 'failure_details')} AS payload FROM a
+"""
+
+TICKET_ROUTING_RUN_SQL = f"""
+WITH r AS ({ROUTE_TICKETS_SQL}), o AS ({_OPEN})
+SELECT {_D} AS cycle_date, r.summary, 'create' AS kind,
+       {_create_body('r.summary', 'o.failure_message', 'o.failure_details')} AS payload
+FROM r JOIN o USING (id) WHERE r.action = 'create'
+"""
+
+_COMMENT_BODY = ("json_object('body', json_object('type', 'doc', 'version', 1, 'content', json_array("
+                 f"{_p(chr(39) + 'SQL Query check:' + chr(39))}, {_p(chr(39) + '```' + chr(39))}, "
+                 f"{_p('r.sql_text')}, {_p(chr(39) + '```' + chr(39))})))::VARCHAR")
+
+TICKET_COMMENT_PAYLOADS_SQL = f"""
+WITH r AS ({ROUTE_TICKETS_SQL}), k AS ({_CREATED})
+SELECT k.ticket_key, {_COMMENT_BODY} AS payload
+FROM r JOIN k USING (summary) WHERE r.action = 'create'
+"""
+
+TICKET_OUTBOX_SQL = f"""
+WITH r AS ({ROUTE_TICKETS_SQL}), o AS ({_OPEN}), k AS ({_CREATED}),
+     ok AS (SELECT DISTINCT summary, kind FROM ticket_responses WHERE status = 201)
+SELECT {_D} AS cycle_date, r.summary, 'create' AS kind, NULL::VARCHAR AS ticket_key,
+       {_create_body('r.summary', 'o.failure_message', 'o.failure_details')} AS payload
+FROM r JOIN o USING (id) WHERE r.action = 'create'
+  AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.summary = r.summary AND ok.kind = 'create')
+UNION ALL
+SELECT {_D}, r.summary, 'comment', k.ticket_key, {_COMMENT_BODY}
+FROM r JOIN k USING (summary) WHERE r.action = 'create'
+  AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.summary = r.summary AND ok.kind = 'comment')
+"""

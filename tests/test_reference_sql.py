@@ -76,6 +76,10 @@ CASES = {
     "ticket_receipt_writeback_run": (jobs.ticket_receipt_writeback_run, K.TICKET_RECEIPT_WRITEBACK_RUN_SQL),
     "receipt_stream_writeback": (jobs.receipt_stream_writeback, K.RECEIPT_STREAM_WRITEBACK_SQL),
     "source_table_scan": (jobs.source_table_scan, M.SOURCE_TABLE_SCAN_SQL),
+    "ticket_create_payloads": (jobs.ticket_create_payloads, K.TICKET_CREATE_PAYLOADS_SQL),
+    "ticket_routing_run": (jobs.ticket_routing_run, K.TICKET_ROUTING_RUN_SQL),
+    "ticket_comment_payloads": (jobs.ticket_comment_payloads, K.TICKET_COMMENT_PAYLOADS_SQL),
+    "ticket_outbox": (jobs.ticket_outbox, K.TICKET_OUTBOX_SQL),
 }
 
 
