@@ -96,16 +96,18 @@ SELECT DISTINCT s.actor_id AS source_actor_id, t.actor_id AS target_actor_id, s.
 FROM s JOIN t ON s.first_name = t.first_name AND s.last_name = t.last_name
 """
 
-FUZZY_REKEY_MATCH_SQL = """
+# Screening query for the fuzzy re-key match. DuckDB's levenshtein counts
+# UTF-8 bytes; two names within 2 code-point edits are within 8 byte edits,
+# so this keeps every true pair, and the exact distance is computed after it.
+FUZZY_REKEY_CANDIDATES_SQL = """
 WITH s AS (SELECT actor_id, lower(first_name || ' ' || last_name) AS n FROM actor_source x
            WHERE first_name IS NOT NULL AND last_name IS NOT NULL
              AND NOT EXISTS (SELECT 1 FROM actor_target y WHERE y.actor_id = x.actor_id)),
      t AS (SELECT DISTINCT actor_id, lower(first_name || ' ' || last_name) AS n FROM actor_target x
            WHERE first_name IS NOT NULL AND last_name IS NOT NULL
              AND NOT EXISTS (SELECT 1 FROM actor_source y WHERE y.actor_id = x.actor_id))
-SELECT s.actor_id AS source_actor_id, t.actor_id AS target_actor_id, min(levenshtein(s.n, t.n))::INT AS distance
-FROM s, t WHERE abs(length(s.n) - length(t.n)) <= 2 AND levenshtein(s.n, t.n) <= 2
-GROUP BY ALL
+SELECT s.actor_id AS source_actor_id, t.actor_id AS target_actor_id, s.n AS source_name, t.n AS target_name
+FROM s, t WHERE abs(length(s.n) - length(t.n)) <= 2 AND levenshtein(s.n, t.n) <= 8
 """
 
 MISSING_CHECK_SQL = """

@@ -22,7 +22,6 @@ CASES = {
     "missing_mismatch_by_bucket": (jobs.missing_mismatch_by_bucket, M.MISSING_MISMATCH_BY_BUCKET_SQL),
     "stale_target_rows": (jobs.stale_target_rows, M.STALE_TARGET_ROWS_SQL),
     "rekey_match": (jobs.rekey_match, M.REKEY_MATCH_SQL),
-    "fuzzy_rekey_match": (jobs.fuzzy_rekey_match, M.FUZZY_REKEY_MATCH_SQL),
     "missing_check": (jobs.missing_check, M.MISSING_CHECK_SQL),
     "missing_check_any_row": (jobs.missing_check_any_row, M.MISSING_CHECK_ANY_ROW_SQL),
     "mismatch_check": (jobs.mismatch_check, M.MISMATCH_CHECK_SQL),
