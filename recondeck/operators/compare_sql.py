@@ -130,3 +130,9 @@ HAVING count(*) > 1
 """
 
 SOURCE_TABLE_SCAN_SQL = "SELECT actor_id, first_name, last_name, last_update FROM actor_source"
+
+SHIPPED_CHECKS_SQL = f"""
+SELECT 0::BIGINT AS position, * FROM ({MISSING_CHECK_SQL})
+UNION ALL
+SELECT 1::BIGINT, * FROM ({MISMATCH_CHECK_SQL})
+"""

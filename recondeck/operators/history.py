@@ -136,3 +136,19 @@ def incident_grouping(ledger: DataFrame, max_rounds: int = 100) -> DataFrame:
         if changed == 0:
             break
     return rows.join(labels, "seg").select("id", F.col("label").alias("incident_id"))
+
+
+def open_failure_age(ledger: DataFrame, cycle_date) -> DataFrame:
+    """For each Unresolved row of the cycle day: since when its message has
+    been recorded on every calendar day up to the cycle day (``failing_since``)
+    and for how many days (``days_failing``), whatever the counts said."""
+    d = as_date(cycle_date)
+    days = ledger.where(F.col(MSG).isNotNull() & F.col(DAY).isNotNull() & (F.col(DAY) <= F.lit(d))) \
+        .select(MSG, DAY).distinct()
+    runs = _islands(days, [MSG]).groupBy(MSG, "_grp").agg(F.min(DAY).alias("failing_since"),
+                                                          F.max(DAY).alias("_last"))
+    current = runs.where(F.col("_last") == F.lit(d)).select(MSG, "failing_since")
+    open_rows = ledger.where((F.col(DAY) == F.lit(d)) & (F.col("status") == "Unresolved"))
+    return open_rows.join(current, MSG, "left").select(
+        "id", MSG, DAY, "failing_since",
+        (F.datediff(F.lit(d), F.col("failing_since")) + 1).cast("int").alias("days_failing"))

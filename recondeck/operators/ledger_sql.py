@@ -160,3 +160,15 @@ UNION ALL SELECT * FROM n
 """
 
 LEDGER_TABLE_SETUP_SQL = "SELECT * FROM failure_ledger"
+
+OPEN_FAILURE_AGE_SQL = f"""
+WITH d AS (SELECT DISTINCT failure_message, cycle_date FROM failure_ledger
+           WHERE failure_message IS NOT NULL AND cycle_date IS NOT NULL AND cycle_date <= {_D}),
+     g AS (SELECT *, cycle_date - (row_number() OVER (PARTITION BY failure_message ORDER BY cycle_date))::INT AS grp
+           FROM d),
+     r AS (SELECT failure_message, min(cycle_date) AS failing_since FROM g GROUP BY failure_message, grp
+           HAVING max(cycle_date) = {_D})
+SELECT l.id, l.failure_message, l.cycle_date, r.failing_since, ({_D} - r.failing_since + 1)::INT AS days_failing
+FROM failure_ledger l LEFT JOIN r USING (failure_message)
+WHERE l.cycle_date = {_D} AND l.status = 'Unresolved'
+"""

@@ -645,3 +645,8 @@ def receipt_stream_writeback(spark, base_dir):
     writeback_stream(spark, ReceiptWriteback(spark, store, root), table_path(base_dir, "ticket_responses"),
                      f"{root}/checkpoint")
     return store.read()
+
+
+def open_failure_age(spark, base_dir, cycle_date=None):
+    d = cycle_day(spark, base_dir, cycle_date)
+    return _history().open_failure_age(_t(spark, base_dir, "failure_ledger"), d)

@@ -79,6 +79,8 @@ CASES = {
     "ticket_routing_run": (jobs.ticket_routing_run, K.TICKET_ROUTING_RUN_SQL),
     "ticket_comment_payloads": (jobs.ticket_comment_payloads, K.TICKET_COMMENT_PAYLOADS_SQL),
     "ticket_outbox": (jobs.ticket_outbox, K.TICKET_OUTBOX_SQL),
+    "shipped_checks": (jobs.shipped_checks, M.SHIPPED_CHECKS_SQL),
+    "open_failure_age": (jobs.open_failure_age, L.OPEN_FAILURE_AGE_SQL),
 }
 
 
