@@ -69,11 +69,25 @@ def mismatch_check(source: DataFrame, target: DataFrame, keys: Sequence[str],
 
 
 def shipped_checks(source: DataFrame, target: DataFrame, keys: Sequence[str],
-                   compare: Sequence[str], cycle_date) -> DataFrame:
-    """Both shipped checks in order, with a ``position`` (0 missing, 1 mismatch)."""
-    a = missing_check(source, target, keys, cycle_date).withColumn("position", F.lit(0).cast("bigint"))
-    b = mismatch_check(source, target, keys, compare, cycle_date).withColumn("position", F.lit(1).cast("bigint"))
-    return a.unionByName(b).select("position", "failure_message", "failure_details", "cycle_date")
+                   compare: Sequence[str], cycle_date, min_violations: int = 2) -> DataFrame:
+    """Both shipped checks in order, with a ``position`` (0 missing, 1 mismatch).
+
+    The two checks share their work: one anti join gives the missing rows,
+    one inner join the differing pairs, a single aggregate counts both, and
+    ``stack`` turns that one row into the two candidate findings."""
+    d = as_date(cycle_date)
+    m = missing_rows(source.select(*keys), target, keys).select(F.lit(True).alias("is_missing"))
+    x = (pairs(source.select(*keys, *compare), target, keys, compare)
+         .where(any_differs(compare)).select(F.lit(False).alias("is_missing")))
+    counts = m.unionByName(x).agg(F.count_if("is_missing").alias("m"), F.count_if(~F.col("is_missing")).alias("x"))
+    both = counts.select(F.expr(
+        "stack(2, CAST(0 AS BIGINT), m, CAST(1 AS BIGINT), m + x) AS (position, n)"))
+    message = F.when(F.col("position") == 0, F.lit(MISSING_MESSAGE)).otherwise(F.lit(MISMATCH_MESSAGE))
+    suffix = F.when(F.col("position") == 0, F.lit(MISSING_SUFFIX)).otherwise(F.lit(MISMATCH_SUFFIX))
+    return both.where(F.col("n") >= min_violations).select(
+        "position", message.alias("failure_message"),
+        F.concat(F.col("n").cast("string"), suffix).alias("failure_details"),
+        F.lit(d).alias("cycle_date"))
 
 
 class RuleFailed(RuntimeError):

@@ -101,3 +101,14 @@ def apply_full_sync(source: DataFrame, target: DataFrame, plan: DataFrame, key:
     keep = target.join(plan.where(F.col("action") == "unchanged").select(key), key, "left_semi")
     take = source.join(plan.where(F.col("action").isin("insert", "update")).select(key), key, "left_semi")
     return keep.select(*target.columns).unionByName(take.select(*target.columns))
+
+
+def target_backfill(source: DataFrame, target: DataFrame, key: str, mode: str) -> DataFrame:
+    """Repair the copy from the source. ``mode`` must be chosen: ``append_all``
+    appends every source row under new keys (not idempotent), ``missing_only``
+    adds the source rows whose key the copy lacks, keeping their keys."""
+    if mode == "append_all":
+        return backfill_append_all(source, target, key)
+    if mode == "missing_only":
+        return backfill_missing_only(source, target, key)
+    raise ValueError(f"unknown backfill mode {mode!r}")

@@ -24,3 +24,15 @@ def load_rules(rules: DataFrame) -> DataFrame:
     if problems:
         raise CatalogInvalid(f"rule catalog rejected: {problems}")
     return rules.select("position", "rule_id", "sql_text")
+
+
+def read_rule_files(spark, path: str) -> DataFrame:
+    """A catalog kept as one ``.sql`` file per rule: each file's whole text,
+    byte for byte, with rule_id = file name and position = rank of the file
+    name. Files are read in parallel; only their names meet on the driver."""
+    from pyspark.sql import Window
+    files = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.sql)?$", 1).alias("rule_id"),
+        F.col("value").alias("sql_text"))
+    ranked = files.withColumn("position", (F.row_number().over(Window.orderBy("rule_id")) - 1).cast("bigint"))
+    return load_rules(ranked)

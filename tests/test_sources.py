@@ -51,3 +51,28 @@ def test_a_hot_key_holding_a_third_of_the_copy(spark):
     assert rows.where(F.col("reason") == "missing").count() == 1
     n = checks.mismatch_count(s, t, ["actor_id"], ["first_name", "last_name"]).first().n
     assert n == 151
+
+
+def test_rule_files_are_read_whole_and_ordered_by_name(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {"b-rule.sql": "-- second\r\nSELECT 'b' AS failure_message\n", "a-rule.sql": "/* first */ SELECT 'a'"}
+    for name, text in texts.items():
+        with open(f"{root}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    from recondeck.sources.rules import read_rule_files
+    got = [(r.position, r.rule_id, r.sql_text) for r in read_rule_files(spark, root).orderBy("position").collect()]
+    assert got == [(0, "a-rule", texts["a-rule.sql"]), (1, "b-rule", texts["b-rule.sql"])]
+
+
+def test_cycle_clock_is_fixed_once(spark):
+    from recondeck.functions.clock import cycle_clock
+    c = cycle_clock(spark, "2024-05-29", "2024-05-29 06:00:00")
+    assert (str(c.cycle_date), str(c.previous_date), c.run_ts) == ("2024-05-29", "2024-05-28", "2024-05-29 06:00:00")
+    assert cycle_clock(spark).previous_date == cycle_clock(spark).cycle_date - dt.timedelta(days=1)
+
+
+def test_backfill_mode_must_be_named(spark):
+    from recondeck.operators.repair import target_backfill
+    with pytest.raises(ValueError):
+        target_backfill(actors(spark), actors(spark), "actor_id", "everything")
+    assert target_backfill(actors(spark), actors(spark, PEOPLE[:2]), "actor_id", "missing_only").count() == 6
