@@ -70,8 +70,12 @@ def sampled_mismatch_rate(source: DataFrame, target: DataFrame, key: str, compar
     if frac < 1.0:
         s = s.sample(fraction=frac, seed=seed)
     s = s.checkpoint(eager=True)
-    missing = missing_rows(s.select(key), target, [key]).select(key)
-    diff = pairs(s, target, [key], compare).where(any_differs(compare)).select(key)
+    # The sample holds about sample_size rows whatever the table size, so its
+    # keys may be broadcast: the copy is filtered while it is scanned and only
+    # rows of sampled keys take part in the joins.
+    near = target.join(F.broadcast(s.select(key).distinct()), key, "left_semi")
+    missing = missing_rows(s.select(key), near, [key]).select(key)
+    diff = pairs(s, near, [key], compare).where(any_differs(compare)).select(key)
     flags = s.select(key, F.lit(0).alias("bad")).unionByName(bad_keys(missing, diff))
     return flags.groupBy(key).agg(F.max("bad").alias("bad")) \
         .agg(F.count(F.lit(1)).alias("sampled"),

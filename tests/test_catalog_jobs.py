@@ -79,3 +79,28 @@ def test_daily_run_routes_the_new_rows(spark, folder):
         "failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key").collect()), key=key)
     got = sorted((tuple(norm(v) for v in r) for r in jobs.daily_reconciliation_run(spark, folder).collect()), key=key)
     assert got == want and len(got) == len(rows)
+
+
+def test_range_backfill_over_ten_days(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duck(folder)
+    found = [(m, d) for _, m, d, _ in duck_findings(con)]
+    first, last = dt.date(2024, 5, 20), dt.date(2024, 5, 29)
+    today = set(found)
+    want = []
+    for i, m, d, cd, st, ca, tk in con.sql("SELECT * FROM failure_ledger").fetchall():
+        if cd is not None and first <= cd <= last:
+            continue
+        if cd == first - dt.timedelta(days=1) and (m is None or d is None or (m, d) not in today):
+            st = "Resolved"
+        want.append((m, d, cd, st, ca, tk))
+    day = first
+    while day <= last:
+        for m, d in found:
+            st = "Unresolved" if day == last or (m is not None and d is not None) else "Resolved"
+            want.append((m, d, day, st, dt.datetime(day.year, day.month, day.day, 6), None))
+        day += dt.timedelta(days=1)
+    rows = jobs.cycle_range_backfill(spark, folder).collect()
+    assert len({r.id for r in rows}) == len(rows)
+    got = sorted((tuple(norm(v) for v in tuple(r)[1:]) for r in rows), key=key)
+    assert got == sorted((tuple(norm(v) for v in r) for r in want), key=key)
