@@ -31,8 +31,12 @@ class ReceiptWriteback:
     def __init__(self, spark: SparkSession, store: LedgerStore, root: str):
         self.spark, self.store, self.keys = spark, store, f"{root.rstrip('/')}/keys"
 
-    def all_keys(self) -> DataFrame:
+    def all_keys(self, days=None) -> DataFrame:
+        """Every summary's earliest created key over all batches, optionally
+        only for summaries of the given cycle days."""
         k = self.spark.read.schema("summary STRING, received_at TIMESTAMP, ticket_key STRING").parquet(self.keys)
+        if days is not None:
+            k = k.where(F.try_to_date(F.substring("summary", 1, 10)).isin(list(days)))
         return k.groupBy("summary").agg(F.min(F.struct("received_at", "ticket_key")).alias("m")) \
             .select("summary", F.col("m.ticket_key").alias("ticket_key"))
 
@@ -45,7 +49,7 @@ class ReceiptWriteback:
                 .where(F.col("d").isNotNull()).distinct().collect()]
         if not days:
             return
-        keys = self.all_keys()
+        keys = self.all_keys(days)
         led = self.store.read().where(F.col("cycle_date").isin(days))
         j = led.withColumn("summary", ticket_summary(F.col("cycle_date"), F.col("failure_message"))) \
             .join(keys.withColumnRenamed("ticket_key", "_key"), "summary", "left")
