@@ -25,3 +25,14 @@ def cycle_clock(spark: SparkSession, cycle_date=None, run_ts=None) -> CycleClock
         run_ts = run_ts if run_ts is not None else now["t"]
     d = cycle_date if isinstance(cycle_date, dt.date) else dt.date.fromisoformat(str(cycle_date))
     return CycleClock(d, d - dt.timedelta(days=1), str(run_ts))
+
+
+def utc_instant(value):
+    """A timestamp literal for a wall-clock time in UTC ('YYYY-MM-DD HH:MM:SS[.ffffff]'
+    or a naive datetime), whatever the session time zone."""
+    stamp = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    if stamp.tzinfo is None:
+        stamp = stamp.replace(tzinfo=dt.timezone.utc)
+    delta = stamp - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recondeck.functions.clock import utc_instant
 from recondeck.operators.repair import final_changes
 
 VALUES = ("first_name", "last_name")
@@ -34,7 +35,7 @@ def change_feed_latest_state(changes: DataFrame) -> DataFrame:
 
 def actor_values_as_of(changes: DataFrame, as_of) -> DataFrame:
     """Each actor's values as they stood at ``as_of`` (event time)."""
-    t = F.to_timestamp(F.lit(str(as_of)))
+    t = utc_instant(as_of)
     f = final_changes(changes.where(F.col("changed_at") <= t), "actor_id", ("changed_at", "change_id"), VALUES)
     return f.select("actor_id", *VALUES, "changed_at")
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recondeck.functions.clock import utc_instant
 from recondeck.functions.text import non_empty
 from recondeck.operators.checks import as_date
 from recondeck.schemas import LEDGER_COLUMNS
@@ -94,7 +95,7 @@ def findings_to_rows(findings: DataFrame, start_id, run_ts, order_by: Sequence[s
     with_ids = assign_ids(findings, list(order_by), start_id)
     return with_ids.select(
         "id", "failure_message", "failure_details", F.col("cycle_date").cast("date").alias("cycle_date"),
-        F.lit(UNRESOLVED).alias("status"), F.to_timestamp(F.lit(str(run_ts))).alias("created_at"),
+        F.lit(UNRESOLVED).alias("status"), utc_instant(run_ts).alias("created_at"),
         F.lit(None).cast("string").alias("ticket"))
 
 

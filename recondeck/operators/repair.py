@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recondeck.functions.clock import utc_instant
 from recondeck.operators.compare import missing_rows
 from recondeck.operators.ledger import assign_ids
 
@@ -73,7 +74,7 @@ def touch_on_update(target: DataFrame, changes: DataFrame, key: str, values: Seq
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
     changed = F.col("_has") & changed
     out = j.select(key, *[F.when(F.col("_has"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in values],
-                   F.when(F.coalesce(changed, F.lit(False)), F.to_timestamp(F.lit(str(run_ts))))
+                   F.when(F.coalesce(changed, F.lit(False)), utc_instant(run_ts))
                    .otherwise(F.col(ts_col)).alias(ts_col))
     return out.select(*target.columns)
 
