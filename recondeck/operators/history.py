@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recondeck.functions.text import non_empty
 from recondeck.operators.checks import as_date
 
 MSG, DET, DAY = "failure_message", "failure_details", "cycle_date"

@@ -17,12 +17,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recondeck.operators import checks, compare, ledger, tickets
+from recondeck.operators import changefeed, checks, compare, history, ledger, repair, sketches, tickets
 from recondeck.operators.checks import as_date
+from recondeck.operators.likelihood import rank_open_failures
+from recondeck.plans.cycle import backfill_range, run_cycle
 from recondeck.schemas import ACTOR
 from recondeck.session import work_dir
+from recondeck.sources import tracker
 from recondeck.sources.ledger_store import LedgerStore, open_store
+from recondeck.sources.rules import load_rules
 from recondeck.sources.tables import read_table, table_scan, table_path
+from recondeck.streaming import feed
+from recondeck.streaming.receipts import ReceiptWriteback, writeback_stream
 
 KEY = "actor_id"
 NAMES = ["first_name", "last_name"]
@@ -194,7 +200,6 @@ def cleared_failures_full_lookback(spark, base_dir, cycle_date=None):
 # -- rules ------------------------------------------------------------------------
 
 def rule_catalog_load(spark, base_dir):
-    from recondeck.sources.rules import load_rules
     return load_rules(_t(spark, base_dir, "check_rules"))
 
 
@@ -251,7 +256,6 @@ def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
-    from recondeck.plans.cycle import run_cycle
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "shipped-cycle")
     run_cycle(store, shipped_checks(spark, base_dir, d), d, run_time(d, run_ts))
@@ -259,7 +263,6 @@ def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
-    from recondeck.plans.cycle import run_cycle
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "catalog-cycle")
     run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
@@ -267,7 +270,6 @@ def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
-    from recondeck.plans.cycle import run_cycle
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "rerun")
     for _ in range(2):
@@ -276,7 +278,6 @@ def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def cycle_range_backfill(spark, base_dir, end_date=None, days=10):
-    from recondeck.plans.cycle import backfill_range
     end = cycle_day(spark, base_dir, end_date)
     store = new_store(spark, base_dir, "backfill")
     start = end - dt.timedelta(days=days - 1)
@@ -296,8 +297,7 @@ def cycle_range_backfill(spark, base_dir, end_date=None, days=10):
 # -- tracker traffic --------------------------------------------------------------
 
 def _snapshot(spark, base_dir):
-    from recondeck.sources.tracker import ticket_snapshot as snap
-    return snap(_t(spark, base_dir, "ticket_pages"))
+    return tracker.ticket_snapshot(_t(spark, base_dir, "ticket_pages"))
 
 
 def ticket_snapshot(spark, base_dir):
@@ -310,67 +310,56 @@ def _write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def ticket_page_quarantine(spark, base_dir):
-    from recondeck.sources.tracker import ticket_page_quarantine as quarantine
-    return _write_read(quarantine(_t(spark, base_dir, "ticket_pages")), work_dir(spark, "page-quarantine"))
+    rejected = tracker.ticket_page_quarantine(_t(spark, base_dir, "ticket_pages"))
+    return _write_read(rejected, work_dir(spark, "page-quarantine"))
 
 
 def ticket_receipts(spark, base_dir):
-    from recondeck.sources.tracker import ticket_receipts as receipts
-    return receipts(_t(spark, base_dir, "ticket_responses"))
+    return tracker.ticket_receipts(_t(spark, base_dir, "ticket_responses"))
 
 
 def request_delivery_status(spark, base_dir):
-    from recondeck.sources.tracker import request_delivery_status as status
-    return status(_t(spark, base_dir, "ticket_responses"))
+    return tracker.request_delivery_status(_t(spark, base_dir, "ticket_responses"))
 
 
 def comment_retry_queue(spark, base_dir):
-    from recondeck.sources.tracker import comment_retry_queue as queue
-    return queue(_t(spark, base_dir, "ticket_responses"))
+    return tracker.comment_retry_queue(_t(spark, base_dir, "ticket_responses"))
 
 
 def duplicate_ticket_summaries(spark, base_dir):
-    from recondeck.operators import tickets
     return tickets.duplicate_ticket_summaries(_snapshot(spark, base_dir))
 
 
 def ledger_ticket_consistency(spark, base_dir):
-    from recondeck.operators import tickets
     return tickets.ledger_ticket_consistency(_t(spark, base_dir, "failure_ledger"), _snapshot(spark, base_dir))
 
 
 def ticket_backlog_by_day(spark, base_dir):
-    from recondeck.operators import tickets
     return tickets.ticket_backlog_by_day(_t(spark, base_dir, "failure_ledger"))
 
 
 # -- rules and routing --------------------------------------------------------------
 
 def rule_lookup(spark, base_dir):
-    from recondeck.operators import tickets
     return tickets.rule_lookup(_t(spark, base_dir, "failure_ledger"), rule_catalog_load(spark, base_dir)) \
         .select("failure_message", "position", "rule_id")
 
 
 def rule_coverage(spark, base_dir):
-    from recondeck.operators import tickets
     return tickets.rule_coverage(_t(spark, base_dir, "failure_ledger"), rule_catalog_load(spark, base_dir))
 
 
 def rule_message_collisions(spark, base_dir):
-    from recondeck.operators import tickets
     return tickets.rule_message_collisions(_t(spark, base_dir, "failure_ledger"),
                                            rule_catalog_load(spark, base_dir))
 
 
 def ticket_match(spark, base_dir, cycle_date=None):
-    from recondeck.operators import tickets
     d = cycle_day(spark, base_dir, cycle_date)
     return tickets.ticket_match(open_failures(spark, base_dir, d), _snapshot(spark, base_dir), d)
 
 
 def _routes(spark, base_dir, d, failures=None):
-    from recondeck.operators import tickets
     f = failures if failures is not None else open_failures(spark, base_dir, d)
     return tickets.route_tickets(f, rule_catalog_load(spark, base_dir), _snapshot(spark, base_dir), d)
 
@@ -381,12 +370,10 @@ def route_tickets(spark, base_dir, cycle_date=None):
 
 
 def ticket_create_payloads(spark, base_dir, cycle_date=None):
-    from recondeck.operators import tickets
     return tickets.create_payload_rows(actionable_failures(spark, base_dir, cycle_date))
 
 
 def ticket_comment_payloads(spark, base_dir, cycle_date=None):
-    from recondeck.operators import tickets
     d = cycle_day(spark, base_dir, cycle_date)
     return tickets.comment_requests(_routes(spark, base_dir, d), _t(spark, base_dir, "ticket_responses")) \
         .select("ticket_key", "payload")
@@ -400,14 +387,12 @@ def write_outbox(outbox: DataFrame, root: str) -> DataFrame:
 
 
 def ticket_outbox(spark, base_dir, cycle_date=None):
-    from recondeck.operators import tickets
     d = cycle_day(spark, base_dir, cycle_date)
     out = tickets.ticket_outbox(_routes(spark, base_dir, d), _t(spark, base_dir, "ticket_responses"), d)
     return write_outbox(out, work_dir(spark, "outbox"))
 
 
 def ticket_link_writeback(spark, base_dir, cycle_date=None):
-    from recondeck.operators import tickets
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "link-writeback")
     day = ledger.cycle_failures(store.read(), d)
@@ -417,31 +402,24 @@ def ticket_link_writeback(spark, base_dir, cycle_date=None):
 
 
 def ticket_receipt_writeback_run(spark, base_dir, cycle_date=None):
-    from recondeck.operators import tickets
     d = cycle_day(spark, base_dir, cycle_date)
     responses = _t(spark, base_dir, "ticket_responses")
     store = new_store(spark, base_dir, "receipt-writeback")
     day = ledger.cycle_failures(store.read(), d)
     routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
     comments = tickets.comment_requests(routes, responses) \
-        .join(_succeeded(responses, "comment"), "summary", "left_anti") \
+        .join(tracker.succeeded(responses, "comment"), "summary", "left_anti") \
         .select(F.lit(d).alias("cycle_date"), "summary", F.lit("comment").alias("kind"), "ticket_key", "payload")
     store.replace_days({d: tickets.receipt_writeback(day, routes, responses)}, f"receipts {d}")
     write_outbox(comments, work_dir(spark, "comment-outbox"))
     return ledger.cycle_failures(store.read(), d)
 
 
-def _succeeded(responses, kind):
-    from recondeck.sources.tracker import succeeded
-    return succeeded(responses, kind)
-
-
 def _route_and_publish(spark, base_dir, store, d):
     """Route the stored day's open failures: store link keys on the ledger,
     write create requests to the outbox and set aside unusable pages."""
-    from recondeck.operators import tickets
-    from recondeck.sources.tracker import ticket_page_quarantine as quarantine
-    _write_read(quarantine(_t(spark, base_dir, "ticket_pages")), work_dir(spark, "page-quarantine"))
+    rejected = tracker.ticket_page_quarantine(_t(spark, base_dir, "ticket_pages"))
+    _write_read(rejected, work_dir(spark, "page-quarantine"))
     routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
     routes = routes.checkpoint(eager=True)
     store.replace_days({d: tickets.link_writeback(ledger.cycle_failures(store.read(), d), routes)}, f"links {d}")
@@ -458,7 +436,6 @@ def ticket_routing_run(spark, base_dir, cycle_date=None):
 
 
 def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
-    from recondeck.plans.cycle import run_cycle
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "daily")
     run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
@@ -468,80 +445,72 @@ def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
 
 # -- ledger history -----------------------------------------------------------------
 
-def _history():
-    from recondeck.operators import history
-    return history
-
 
 def ledger_integrity_check(spark, base_dir):
-    flagged = _history().ledger_integrity_check(_t(spark, base_dir, "failure_ledger"))
+    flagged = history.ledger_integrity_check(_t(spark, base_dir, "failure_ledger"))
     return _write_read(flagged, work_dir(spark, "ledger-quarantine"))
 
 
 def daily_failure_counts(spark, base_dir):
-    return _history().daily_failure_counts(_t(spark, base_dir, "failure_ledger"))
+    return history.daily_failure_counts(_t(spark, base_dir, "failure_ledger"))
 
 
 def message_recurrence(spark, base_dir):
-    return _history().message_recurrence(_t(spark, base_dir, "failure_ledger"))
+    return history.message_recurrence(_t(spark, base_dir, "failure_ledger"))
 
 
 def failure_streaks(spark, base_dir):
-    return _history().failure_streaks(_t(spark, base_dir, "failure_ledger"))
+    return history.failure_streaks(_t(spark, base_dir, "failure_ledger"))
 
 
 def stuck_unresolved_failures(spark, base_dir, cycle_date=None):
     d = cycle_day(spark, base_dir, cycle_date)
-    return _history().stuck_unresolved_failures(_t(spark, base_dir, "failure_ledger"), d)
+    return history.stuck_unresolved_failures(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def ledger_status_recompute(spark, base_dir, cycle_date=None):
     d = cycle_day(spark, base_dir, cycle_date)
-    return _history().ledger_status_recompute(_t(spark, base_dir, "failure_ledger"), d)
+    return history.ledger_status_recompute(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def cycle_findings_diff(spark, base_dir, cycle_date=None):
     d = cycle_day(spark, base_dir, cycle_date)
-    return _history().cycle_findings_diff(_t(spark, base_dir, "failure_ledger"), d)
+    return history.cycle_findings_diff(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def incident_grouping(spark, base_dir):
-    return _history().incident_grouping(_t(spark, base_dir, "failure_ledger"))
+    return history.incident_grouping(_t(spark, base_dir, "failure_ledger"))
 
 
 # -- repairs ------------------------------------------------------------------------
 
-def _repair():
-    from recondeck.operators import repair
-    return repair
-
 
 def target_contract_violations(spark, base_dir):
-    bad = _repair().target_contract_violations(
+    bad = repair.target_contract_violations(
         _t(spark, base_dir, "actor_target"), KEY, ["first_name", "last_name", "last_update"],
         {"first_name": 45, "last_name": 45}, (0, 65535))
     return _write_read(bad, work_dir(spark, "target-quarantine"))
 
 
 def target_dedup_keys(spark, base_dir):
-    out = _repair().target_dedup_keys(_t(spark, base_dir, "actor_target"), KEY, "last_update")
+    out = repair.target_dedup_keys(_t(spark, base_dir, "actor_target"), KEY, "last_update")
     return _write_read(out, work_dir(spark, "target-dedup"))
 
 
 def target_backfill_append_all(spark, base_dir):
     s, t = _actors(spark, base_dir)
-    return _write_read(_repair().backfill_append_all(s, t, KEY), work_dir(spark, "backfill-all"))
+    return _write_read(repair.backfill_append_all(s, t, KEY), work_dir(spark, "backfill-all"))
 
 
 def target_backfill_missing_only(spark, base_dir):
     s, t = _actors(spark, base_dir)
-    return _write_read(_repair().backfill_missing_only(s, t, KEY), work_dir(spark, "backfill-missing"))
+    return _write_read(repair.backfill_missing_only(s, t, KEY), work_dir(spark, "backfill-missing"))
 
 
 def touch_on_update(spark, base_dir, run_ts=None):
     d = cycle_day(spark, base_dir)
     r = run_ts if run_ts is not None else f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00"
-    out = _repair().touch_on_update(_t(spark, base_dir, "actor_target"), _t(spark, base_dir, "actor_changes"),
+    out = repair.touch_on_update(_t(spark, base_dir, "actor_target"), _t(spark, base_dir, "actor_changes"),
                                     KEY, NAMES, "last_update", r)
     return _write_read(out, work_dir(spark, "touched-target"))
 
@@ -549,20 +518,16 @@ def touch_on_update(spark, base_dir, run_ts=None):
 def target_full_sync_merge(spark, base_dir):
     s, t = _actors(spark, base_dir)
     cols = [*NAMES, "last_update"]
-    plan = _repair().full_sync_plan(s, t, KEY, cols).checkpoint(eager=True)
-    _write_read(_repair().apply_full_sync(s, t, plan, KEY), work_dir(spark, "synced-target"))
+    plan = repair.full_sync_plan(s, t, KEY, cols).checkpoint(eager=True)
+    _write_read(repair.apply_full_sync(s, t, plan, KEY), work_dir(spark, "synced-target"))
     return plan
 
 
 # -- change feed --------------------------------------------------------------------
 
-def _feed():
-    from recondeck.operators import changefeed
-    return changefeed
-
 
 def _deduped(spark, base_dir):
-    return _feed().change_feed_dedup(_t(spark, base_dir, "actor_changes"))
+    return changefeed.change_feed_dedup(_t(spark, base_dir, "actor_changes"))
 
 
 def change_feed_dedup(spark, base_dir):
@@ -570,53 +535,48 @@ def change_feed_dedup(spark, base_dir):
 
 
 def change_feed_latest_state(spark, base_dir):
-    return _feed().change_feed_latest_state(_t(spark, base_dir, "actor_changes"))
+    return changefeed.change_feed_latest_state(_t(spark, base_dir, "actor_changes"))
 
 
 def actor_values_as_of(spark, base_dir, as_of="2024-04-15 00:00:00"):
-    return _feed().actor_values_as_of(_t(spark, base_dir, "actor_changes"), as_of)
+    return changefeed.actor_values_as_of(_t(spark, base_dir, "actor_changes"), as_of)
 
 
 def change_feed_late_rows(spark, base_dir):
-    return _feed().change_feed_late_rows(_deduped(spark, base_dir))
+    return changefeed.change_feed_late_rows(_deduped(spark, base_dir))
 
 
 def actor_history_versions(spark, base_dir):
-    return _feed().actor_history_versions(_deduped(spark, base_dir))
+    return changefeed.actor_history_versions(_deduped(spark, base_dir))
 
 
 # -- estimates ----------------------------------------------------------------------
 
-def _sk():
-    from recondeck.operators import sketches
-    return sketches
-
 
 def approx_distinct_actors_per_day(spark, base_dir):
-    return _sk().approx_distinct_per_day(_t(spark, base_dir, "actor_changes"), "changed_at", KEY)
+    return sketches.approx_distinct_per_day(_t(spark, base_dir, "actor_changes"), "changed_at", KEY)
 
 
 def approx_missing_key_count(spark, base_dir):
     s, t = _actors(spark, base_dir)
-    return _sk().missing_key_count(s, t, KEY)
+    return sketches.missing_key_count(s, t, KEY)
 
 
 def approx_replication_lag_quantiles(spark, base_dir):
     s, t = _actors(spark, base_dir)
-    return _sk().lag_quantiles(s, t, KEY, "last_update")
+    return sketches.lag_quantiles(s, t, KEY, "last_update")
 
 
 def approx_top_changed_actors(spark, base_dir):
-    return _sk().heavy_hitters(_t(spark, base_dir, "actor_changes"), KEY, "change_id")
+    return sketches.heavy_hitters(_t(spark, base_dir, "actor_changes"), KEY, "change_id")
 
 
 def sampled_mismatch_rate(spark, base_dir):
     s, t = _actors(spark, base_dir)
-    return _sk().sampled_mismatch_rate(s, t, KEY, NAMES)
+    return sketches.sampled_mismatch_rate(s, t, KEY, NAMES)
 
 
 def resolution_likelihood_model(spark, base_dir, cycle_date=None):
-    from recondeck.operators.likelihood import rank_open_failures
     d = cycle_day(spark, base_dir, cycle_date)
     return rank_open_failures(_t(spark, base_dir, "failure_ledger"), d)
 
@@ -624,14 +584,12 @@ def resolution_likelihood_model(spark, base_dir, cycle_date=None):
 # -- streams ------------------------------------------------------------------------
 
 def change_feed_hourly_counts(spark, base_dir):
-    from recondeck.streaming import feed
     root = work_dir(spark, "hourly-counts")
     feed.hourly_counts_stream(spark, table_path(base_dir, "actor_changes"), f"{root}/sink", f"{root}/checkpoint")
     return feed.hourly_counts(spark, f"{root}/sink")
 
 
 def change_feed_stream_upsert(spark, base_dir):
-    from recondeck.streaming import feed
     root = work_dir(spark, "stream-upsert")
     store = feed.TargetStore(spark, root).create(_t(spark, base_dir, "actor_target"))
     feed.upsert_stream(spark, store, table_path(base_dir, "actor_changes"), f"{root}/checkpoint")
@@ -639,7 +597,6 @@ def change_feed_stream_upsert(spark, base_dir):
 
 
 def receipt_stream_writeback(spark, base_dir):
-    from recondeck.streaming.receipts import ReceiptWriteback, writeback_stream
     root = work_dir(spark, "receipt-stream")
     store = open_store(spark, f"{root}/ledger", _t(spark, base_dir, "failure_ledger"))
     writeback_stream(spark, ReceiptWriteback(spark, store, root), table_path(base_dir, "ticket_responses"),
@@ -649,4 +606,4 @@ def receipt_stream_writeback(spark, base_dir):
 
 def open_failure_age(spark, base_dir, cycle_date=None):
     d = cycle_day(spark, base_dir, cycle_date)
-    return _history().open_failure_age(_t(spark, base_dir, "failure_ledger"), d)
+    return history.open_failure_age(_t(spark, base_dir, "failure_ledger"), d)
