@@ -215,40 +215,59 @@ def rekey_match(source: DataFrame, target: DataFrame, key: str, names: Sequence[
     return s.join(t, list(names), "inner").select(f"source_{key}", f"target_{key}", *names)
 
 
-def deletion_variants(name: Column, max_deletions: int = 2) -> Column:
-    """Every string obtained from ``name`` by deleting up to ``max_deletions``
-    characters. Two strings within edit distance k share a variant with at
-    most k deletions from each, which turns fuzzy matching into an equi-join."""
-    def drop_one(arr: Column) -> Column:
-        return F.flatten(F.transform(arr, lambda s: F.when(
-            F.length(s) > 0,
-            F.transform(F.sequence(F.lit(1), F.length(s)),
-                        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.lit(1 << 30)))),
-        ).otherwise(F.array().cast("array<string>"))))
-    level = F.array(name)
-    out = level
-    for _ in range(max_deletions):
-        level = F.array_distinct(drop_one(level))
-        out = F.concat(out, level)
-    return F.array_distinct(out)
+def _segments(length: Column, parts: int):
+    """Lengths and 1-based starts of the ``parts`` even segments of a string
+    of ``length`` characters (the last ``length % parts`` are one longer)."""
+    q, r = F.floor(length / parts).cast("int"), (length % parts).cast("int")
+    out = []
+    for i in range(parts):
+        seg_len = q + F.when(F.lit(i) >= F.lit(parts) - r, 1).otherwise(0)
+        start = F.lit(1) + F.lit(i) * q + F.greatest(F.lit(0), F.lit(i) - (F.lit(parts) - r))
+        out.append((seg_len, start))
+    return out
 
 
 def fuzzy_rekey_match(source: DataFrame, target: DataFrame, key: str,
                       first: str, last: str, max_distance: int = 2) -> DataFrame:
     """Pairs of missing source rows and target-only rows whose lower-cased full
-    names lie within ``max_distance`` edits. Candidates meet through an
-    equi-join on shared deletion variants, never through a cross join; the
-    exact distance is then computed for each distinct candidate pair."""
+    names lie within ``max_distance`` edits (in code points).
+
+    Exact candidate generation without a cross join, by the pigeonhole
+    principle: a target name is cut into ``max_distance + 1`` segments; a name
+    within that many edits keeps one segment intact, shifted by at most
+    ``max_distance`` places. Target names give one row per segment; source
+    names give the substrings at those places for every target length within
+    reach, and the two meet in an equi-join on (length, segment, text). The
+    exact distance is then computed once per distinct candidate pair."""
+    k = max_distance
+    parts = k + 1
     s, t = _only_keys_rows(source, target, key, [first, last])
-
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        name = F.lower(F.concat(F.col(first), F.lit(" "), F.col(last)))
-        return df.select(F.col(key).alias(f"{prefix}_{key}"), name.alias(f"{prefix}_name")).distinct() \
-            .select("*", F.explode(deletion_variants(F.col(f"{prefix}_name"), max_distance)).alias("variant"))
-
-    cand = side(s, "source").join(side(t, "target"), "variant") \
-        .select(f"source_{key}", f"target_{key}", "source_name", "target_name").distinct()
-    dist = F.levenshtein("source_name", "target_name", max_distance)
-    return cand.select(f"source_{key}", f"target_{key}", dist.alias("distance")) \
-        .where((F.col("distance") >= 0) & (F.col("distance") <= max_distance)) \
-        .groupBy(f"source_{key}", f"target_{key}").agg(F.min("distance").cast("int").alias("distance"))
+    name = F.lower(F.concat(F.col(first), F.lit(" "), F.col(last)))
+    sid, tid = f"source_{key}", f"target_{key}"
+
+    tn = t.select(F.col(key).alias(tid), name.alias("target_name")).distinct() \
+        .withColumn("l", F.length("target_name"))
+    segs = _segments(F.col("l"), parts)
+    index = tn.select(tid, "target_name", "l", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.substring("target_name", st, ln).alias("seg"))
+        for i, (ln, st) in enumerate(segs)])).alias("x")).select(tid, "target_name", "l", "x.i", "x.seg")
+
+    sn = s.select(F.col(key).alias(sid), name.alias("source_name")).distinct() \
+        .withColumn("_n", F.length("source_name"))
+    probe = sn.select(sid, "source_name", "_n",
+                      F.explode(F.sequence(F.greatest(F.col("_n") - k, F.lit(0)), F.col("_n") + k)).alias("l"))
+    segs = _segments(F.col("l"), parts)
+    probe = probe.select(sid, "source_name", "_n", "l", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), ln.alias("ln"), st.alias("st")) for i, (ln, st) in enumerate(segs)])).alias("x")) \
+        .select(sid, "source_name", "_n", "l", "x.i", "x.ln", "x.st")
+    lo = F.greatest(F.col("st") - k, F.lit(1))
+    hi = F.least(F.col("st") + k, F.col("_n") - F.col("ln") + 1)
+    probe = probe.select(sid, "source_name", "l", "i", "ln", F.explode(
+        F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("p")) \
+        .select(sid, "source_name", "l", "i", F.substring("source_name", F.col("p"), F.col("ln")).alias("seg"))
+
+    cand = probe.join(index, ["l", "i", "seg"]).select(sid, tid, "source_name", "target_name").distinct()
+    dist = F.levenshtein("source_name", "target_name", k)
+    return cand.select(sid, tid, dist.alias("distance")) \
+        .where((F.col("distance") >= 0) & (F.col("distance") <= k)) \
+        .groupBy(sid, tid).agg(F.min("distance").cast("int").alias("distance"))
