@@ -65,3 +65,13 @@ def test_model_beats_the_base_rate_on_later_days(spark, data_dir):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     # Held-out AUC; a constant base-rate predictor scores 0.5.
     assert wins / (len(pos) * len(neg)) > 0.52
+
+
+def test_open_failures_are_ranked_once_each(spark, data_dir):
+    out = jobs.resolution_likelihood_model(spark, data_dir).collect()
+    opened = jobs.open_failures(spark, data_dir).count()
+    assert len(out) == opened
+    assert sorted(r.attention_rank for r in out) == list(range(1, opened + 1))
+    assert all(0.0 <= r.clear_probability <= 1.0 for r in out)
+    ranked = sorted(out, key=lambda r: r.attention_rank)
+    assert all(a.clear_probability <= b.clear_probability for a, b in zip(ranked, ranked[1:]))
