@@ -53,9 +53,13 @@ def features(ledger: DataFrame) -> DataFrame:
 
 
 def labelled(ledger: DataFrame, before) -> DataFrame:
-    """Training rows dated before ``before``; label 1 when the finding cleared."""
+    """Rows dated before ``before``; label 1 when the finding cleared, and
+    ``next_day_ran`` telling whether any cycle ran the next day."""
     f = features(ledger).where(F.col(DAY) < F.lit(as_date(before)))
-    return _next_day_recurs(f, ledger).withColumn("label", (~F.col("_recurs")).cast("double")).drop("_recurs")
+    ran = ledger.where(F.col(DAY).isNotNull()).select(F.date_sub(F.col(DAY), 1).alias(DAY)).distinct() \
+        .withColumn("next_day_ran", F.lit(True))
+    return _next_day_recurs(f, ledger).withColumn("label", (~F.col("_recurs")).cast("double")).drop("_recurs") \
+        .join(ran, DAY, "left").withColumn("next_day_ran", F.coalesce("next_day_ran", F.lit(False)))
 
 
 class ClearModel:
@@ -75,6 +79,9 @@ class ClearModel:
 
 
 def fit(train: DataFrame) -> ClearModel:
+    # A row whose next day had no cycle clears whatever the data says; such
+    # rows teach the scheduler's gaps, not the failure, so they are left out.
+    train = train.where(F.col("next_day_ran"))
     prior = train.agg(F.avg("label")).first()[0] or 0.5
     m = ClearModel.SMOOTHING
     rates = train.groupBy(MSG).agg(((F.sum("label") + F.lit(prior * m)) / (F.count(F.lit(1)) + F.lit(m)))
