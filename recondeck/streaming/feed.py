@@ -57,7 +57,7 @@ class TargetStore:
     """The copy as a Parquet table partitioned by key bucket, with the
     applied change's (changed_at, change_id) kept beside each row."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.table = "target_" + hashlib.md5(self.root.encode()).hexdigest()[:12]
 
@@ -65,6 +65,11 @@ class TargetStore:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
     def create(self, target: DataFrame) -> "TargetStore":
+        """Load the copy. Without a given bucket count there is one bucket per
+        input split of the copy (at least 16), so a rewritten bucket stays
+        about one split in size however large the copy grows."""
+        if self.buckets is None:
+            self.buckets = max(16, target.rdd.getNumPartitions())
         self.spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.table} (
             actor_id BIGINT, first_name STRING, last_name STRING, last_update TIMESTAMP,
             applied_at TIMESTAMP, applied_change_id BIGINT, bucket INT)
