@@ -257,23 +257,26 @@ def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None):
 
 def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
     d = cycle_day(spark, base_dir, cycle_date)
+    findings = shipped_checks(spark, base_dir, d)
     store = new_store(spark, base_dir, "shipped-cycle")
-    run_cycle(store, shipped_checks(spark, base_dir, d), d, run_time(d, run_ts))
+    run_cycle(store, findings, d, run_time(d, run_ts))
     return store.read()
 
 
 def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
     d = cycle_day(spark, base_dir, cycle_date)
+    findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "catalog-cycle")
-    run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
+    run_cycle(store, findings, d, run_time(d, run_ts))
     return store.read()
 
 
 def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
     d = cycle_day(spark, base_dir, cycle_date)
+    findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "rerun")
     for _ in range(2):
-        run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
+        run_cycle(store, findings, d, run_time(d, run_ts))
     return store.read()
 
 
@@ -437,8 +440,9 @@ def ticket_routing_run(spark, base_dir, cycle_date=None):
 
 def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
     d = cycle_day(spark, base_dir, cycle_date)
+    findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "daily")
-    run_cycle(store, _catalog_findings(spark, base_dir, d), d, run_time(d, run_ts))
+    run_cycle(store, findings, d, run_time(d, run_ts))
     routes, _ = _route_and_publish(spark, base_dir, store, d)
     return routes.select("failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key")
 
