@@ -63,15 +63,18 @@ def new_store(spark: SparkSession, base_dir: str, name: str) -> LedgerStore:
 # -- scans and comparisons -----------------------------------------------------
 
 def source_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every source row, read with the declared schema checked first."""
     return table_scan(spark, ACTOR, path=table_path(base_dir, "actor_source"))
 
 
 def missing_rows(spark, base_dir):
+    """Source rows whose key the copy lacks."""
     s, t = _actors(spark, base_dir)
     return compare.missing_rows(s, t, [KEY])
 
 
 def extra_target_rows(spark, base_dir):
+    """Copy rows whose key the source lacks."""
     s, t = _actors(spark, base_dir)
     return compare.extra_target_rows(s, t, [KEY])
 
@@ -82,53 +85,64 @@ def _mismatched(spark, base_dir, **kw):
 
 
 def mismatched_rows(spark, base_dir):
+    """Missing source rows and differing equal-key pairs (exact text, nulls never differ), with the reason."""
     return _mismatched(spark, base_dir)
 
 
 def mismatched_rows_null_safe(spark, base_dir):
+    """As mismatched_rows, but null against a value differs and two nulls are equal."""
     return _mismatched(spark, base_dir, null_safe=True)
 
 
 def mismatched_rows_ignore_case_accents(spark, base_dir):
+    """As mismatched_rows, but names equal after case folding and accent removal match."""
     return _mismatched(spark, base_dir, ignore_case_accents=True)
 
 
 def column_mismatch_counts(spark, base_dir):
+    """Per compared column, differing equal-key pairs; plus the missing-row count."""
     s, t = _actors(spark, base_dir)
     return compare.column_mismatch_counts(s, t, [KEY], NAMES)
 
 
 def row_diff_report(spark, base_dir):
+    """One verdict per key of either table, naming the columns that differ."""
     s, t = _actors(spark, base_dir)
     return compare.row_diff_report(s, t, KEY, [*NAMES, "last_update"])
 
 
 def bucket_checksum_compare(spark, base_dir):
+    """Per bucket of 10,000 keys, row counts and whether both tables hold the same rows."""
     s, t = _actors(spark, base_dir)
     return compare.bucket_checksum_compare(s, t, KEY, [KEY, *NAMES, "last_update"])
 
 
 def missing_mismatch_by_bucket(spark, base_dir):
+    """The shipped missing and mismatch counts per bucket of 10,000 source keys."""
     s, t = _actors(spark, base_dir)
     return compare.missing_mismatch_by_bucket(s, t, KEY, NAMES)
 
 
 def stale_target_rows(spark, base_dir):
+    """Equal-key pairs whose copy was updated before the source."""
     s, t = _actors(spark, base_dir)
     return compare.stale_target_rows(s, t, KEY, "last_update")
 
 
 def cosmetic_mismatches(spark, base_dir):
+    """Pairs differing only in case, accents or surrounding white space."""
     s, t = _actors(spark, base_dir)
     return compare.cosmetic_mismatches(s, t, KEY, NAMES)
 
 
 def rekey_match(spark, base_dir):
+    """Copy-only rows repeating a missing source row's names under another key."""
     s, t = _actors(spark, base_dir)
     return compare.rekey_match(s, t, KEY, NAMES)
 
 
 def fuzzy_rekey_match(spark, base_dir):
+    """Missing source rows and copy-only rows whose full names are within two edits."""
     s, t = _actors(spark, base_dir)
     return compare.fuzzy_rekey_match(s, t, KEY, "first_name", "last_name")
 
@@ -136,21 +150,25 @@ def fuzzy_rekey_match(spark, base_dir):
 # -- checks ---------------------------------------------------------------------
 
 def missing_check(spark, base_dir, cycle_date=None):
+    """The shipped completeness finding for the cycle day (two or more missing rows)."""
     s, t = _actors(spark, base_dir)
     return checks.missing_check(s, t, [KEY], cycle_day(spark, base_dir, cycle_date))
 
 
 def missing_check_any_row(spark, base_dir, cycle_date=None):
+    """The completeness finding with a threshold of one row."""
     s, t = _actors(spark, base_dir)
     return checks.missing_check(s, t, [KEY], cycle_day(spark, base_dir, cycle_date), min_violations=1)
 
 
 def mismatch_check(spark, base_dir, cycle_date=None):
+    """The shipped content finding for the cycle day (two or more bad rows or pairs)."""
     s, t = _actors(spark, base_dir)
     return checks.mismatch_check(s, t, [KEY], NAMES, cycle_day(spark, base_dir, cycle_date))
 
 
 def shipped_checks(spark, base_dir, cycle_date=None):
+    """Both shipped findings for the cycle day, missing-row first."""
     s, t = _actors(spark, base_dir)
     return checks.shipped_checks(s, t, [KEY], NAMES, cycle_day(spark, base_dir, cycle_date))
 
@@ -158,21 +176,25 @@ def shipped_checks(spark, base_dir, cycle_date=None):
 # -- ledger reads -----------------------------------------------------------------
 
 def cycle_status_report(spark, base_dir, cycle_date=None):
+    """Every ledger row of the cycle day."""
     d = cycle_day(spark, base_dir, cycle_date)
     return ledger.cycle_failures(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def previous_cycle_failures(spark, base_dir, cycle_date=None):
+    """Every ledger row of the day before the cycle day."""
     d = cycle_day(spark, base_dir, cycle_date)
     return ledger.cycle_failures(_t(spark, base_dir, "failure_ledger"), d, 1)
 
 
 def open_failures(spark, base_dir, cycle_date=None):
+    """The cycle day's Unresolved rows handed to ticketing."""
     d = cycle_day(spark, base_dir, cycle_date)
     return ledger.open_failures(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def actionable_failures(spark, base_dir, cycle_date=None):
+    """Open failures whose message and details are both non-empty."""
     return ledger.actionable_failures(open_failures(spark, base_dir, cycle_date))
 
 
@@ -184,15 +206,18 @@ def _cleared(spark, base_dir, cycle_date, match_on=ledger.MATCH_EXACT, lookback_
 
 
 def cleared_failures(spark, base_dir, cycle_date=None):
+    """Yesterday's rows with no equal message and details today."""
     return _cleared(spark, base_dir, cycle_date).select("id", "failure_message", "failure_details")
 
 
 def cleared_failures_message_only(spark, base_dir, cycle_date=None):
+    """Yesterday's rows whose message does not appear today."""
     return _cleared(spark, base_dir, cycle_date, ["failure_message"]) \
         .select("id", "failure_message", "failure_details")
 
 
 def cleared_failures_full_lookback(spark, base_dir, cycle_date=None):
+    """Rows of any earlier day with no equal message and details today."""
     return _cleared(spark, base_dir, cycle_date, lookback_days=None) \
         .select("id", "failure_message", "failure_details", "cycle_date")
 
@@ -200,6 +225,7 @@ def cleared_failures_full_lookback(spark, base_dir, cycle_date=None):
 # -- rules ------------------------------------------------------------------------
 
 def rule_catalog_load(spark, base_dir):
+    """The validated rule catalog, texts unchanged."""
     return load_rules(_t(spark, base_dir, "check_rules"))
 
 
@@ -210,11 +236,13 @@ def _catalog_findings(spark, base_dir, d):
 
 
 def run_catalog_checks(spark, base_dir, cycle_date=None):
+    """Every rule's findings for the cycle day, with the rule's position."""
     d = cycle_day(spark, base_dir, cycle_date)
     return _catalog_findings(spark, base_dir, d)
 
 
 def ledger_id_assignment(spark, base_dir, cycle_date=None):
+    """The catalog's findings with consecutive ids after the largest stored id."""
     d = cycle_day(spark, base_dir, cycle_date)
     start = ledger.max_id(_t(spark, base_dir, "failure_ledger"))
     with_ids = ledger.assign_ids(_catalog_findings(spark, base_dir, d), ["position"], start)
@@ -224,12 +252,14 @@ def ledger_id_assignment(spark, base_dir, cycle_date=None):
 # -- ledger writes ----------------------------------------------------------------
 
 def ledger_table_setup(spark, base_dir):
+    """Create the ledger table if absent and load the existing rows; a rerun changes nothing."""
     store = new_store(spark, base_dir, "ledger-setup")
     store.setup()  # a second setup must leave the rows as they are
     return store.read()
 
 
 def cycle_reset(spark, base_dir, cycle_date=None):
+    """The ledger after emptying the cycle day's partition."""
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "cycle-reset")
     store.replace_days({d: store.read().where(F.lit(False))}, f"reset {d}")
@@ -237,6 +267,7 @@ def cycle_reset(spark, base_dir, cycle_date=None):
 
 
 def resolve_failures(spark, base_dir, cycle_date=None):
+    """The ledger after marking yesterday's cleared rows Resolved."""
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "resolve")
     led = store.read()
@@ -247,6 +278,7 @@ def resolve_failures(spark, base_dir, cycle_date=None):
 
 
 def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None):
+    """The ledger with the shipped findings appended to the cycle day, no reset."""
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "append")
     rows = ledger.findings_to_rows(shipped_checks(spark, base_dir, d), store.max_id(), run_time(d, run_ts))
@@ -256,6 +288,7 @@ def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
+    """The ledger after one shipped cycle: reset the day, append findings, resolve yesterday."""
     d = cycle_day(spark, base_dir, cycle_date)
     findings = shipped_checks(spark, base_dir, d)
     store = new_store(spark, base_dir, "shipped-cycle")
@@ -264,6 +297,7 @@ def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
+    """The ledger after one catalog cycle: reset the day, append findings, resolve yesterday."""
     d = cycle_day(spark, base_dir, cycle_date)
     findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "catalog-cycle")
@@ -272,6 +306,7 @@ def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
+    """The ledger after running the same catalog cycle twice; equal to one run but for new ids."""
     d = cycle_day(spark, base_dir, cycle_date)
     findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "rerun")
@@ -281,6 +316,7 @@ def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def cycle_range_backfill(spark, base_dir, end_date=None, days=10):
+    """The ledger after catalog cycles for the last ``days`` days in order, resumable."""
     end = cycle_day(spark, base_dir, end_date)
     store = new_store(spark, base_dir, "backfill")
     start = end - dt.timedelta(days=days - 1)
@@ -304,6 +340,7 @@ def _snapshot(spark, base_dir):
 
 
 def ticket_snapshot(spark, base_dir):
+    """One row per issue listed on a usable search page, in search order."""
     return _snapshot(spark, base_dir)
 
 
@@ -313,51 +350,62 @@ def _write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def ticket_page_quarantine(spark, base_dir):
+    """Search pages that cannot be used, with the reason, written to a quarantine folder."""
     rejected = tracker.ticket_page_quarantine(_t(spark, base_dir, "ticket_pages"))
     return _write_read(rejected, work_dir(spark, "page-quarantine"))
 
 
 def ticket_receipts(spark, base_dir):
+    """Each tracker response as a receipt: success and any created key."""
     return tracker.ticket_receipts(_t(spark, base_dir, "ticket_responses"))
 
 
 def request_delivery_status(spark, base_dir):
+    """Per summary and request kind: attempts, success and latest outcome."""
     return tracker.request_delivery_status(_t(spark, base_dir, "ticket_responses"))
 
 
 def comment_retry_queue(spark, base_dir):
+    """Created tickets whose SQL comment never succeeded."""
     return tracker.comment_retry_queue(_t(spark, base_dir, "ticket_responses"))
 
 
 def duplicate_ticket_summaries(spark, base_dir):
+    """Summaries held by more than one ticket."""
     return tickets.duplicate_ticket_summaries(_snapshot(spark, base_dir))
 
 
 def ledger_ticket_consistency(spark, base_dir):
+    """Each stored ticket key checked against the search results."""
     return tickets.ledger_ticket_consistency(_t(spark, base_dir, "failure_ledger"), _snapshot(spark, base_dir))
 
 
 def ticket_backlog_by_day(spark, base_dir):
+    """Per cycle day, open failures with and without a ticket."""
     return tickets.ticket_backlog_by_day(_t(spark, base_dir, "failure_ledger"))
 
 
 # -- rules and routing --------------------------------------------------------------
 
 def rule_lookup(spark, base_dir):
+    """Per ledger message, the first rule whose text contains it."""
     return tickets.rule_lookup(_t(spark, base_dir, "failure_ledger"), rule_catalog_load(spark, base_dir)) \
         .select("failure_message", "position", "rule_id")
 
 
 def rule_coverage(spark, base_dir):
+    """Per rule, the ledger rows whose message it is the first rule for."""
     return tickets.rule_coverage(_t(spark, base_dir, "failure_ledger"), rule_catalog_load(spark, base_dir))
 
 
 def rule_message_collisions(spark, base_dir):
+    """Ledger messages contained in two or more rules."""
     return tickets.rule_message_collisions(_t(spark, base_dir, "failure_ledger"),
                                            rule_catalog_load(spark, base_dir))
 
 
 def ticket_match(spark, base_dir, cycle_date=None):
+    """Per open failure, the first existing ticket with its summary."""
     d = cycle_day(spark, base_dir, cycle_date)
     return tickets.ticket_match(open_failures(spark, base_dir, d), _snapshot(spark, base_dir), d)
 
@@ -368,15 +416,18 @@ def _routes(spark, base_dir, d, failures=None):
 
 
 def route_tickets(spark, base_dir, cycle_date=None):
+    """Per open failure: skip, link, wait for this batch's ticket, or create."""
     d = cycle_day(spark, base_dir, cycle_date)
     return _routes(spark, base_dir, d).select("id", "summary", "action", "ticket_key", "sql_text")
 
 
 def ticket_create_payloads(spark, base_dir, cycle_date=None):
+    """The issue-creation request for each actionable open failure."""
     return tickets.create_payload_rows(actionable_failures(spark, base_dir, cycle_date))
 
 
 def ticket_comment_payloads(spark, base_dir, cycle_date=None):
+    """The SQL comment request for each ticket created for today's routes."""
     d = cycle_day(spark, base_dir, cycle_date)
     return tickets.comment_requests(_routes(spark, base_dir, d), _t(spark, base_dir, "ticket_responses")) \
         .select("ticket_key", "payload")
@@ -390,12 +441,14 @@ def write_outbox(outbox: DataFrame, root: str) -> DataFrame:
 
 
 def ticket_outbox(spark, base_dir, cycle_date=None):
+    """Today's outstanding create and comment requests, written as JSON files."""
     d = cycle_day(spark, base_dir, cycle_date)
     out = tickets.ticket_outbox(_routes(spark, base_dir, d), _t(spark, base_dir, "ticket_responses"), d)
     return write_outbox(out, work_dir(spark, "outbox"))
 
 
 def ticket_link_writeback(spark, base_dir, cycle_date=None):
+    """The cycle day's ledger rows after storing linked ticket keys."""
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "link-writeback")
     day = ledger.cycle_failures(store.read(), d)
@@ -405,6 +458,7 @@ def ticket_link_writeback(spark, base_dir, cycle_date=None):
 
 
 def ticket_receipt_writeback_run(spark, base_dir, cycle_date=None):
+    """The cycle day's ledger rows after storing new and linked keys; queues comments."""
     d = cycle_day(spark, base_dir, cycle_date)
     responses = _t(spark, base_dir, "ticket_responses")
     store = new_store(spark, base_dir, "receipt-writeback")
@@ -432,6 +486,7 @@ def _route_and_publish(spark, base_dir, store, d):
 
 
 def ticket_routing_run(spark, base_dir, cycle_date=None):
+    """Route today's open failures, store link keys, and write create requests to the outbox."""
     d = cycle_day(spark, base_dir, cycle_date)
     store = new_store(spark, base_dir, "routing")
     _, outbox = _route_and_publish(spark, base_dir, store, d)
@@ -439,6 +494,7 @@ def ticket_routing_run(spark, base_dir, cycle_date=None):
 
 
 def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
+    """The whole daily job: catalog cycle, then routing of the day's open failures."""
     d = cycle_day(spark, base_dir, cycle_date)
     findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "daily")
@@ -451,38 +507,46 @@ def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
 
 
 def ledger_integrity_check(spark, base_dir):
+    """Ledger rows breaking an expectation, one row per reason, written to quarantine."""
     flagged = history.ledger_integrity_check(_t(spark, base_dir, "failure_ledger"))
     return _write_read(flagged, work_dir(spark, "ledger-quarantine"))
 
 
 def daily_failure_counts(spark, base_dir):
+    """Rows per cycle day and stored status."""
     return history.daily_failure_counts(_t(spark, base_dir, "failure_ledger"))
 
 
 def message_recurrence(spark, base_dir):
+    """Per message: first and last day, distinct days and rows."""
     return history.message_recurrence(_t(spark, base_dir, "failure_ledger"))
 
 
 def failure_streaks(spark, base_dir):
+    """Runs of consecutive days with the same message and details."""
     return history.failure_streaks(_t(spark, base_dir, "failure_ledger"))
 
 
 def stuck_unresolved_failures(spark, base_dir, cycle_date=None):
+    """Old Unresolved rows the one-day lookback will not revisit, with why."""
     d = cycle_day(spark, base_dir, cycle_date)
     return history.stuck_unresolved_failures(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def ledger_status_recompute(spark, base_dir, cycle_date=None):
+    """Each row's status as daily cycles would set it, against the stored one."""
     d = cycle_day(spark, base_dir, cycle_date)
     return history.ledger_status_recompute(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def cycle_findings_diff(spark, base_dir, cycle_date=None):
+    """Per message, how the cycle day's findings compare with the day before."""
     d = cycle_day(spark, base_dir, cycle_date)
     return history.cycle_findings_diff(_t(spark, base_dir, "failure_ledger"), d)
 
 
 def incident_grouping(spark, base_dir):
+    """Each row's incident: rows linked by message on adjacent days or by ticket."""
     return history.incident_grouping(_t(spark, base_dir, "failure_ledger"))
 
 
@@ -490,6 +554,7 @@ def incident_grouping(spark, base_dir):
 
 
 def target_contract_violations(spark, base_dir):
+    """Copy rows breaking the table's declared contract, written to quarantine."""
     bad = repair.target_contract_violations(
         _t(spark, base_dir, "actor_target"), KEY, ["first_name", "last_name", "last_update"],
         {"first_name": 45, "last_name": 45}, (0, 65535))
@@ -497,21 +562,25 @@ def target_contract_violations(spark, base_dir):
 
 
 def target_dedup_keys(spark, base_dir):
+    """The copy with one row per key, the latest updated, written out."""
     out = repair.target_dedup_keys(_t(spark, base_dir, "actor_target"), KEY, "last_update")
     return _write_read(out, work_dir(spark, "target-dedup"))
 
 
 def target_backfill_append_all(spark, base_dir):
+    """The copy with every source row appended under new keys, written out."""
     s, t = _actors(spark, base_dir)
     return _write_read(repair.backfill_append_all(s, t, KEY), work_dir(spark, "backfill-all"))
 
 
 def target_backfill_missing_only(spark, base_dir):
+    """The copy with missing source rows added, written out."""
     s, t = _actors(spark, base_dir)
     return _write_read(repair.backfill_missing_only(s, t, KEY), work_dir(spark, "backfill-missing"))
 
 
 def touch_on_update(spark, base_dir, run_ts=None):
+    """The copy after applying the change feed, restamping only real changes."""
     d = cycle_day(spark, base_dir)
     r = run_ts if run_ts is not None else f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00"
     out = repair.touch_on_update(_t(spark, base_dir, "actor_target"), _t(spark, base_dir, "actor_changes"),
@@ -520,6 +589,7 @@ def touch_on_update(spark, base_dir, run_ts=None):
 
 
 def target_full_sync_merge(spark, base_dir):
+    """The merge plan that makes the copy equal the source; the merge is applied."""
     s, t = _actors(spark, base_dir)
     cols = [*NAMES, "last_update"]
     plan = repair.full_sync_plan(s, t, KEY, cols).checkpoint(eager=True)
@@ -535,22 +605,27 @@ def _deduped(spark, base_dir):
 
 
 def change_feed_dedup(spark, base_dir):
+    """One row per change, as first delivered."""
     return _deduped(spark, base_dir)
 
 
 def change_feed_latest_state(spark, base_dir):
+    """Per actor, the newest change by event time."""
     return changefeed.change_feed_latest_state(_t(spark, base_dir, "actor_changes"))
 
 
 def actor_values_as_of(spark, base_dir, as_of="2024-04-15 00:00:00"):
+    """Per actor, the values in force at ``as_of``."""
     return changefeed.actor_values_as_of(_t(spark, base_dir, "actor_changes"), as_of)
 
 
 def change_feed_late_rows(spark, base_dir):
+    """Changes behind a one-hour event-time watermark."""
     return changefeed.change_feed_late_rows(_deduped(spark, base_dir))
 
 
 def actor_history_versions(spark, base_dir):
+    """One version per change with its validity interval."""
     return changefeed.actor_history_versions(_deduped(spark, base_dir))
 
 
@@ -558,29 +633,35 @@ def actor_history_versions(spark, base_dir):
 
 
 def approx_distinct_actors_per_day(spark, base_dir):
+    """Distinct actors changed per day, estimated."""
     return sketches.approx_distinct_per_day(_t(spark, base_dir, "actor_changes"), "changed_at", KEY)
 
 
 def approx_missing_key_count(spark, base_dir):
+    """Distinct source keys absent from the copy, from key bitmaps."""
     s, t = _actors(spark, base_dir)
     return sketches.missing_key_count(s, t, KEY)
 
 
 def approx_replication_lag_quantiles(spark, base_dir):
+    """Percentiles of copy-minus-source update lag."""
     s, t = _actors(spark, base_dir)
     return sketches.lag_quantiles(s, t, KEY, "last_update")
 
 
 def approx_top_changed_actors(spark, base_dir):
+    """Actors holding at least 0.75% of all changes."""
     return sketches.heavy_hitters(_t(spark, base_dir, "actor_changes"), KEY, "change_id")
 
 
 def sampled_mismatch_rate(spark, base_dir):
+    """Share of bad source rows, from a uniform sample."""
     s, t = _actors(spark, base_dir)
     return sketches.sampled_mismatch_rate(s, t, KEY, NAMES)
 
 
 def resolution_likelihood_model(spark, base_dir, cycle_date=None):
+    """Today's open failures ranked by their learnt chance to clear."""
     d = cycle_day(spark, base_dir, cycle_date)
     return rank_open_failures(_t(spark, base_dir, "failure_ledger"), d)
 
@@ -588,12 +669,14 @@ def resolution_likelihood_model(spark, base_dir, cycle_date=None):
 # -- streams ------------------------------------------------------------------------
 
 def change_feed_hourly_counts(spark, base_dir):
+    """Changes and actors per event hour, from a restartable stream."""
     root = work_dir(spark, "hourly-counts")
     feed.hourly_counts_stream(spark, table_path(base_dir, "actor_changes"), f"{root}/sink", f"{root}/checkpoint")
     return feed.hourly_counts(spark, f"{root}/sink")
 
 
 def change_feed_stream_upsert(spark, base_dir):
+    """The copy after upserting the change feed as a restartable stream."""
     root = work_dir(spark, "stream-upsert")
     store = feed.TargetStore(spark, root).create(_t(spark, base_dir, "actor_target"))
     feed.upsert_stream(spark, store, table_path(base_dir, "actor_changes"), f"{root}/checkpoint")
@@ -601,6 +684,7 @@ def change_feed_stream_upsert(spark, base_dir):
 
 
 def receipt_stream_writeback(spark, base_dir):
+    """The ledger after writing created keys back from a restartable response stream."""
     root = work_dir(spark, "receipt-stream")
     store = open_store(spark, f"{root}/ledger", _t(spark, base_dir, "failure_ledger"))
     writeback_stream(spark, ReceiptWriteback(spark, store, root), table_path(base_dir, "ticket_responses"),
@@ -609,5 +693,6 @@ def receipt_stream_writeback(spark, base_dir):
 
 
 def open_failure_age(spark, base_dir, cycle_date=None):
+    """Per open failure, since when its message has failed without a break."""
     d = cycle_day(spark, base_dir, cycle_date)
     return history.open_failure_age(_t(spark, base_dir, "failure_ledger"), d)
