@@ -112,3 +112,13 @@ def test_day_reads_are_partition_pruned(spark, store):
     run_days(spark, store, WEEK[:2])
     plan = store.read().where(F.col("cycle_date") == dt.date(2024, 1, 2))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(cycle_date" in plan and "2024-01-02" in plan
+
+
+def test_rules_split_over_statements_give_every_finding(spark, monkeypatch):
+    from recondeck.operators import checks
+    monkeypatch.setattr(checks, "RULES_PER_STATEMENT", 2)
+    rules = spark.createDataFrame(
+        [(p, f"r{p}", f"SELECT 'm{p}' AS failure_message, 'd' AS failure_details, CAST(:cycle_date AS DATE) AS cycle_date")
+         for p in range(5)], "position BIGINT, rule_id STRING, sql_text STRING")
+    got = sorted((r.position, r.failure_message, str(r.cycle_date)) for r in checks.run_checks(spark, rules, "2024-01-02").collect())
+    assert got == [(p, f"m{p}", "2024-01-02") for p in range(5)]
