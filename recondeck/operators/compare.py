@@ -45,40 +45,44 @@ def pairs(source: DataFrame, target: DataFrame, keys: Sequence[str],
     return source.join(t, list(keys), "inner")
 
 
-def differs(column: str, null_safe: bool = False) -> Column:
+def differs(column: str, null_safe: bool = False, collation: str | None = None) -> Column:
     """Whether a pair differs in ``column``. By default a null on either side
     is never a difference; ``null_safe`` makes null against a value differ
-    and two nulls equal."""
+    and two nulls equal. ``collation`` (a Spark collation such as
+    ``UTF8_LCASE`` or ``UNICODE_CI_AI``) compares strings under it."""
     s, t = F.col(column), F.col(_tcol(column))
+    if collation is not None:
+        s, t = F.collate(s, collation), F.collate(t, collation)
     if null_safe:
         return ~s.eqNullSafe(t)
     return F.coalesce(s != t, F.lit(False))
 
 
-def any_differs(columns: Sequence[str], null_safe: bool = False) -> Column:
+def any_differs(columns: Sequence[str], null_safe: bool = False, collation: str | None = None) -> Column:
     out = F.lit(False)
     for c in columns:
-        out = out | differs(c, null_safe)
+        out = out | differs(c, null_safe, collation)
     return out
 
 
 def mismatched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
                     compare: Sequence[str], null_safe: bool = False,
-                    ignore_case_accents: bool = False) -> DataFrame:
+                    ignore_case_accents: bool = False, collation: str | None = None) -> DataFrame:
     """Source rows that are missing from the target (reason ``missing``) or
     that differ from a target row of the same key in a compared column
     (reason ``different``, one row per differing pair).
 
     ``ignore_case_accents`` treats strings equal after Unicode case folding
     and removal of accents; only pairs that already differ exactly are folded,
-    so the Python step sees a small fraction of the rows."""
+    so the Python step sees a small fraction of the rows. ``collation``
+    instead compares under a Spark collation, entirely on the JVM."""
     out_cols = [*keys, *compare, *[_tcol(c) for c in compare], "reason"]
     missing = (missing_rows(source, target, keys)
                .select(*keys, *compare, *[F.lit(None).cast(source.schema[c].dataType).alias(_tcol(c))
                                           for c in compare])
                .withColumn("reason", F.lit("missing")))
     joined = pairs(source, target, keys, compare)
-    different = joined.where(any_differs(compare, null_safe))
+    different = joined.where(any_differs(compare, null_safe, collation))
     if ignore_case_accents:
         folded = different.select(
             "*", *[fold_case_accents(F.col(c)).alias(f"_fs_{c}") for c in compare],

@@ -129,3 +129,12 @@ def test_missing_rows_plan_is_an_anti_join(spark):
     assert "LeftAnti" in plan
     plain = compare.mismatched_rows(s, t, KEY, NAMES)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plain and "ArrowEvalPython" not in plain
+
+
+def test_collation_comparison(spark):
+    s = actors(spark)
+    t = actors(spark, [(1, "ada", "stone"), (2, "Bén", "Marsh"), *PEOPLE[2:]])
+    lcase = compare.mismatched_rows(s, t, KEY, NAMES, collation="UTF8_LCASE").collect()
+    assert [r.actor_id for r in lcase] == [2]  # case is ignored, the accent still counts
+    ci_ai = compare.mismatched_rows(s, t, KEY, NAMES, collation="UNICODE_CI_AI").count()
+    assert ci_ai == 0
