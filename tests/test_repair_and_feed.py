@@ -107,3 +107,20 @@ def test_history_is_the_same_when_one_actor_spans_many_partitions(spark):
         for k, (cid, f, l, at) in enumerate(vs):
             want.append((aid, cid, f, l, at, vs[k + 1][3] if k + 1 < len(vs) else None))
     assert got == sorted(want)
+
+
+def test_dedup_keeps_the_latest_row_per_key(spark):
+    later = T0 + dt.timedelta(days=1)
+    t = actors_ts(spark, [(1, "A", "OLD", T0), (1, "A", "NEW", later), (2, "B", "ONLY", T0), (3, None, None, T0)])
+    got = {r.actor_id: (r.last_name, r.last_update) for r in repair.target_dedup_keys(t, "actor_id", "last_update").collect()}
+    assert got == {1: ("NEW", later), 2: ("ONLY", T0), 3: (None, T0)}
+
+
+def test_setup_of_an_absent_ledger_is_empty_and_idempotent(spark):
+    from recondeck.schemas import LEDGER_COLUMNS
+    from recondeck.session import work_dir
+    from recondeck.sources.ledger_store import LedgerStore
+    store = LedgerStore(spark, work_dir(spark, "absent")).setup()
+    assert store.read().columns == LEDGER_COLUMNS and store.read().count() == 0
+    store.setup()
+    assert store.read().count() == 0
