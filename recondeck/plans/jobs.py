@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from recondeck.operators import changefeed, checks, compare, history, ledger, repair, sketches, tickets
 from recondeck.operators.checks import as_date
 from recondeck.operators.likelihood import rank_open_failures
-from recondeck.plans.cycle import backfill_range, run_cycle
+from recondeck.plans.cycle import backfill_range, cycle_label, plan_cycle, run_cycle
 from recondeck.schemas import ACTOR
 from recondeck.session import work_dir
 from recondeck.sources import tracker
@@ -498,8 +498,17 @@ def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
     d = cycle_day(spark, base_dir, cycle_date)
     findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
     store = new_store(spark, base_dir, "daily")
-    run_cycle(store, findings, d, run_time(d, run_ts))
-    routes, _ = _route_and_publish(spark, base_dir, store, d)
+    today, content = plan_cycle(store, findings, d, run_time(d, run_ts))
+    rejected = tracker.ticket_page_quarantine(_t(spark, base_dir, "ticket_pages"))
+    _write_read(rejected, work_dir(spark, "page-quarantine"))
+    # The new day's rows are all Unresolved; route them before publishing so
+    # that their link keys land in the same staged publication as the cycle.
+    routes = _routes(spark, base_dir, d, today.select("id", "failure_message", "failure_details", "cycle_date"))
+    routes = routes.checkpoint(eager=True)
+    content[d] = tickets.link_writeback(today, routes)
+    store.replace_days(content, cycle_label(d), recover=False)
+    out = tickets.ticket_outbox(routes, _t(spark, base_dir, "ticket_responses").where(F.lit(False)), d)
+    write_outbox(out, work_dir(spark, "outbox"))
     return routes.select("failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key")
 
 
