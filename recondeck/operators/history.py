@@ -114,8 +114,9 @@ def incident_grouping(ledger: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected groups of rows: same message on equal or adjacent days, or
     the same ticket. Each message's run of consecutive days is one segment;
     segments joined through shared tickets are merged by label propagation
-    over the (much smaller) segment-ticket graph, checkpointed each round.
-    ``incident_id`` is the smallest row id of the group."""
+    over the (much smaller) segment-ticket graph, checkpointed each round,
+    until no label changes (an error after ``max_rounds`` rather than a
+    partial answer). ``incident_id`` is the smallest row id of the group."""
     nodes = ledger.where(F.col(MSG).isNotNull() & F.col(DAY).isNotNull()).select("id", MSG, DAY, "ticket")
     day_runs = _islands(nodes.select(MSG, DAY).distinct(), [MSG])
     rows = nodes.join(day_runs, [MSG, DAY])
@@ -123,7 +124,9 @@ def incident_grouping(ledger: DataFrame, max_rounds: int = 100) -> DataFrame:
     rows = rows.join(seg_w, [MSG, "_grp"]).select("id", "seg", "ticket")
     edges = rows.where(F.col("ticket").isNotNull()).select("seg", "ticket").distinct().checkpoint(eager=True)
     labels = rows.select("seg").distinct().withColumn("label", F.col("seg")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for _ in range(max_rounds + 1):
+        if _ == max_rounds:
+            raise RuntimeError(f"incident labels still changing after {max_rounds} rounds")
         by_ticket = edges.join(labels, "seg").groupBy("ticket").agg(F.min("label").alias("tl"))
         by_seg = edges.join(by_ticket, "ticket").groupBy("seg").agg(F.min("tl").alias("nl"))
         new = labels.join(by_seg, "seg", "left") \

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from recondeck.operators import changefeed, compare, repair
@@ -124,3 +126,57 @@ def test_setup_of_an_absent_ledger_is_empty_and_idempotent(spark):
     assert store.read().columns == LEDGER_COLUMNS and store.read().count() == 0
     store.setup()
     assert store.read().count() == 0
+
+
+def test_incidents_join_through_tickets_transitively(spark):
+    from recondeck.operators import history
+    from tests.fixtures import ledger
+    led = ledger(spark, [
+        (1, "a", "1", "2024-01-01", "Unresolved", "T-1"), (2, "a", "2", "2024-01-02", "Unresolved", None),
+        (3, "b", "1", "2024-01-05", "Unresolved", "T-1"), (4, "b", "1", "2024-01-09", "Unresolved", "T-2"),
+        (5, "c", "1", "2024-01-09", "Unresolved", "T-2"), (6, "d", "1", "2024-01-09", "Unresolved", None),
+        (7, "a", "1", "2024-01-04", "Unresolved", None), (8, None, "1", "2024-01-04", "Unresolved", "T-1")])
+    got = {r.id: r.incident_id for r in history.incident_grouping(led).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7}
+    with pytest.raises(RuntimeError):
+        history.incident_grouping(led, max_rounds=0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incidents_match_a_union_find(spark, folder):
+    import os
+    from recondeck.plans import jobs
+    from tests.compare_util import duck
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = duck(base).sql("SELECT id, failure_message, cycle_date, ticket FROM failure_ledger "
+                          "WHERE failure_message IS NOT NULL AND cycle_date IS NOT NULL").fetchall()
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    by_day, by_ticket = {}, {}
+    for i, m, d, t in rows:
+        by_day.setdefault((m, d), []).append(i)
+        if t is not None:
+            by_ticket.setdefault(t, []).append(i)
+    for (m, d), ids in by_day.items():
+        for other in (d, d + dt.timedelta(days=1)):
+            for j in by_day.get((m, other), []):
+                union(ids[0], j)
+    for ids in by_ticket.values():
+        for j in ids[1:]:
+            union(ids[0], j)
+    roots = {}
+    for i in parent:
+        roots.setdefault(find(i), []).append(i)
+    want = {i: min(g) for g in roots.values() for i in g}
+    got = {r.id: r.incident_id for r in jobs.incident_grouping(spark, base).collect()}
+    assert got == want
