@@ -27,8 +27,9 @@ def word_codes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     """A 64-bit hash of each word. `known` is a cache."""
     if len(known) > 500_000:
         known.clear()
-    for w in set(words) - known.keys():
-        known[w] = xxhash.xxh64_intdigest(w)
+    for w in words:
+        if w not in known:
+            known[w] = xxhash.xxh64_intdigest(w)
     return np.fromiter(map(known.__getitem__, words), "uint64", len(words))
 
 

@@ -83,8 +83,9 @@ def _blocks(docs: DataFrame, path: str) -> None:
         for batch in batches:
             for i, h, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "held", "text"))):
                 words = tokens(text)
-                for w in set(words) - code.keys():
-                    code[w] = len(code)
+                for w in words:
+                    if w not in code:
+                        code[w] = len(code)
                 texts.append(np.fromiter(map(code.__getitem__, words), "int64", len(words)))
                 ids.append(i)
                 held.append(h)

@@ -62,7 +62,7 @@ class ChunkTokenizer:
             split = [t.replace("\n", " ").split(" ") for t in texts[i:i + 200]]
             if len(self.known) > self.cache:
                 self.known.clear()
-            self.learn({c for s in split for c in s} - self.known.keys())
+            self.learn({c for s in split for c in s if c not in self.known})
             for s in split:
                 yield b"".join(map(self.known.__getitem__, s))
 

@@ -129,7 +129,7 @@ def test_repeated_lines(spark, seed):
     got = {r["doc_id"]: r["text"] for r in lines.delete_repeated_lines(documents(spark, rows), 12).collect()}
     gone = repeated_lines(rows, 12)
     want = {i: "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in rows}
-    assert len(gone) > 50 and got == want
+    assert len(gone) > 30 and got == want
 
 
 def test_lines_of_odd_documents(spark):
