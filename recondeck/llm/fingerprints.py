@@ -23,35 +23,35 @@ WIDTH, K, BYTES = 5, 128, 6
 SPACE = 256 ** BYTES
 
 
-def word_codes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """A 64-bit hash of each word. `known` is a cache."""
-    if len(known) > 500_000:
-        known.clear()
-    for w in words:
-        if w not in known:
-            known[w] = xxhash.xxh64_intdigest(w)
-    return np.fromiter(map(known.__getitem__, words), "uint64", len(words))
+#: Odd multipliers that tell a word's place in its shingle.
+PLACES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Spread each 64-bit value over all bits."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+class WordHashes(dict):
+    """64-bit hashes of words, kept while there are few enough."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = h = xxhash.xxh64_intdigest(word)
+        return h
 
-def bottom_k(text: str, known: dict[bytes, int], k: int = K) -> np.ndarray:
+
+def bottom_k(text: str, known: WordHashes, k: int = K) -> np.ndarray:
     """The k smallest distinct shingle hashes, rising. A text of fewer than WIDTH
     words is one shingle; one without words has none."""
-    codes = word_codes(text.encode("utf-8", "replace").lower().split(), known)
+    words = text.encode("utf-8", "replace").lower().split()
+    codes = np.fromiter(map(known.__getitem__, words), "uint64", len(words))
     if not len(codes):
         return codes
     n = max(1, len(codes) - WIDTH + 1)
-    h = np.zeros(n, "uint64")
-    for i in range(min(WIDTH, len(codes))):
-        h = mixed(h * np.uint64(3) + codes[i:i + n])
+    h = codes[:n] * PLACES[0]
+    for i in range(1, min(WIDTH, len(codes))):
+        h += codes[i:i + n] * PLACES[i]
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
     h >>= np.uint64(64 - 8 * BYTES)
-    for take in (4 * k, len(h)):  # repeats may leave too few of the first cut
+    for take in (2 * k, len(h)):  # repeats may leave too few of the first cut
         low = np.unique(np.partition(h, take)[:take] if take < len(h) else h)
         if len(low) >= k or take >= len(h):
             break
@@ -114,7 +114,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     dealt = in_order(rows, "key", wrap=True).sortWithinPartitions("bucket", "turn", "key", F.xxhash64("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        known = WordHashes()
         last = None  # (bucket, doc_id, text, fingerprint) that waits for its next document
         for batch in batches:
             out = []

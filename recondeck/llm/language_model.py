@@ -37,6 +37,14 @@ CONTEXTS = 1 << 16
 END = b""
 
 
+class Numbering(dict):
+    """Numbers new words as they are looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self)
+        return n
+
+
 def tokens(text: bytes) -> list[bytes]:
     """Lower-cased (A-Z) runs without ASCII white space, then one end."""
     return [*text.lower().split(), END]
@@ -78,21 +86,18 @@ def _blocks(docs: DataFrame, path: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 20, 0
-        code: dict[bytes, int] = {}
+        code = Numbering()
         ids, held, texts = [], [], []
         for batch in batches:
             for i, h, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "held", "text"))):
                 words = tokens(text)
-                for w in words:
-                    if w not in code:
-                        code[w] = len(code)
                 texts.append(np.fromiter(map(code.__getitem__, words), "int64", len(words)))
                 ids.append(i)
                 held.append(h)
                 size += len(words)
                 if size >= BLOCK:
                     yield from close(block, code, ids, held, texts)
-                    block, size, code, ids, held, texts = block + 1, 0, {}, [], [], []
+                    block, size, code, ids, held, texts = block + 1, 0, Numbering(), [], [], []
         if ids:
             yield from close(block, code, ids, held, texts)
 

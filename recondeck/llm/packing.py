@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ class ChunkTokenizer:
     Fits tokenizers that drop white space and never join across it. New chunks
     are encoded together, with a mark between them that becomes one known id."""
 
-    MARK = "|"
+    MARK = b"|"
 
     def __init__(self, path: str, cache: int = 1_000_000) -> None:
         import os
@@ -42,31 +43,42 @@ class ChunkTokenizer:
         self.tokenizer, self.cache, self.known = Tokenizer.from_file(path), cache, {}
         (self.mark,) = self.ids(self.MARK)
 
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def ids(self, chunk: bytes) -> list[int]:
+        return self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
 
-    def learn(self, chunks: set[str]) -> None:
-        plain = [c for c in chunks if self.MARK not in c and "<|" not in c]
+    def learn(self, chunks: list[bytes]) -> None:
+        odd = {c for c in chunks if self.MARK in c}
+        plain = [c for c in chunks if c not in odd]
         for i in range(0, len(plain), 5000):
             some = plain[i:i + 5000]
-            (got,) = self.tokenizer.encode_batch_fast([f" {self.MARK} ".join(some)], add_special_tokens=False)
-            ids = np.array(got.ids, "<u4")
-            for chunk, own in zip(some, np.split(ids, np.flatnonzero(ids == self.mark))):
-                self.known[chunk] = (own[1:] if len(own) and own[0] == self.mark else own).tobytes()
-        for c in chunks - set(plain):
+            (got,) = self.tokenizer.encode_batch_fast([b" | ".join(some).decode()], add_special_tokens=False)
+            ids = np.array([*got.ids, self.mark], "<u4")
+            ends, raw, at = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes(), 0
+            for chunk, end in zip(some, ends):
+                self.known[chunk] = raw[4 * at:4 * end]
+                at = end + 1
+        for c in odd:
             self.known[c] = np.array(self.ids(c), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         for i in range(0, len(texts), 200):
-            split = [t.replace("\n", " ").split(" ") for t in texts[i:i + 200]]
+            raw = [t.encode("utf-8", "replace").replace(b"\n", b" ") for t in texts[i:i + 200]]
+            # lower case saves entries; names of special tokens contain "|" and must stay as they are
+            split = [(t if b"<|" in t else t.lower()).split(b" ") for t in raw]
             if len(self.known) > self.cache:
                 self.known.clear()
-            self.learn({c for s in split for c in s if c not in self.known})
+            self.learn(list({c for s in split for c in s if c not in self.known}))
             for s in split:
                 yield b"".join(map(self.known.__getitem__, s))
 
 
+@lru_cache(maxsize=1)
+def chunk_tokenizer(path: str) -> ChunkTokenizer:
+    """One for each Python process, so that tasks share what it has learned."""
+    return ChunkTokenizer(path)
+
+
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 NAMES = [x.split()[0] for x in SCHEMA.split(", ")]
 TYPES = [pa.int64()] * 5 + [pa.binary()]
@@ -78,7 +90,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, with_ids:
     The tokenizer's file must lie at that path on every machine. `ids` is null
     unless wanted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(tokenizer_path)
+        tokenizer = chunk_tokenizer(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             out = []

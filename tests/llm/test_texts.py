@@ -93,13 +93,13 @@ def test_fingerprints_of_edits(spark):
 
 def test_fingerprints_merge_and_count():
     a, b = prose(1, 3000), prose(2, 2000)
-    low = {t: fingerprints.bottom_k(t, {}) for t in (a, b, a + " " + b)}
+    low = {t: fingerprints.bottom_k(t, fingerprints.WordHashes()) for t in (a, b, a + " " + b)}
     both = fingerprints.merge(low[a], low[b])
     assert fingerprints.resemblance(both, low[a + " " + b]) > 0.95
     assert fingerprints.distinct_shingles(low[a]) == pytest.approx(2996, rel=0.3)
     assert fingerprints.containment(low[a], both) > 0.7 > fingerprints.containment(both, low[b])
     assert (fingerprints.from_text(fingerprints.to_text(low[a])) == low[a]).all()
-    assert len(fingerprints.bottom_k("x y z " * 5000, {})) == 3
+    assert len(fingerprints.bottom_k("x y z " * 5000, fingerprints.WordHashes())) == 3
 
 
 def test_fingerprints_of_odd_documents(spark):
