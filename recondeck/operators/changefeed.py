@@ -40,20 +40,17 @@ def actor_values_as_of(changes: DataFrame, as_of) -> DataFrame:
     return f.select("actor_id", *VALUES, "changed_at")
 
 
-def change_feed_late_rows(deduped: DataFrame, lateness_seconds: int = 3600,
-                          num_partitions: int | None = None) -> DataFrame:
+def change_feed_late_rows(deduped: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Changes whose changed_at is behind the watermark, where the watermark
     is the greatest changed_at of changes ingested strictly earlier, minus
     the allowed lateness.
 
-    The running maximum is computed without a global sort into one task:
-    rows are range-partitioned by ingestion time (sampled boundaries split a
-    burst; equal times stay in one partition) and checkpointed; each
-    partition's running maximum over strictly earlier times is combined with
-    the maximum of all earlier partitions, a table with one row per partition."""
-    n = num_partitions or max(1, deduped.sparkSession.sparkContext.defaultParallelism)
-    rows = (deduped.select("change_id", "actor_id", "changed_at", "ingested_at")
-            .repartitionByRange(n, "ingested_at").withColumn("_p", F.spark_partition_id())
+    The running maximum needs one row per distinct ingestion time, so a bulk
+    load under one time is reduced first. Those rows are range-partitioned and
+    checkpointed; each partition's running maximum is combined with the maximum
+    of all earlier partitions, a table with one row per partition."""
+    rows = (deduped.groupBy("ingested_at").agg(F.max("changed_at").alias("changed_at"))
+            .repartitionByRange("ingested_at").withColumn("_p", F.spark_partition_id())
             .checkpoint(eager=True))
     per_part = rows.groupBy("_p").agg(F.max("changed_at").alias("_pmax"))
     prior = per_part.select("_p", F.max("_pmax").over(
@@ -62,12 +59,12 @@ def change_feed_late_rows(deduped: DataFrame, lateness_seconds: int = 3600,
     within = rows.withColumn("_in", F.max("changed_at").over(w))
     j = within.join(F.broadcast(prior), "_p")
     top = F.greatest(F.col("_in"), F.col("_prior"))
-    wm = top - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-    return j.select("change_id", "actor_id", "changed_at", "ingested_at", wm.alias("watermark")) \
+    wm = j.select("ingested_at", (top - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")).alias("watermark"))
+    return deduped.join(wm, "ingested_at").select("change_id", "actor_id", "changed_at", "ingested_at", "watermark") \
         .where(F.col("changed_at") < F.col("watermark"))
 
 
-def actor_history_versions(deduped: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def actor_history_versions(deduped: DataFrame) -> DataFrame:
     """One version per change with valid_from = changed_at and valid_to =
     changed_at of the actor's next change in (changed_at, change_id) order.
 
@@ -77,10 +74,9 @@ def actor_history_versions(deduped: DataFrame, num_partitions: int | None = None
     last row of an actor in a partition takes the first row of the next
     non-empty partition when that row belongs to the same actor. The linking
     table has one row per partition."""
-    n = num_partitions or max(1, deduped.sparkSession.sparkContext.defaultParallelism)
     order = ["actor_id", "changed_at", "change_id"]
     rows = (deduped.select("actor_id", "change_id", *VALUES, "changed_at")
-            .repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id())
+            .repartitionByRange(*order).withColumn("_p", F.spark_partition_id())
             .checkpoint(eager=True))
     w = Window.partitionBy("_p", "actor_id").orderBy("changed_at", "change_id")
     rows = rows.withColumn("_next", F.lead("changed_at").over(w))

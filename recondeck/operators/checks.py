@@ -90,11 +90,6 @@ def shipped_checks(source: DataFrame, target: DataFrame, keys: Sequence[str],
         F.lit(d).alias("cycle_date"))
 
 
-# Rules per SQL statement: a large catalog becomes a few statements whose
-# results are unioned, so no single plan grows with the whole catalog.
-RULES_PER_STATEMENT = 200
-
-
 class RuleFailed(RuntimeError):
     """A rule of the catalog could not be parsed, analysed or run."""
 
@@ -111,9 +106,8 @@ def run_checks(spark: SparkSession, rules: DataFrame, cycle_date,
     """Run every rule's SQL with ``:cycle_date`` bound and gather the findings
     as ``(position, failure_message, failure_details, cycle_date)``.
 
-    Only the rule texts reach the driver. Rules form ``UNION ALL`` statements
-    of up to ``RULES_PER_STATEMENT`` rules, all run as a single job. If one does not analyse,
-    each rule is analysed alone to name the broken one; either way the run
+    Only the rule texts reach the driver. All rules form one ``UNION ALL``
+    statement. If it does not analyse, each rule is analysed alone to name the broken one; either way the run
     fails before anything is written."""
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
@@ -125,11 +119,8 @@ def run_checks(spark: SparkSession, rules: DataFrame, cycle_date,
     parts = [f"SELECT CAST({int(r['position'])} AS BIGINT) AS position, * FROM (\n{wrap_rule(r['sql_text'])}\n)"
              for r in rows]
     try:
-        out = None
-        for i in range(0, len(parts), RULES_PER_STATEMENT):
-            chunk = spark.sql("\nUNION ALL\n".join(parts[i:i + RULES_PER_STATEMENT]), args={"cycle_date": d})
-            chunk.schema  # analysis happens here
-            out = chunk if out is None else out.unionByName(chunk)
+        out = spark.sql("\nUNION ALL\n".join(parts), args={"cycle_date": d})
+        out.schema  # analysis happens here
         return out
     except Exception as whole:
         for r in rows:

@@ -110,7 +110,8 @@ def column_mismatch_counts(source: DataFrame, target: DataFrame, keys: Sequence[
 
 
 def bucket_of(key: Column, width: int) -> Column:
-    return F.floor(key / F.lit(width)).cast("bigint")
+    """Whole number of widths below the key, in integers: exact for any key."""
+    return F.call_function("div", key - F.pmod(key, F.lit(width)), F.lit(width))
 
 
 def missing_mismatch_by_bucket(source: DataFrame, target: DataFrame, key: str,

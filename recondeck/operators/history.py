@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recondeck.operators.checks import as_date
+from recondeck.operators.components import connected_components
 
 MSG, DET, DAY = "failure_message", "failure_details", "cycle_date"
 
@@ -110,34 +111,22 @@ def cycle_findings_diff(ledger: DataFrame, cycle_date) -> DataFrame:
     return j.select(MSG, verdict.alias("verdict"), "rows_d", "rows_p")
 
 
-def incident_grouping(ledger: DataFrame, max_rounds: int = 100) -> DataFrame:
+def incident_grouping(ledger: DataFrame) -> DataFrame:
     """Connected groups of rows: same message on equal or adjacent days, or
     the same ticket. Each message's run of consecutive days is one segment;
-    segments joined through shared tickets are merged by label propagation
-    over the (much smaller) segment-ticket graph, checkpointed each round,
-    until no label changes (an error after ``max_rounds`` rather than a
-    partial answer). ``incident_id`` is the smallest row id of the group."""
+    segments that share a ticket are linked to the smallest one that has it,
+    and linked segments form a group however long their chain is.
+    ``incident_id`` is the smallest row id of the group."""
     nodes = ledger.where(F.col(MSG).isNotNull() & F.col(DAY).isNotNull()).select("id", MSG, DAY, "ticket")
     day_runs = _islands(nodes.select(MSG, DAY).distinct(), [MSG])
     rows = nodes.join(day_runs, [MSG, DAY])
     seg_w = rows.groupBy(MSG, "_grp").agg(F.min("id").alias("seg"))
     rows = rows.join(seg_w, [MSG, "_grp"]).select("id", "seg", "ticket")
-    edges = rows.where(F.col("ticket").isNotNull()).select("seg", "ticket").distinct().checkpoint(eager=True)
-    labels = rows.select("seg").distinct().withColumn("label", F.col("seg")).checkpoint(eager=True)
-    for _ in range(max_rounds + 1):
-        if _ == max_rounds:
-            raise RuntimeError(f"incident labels still changing after {max_rounds} rounds")
-        by_ticket = edges.join(labels, "seg").groupBy("ticket").agg(F.min("label").alias("tl"))
-        by_seg = edges.join(by_ticket, "ticket").groupBy("seg").agg(F.min("tl").alias("nl"))
-        new = labels.join(by_seg, "seg", "left") \
-            .select("seg", F.least("label", F.coalesce("nl", "label")).alias("label"), "label") \
-            .toDF("seg", "label", "old")
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.select("seg", "label")
-        if changed == 0:
-            break
-    return rows.join(labels, "seg").select("id", F.col("label").alias("incident_id"))
+    shared = rows.where(F.col("ticket").isNotNull()).select("seg", "ticket").distinct()
+    first = shared.groupBy("ticket").agg(F.min("seg").alias("first"))
+    groups = connected_components(shared.join(first, "ticket").select("seg", "first"), "incidents")
+    return rows.join(groups.withColumnRenamed("node", "seg"), "seg", "left").select(
+        "id", F.coalesce("root", "seg").alias("incident_id"))
 
 
 def open_failure_age(ledger: DataFrame, cycle_date) -> DataFrame:

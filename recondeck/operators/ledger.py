@@ -74,8 +74,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_id, id_col: str = "
     comes from ``monotonically_increasing_id`` and partition offsets from a
     tiny per-partition count. The ranged data is checkpointed first so that a
     retried task cannot see different boundaries and hand out other ids."""
-    n = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ranged = (df.repartitionByRange(*[num_partitions] * bool(num_partitions), *order_by).sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)

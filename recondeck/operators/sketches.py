@@ -65,11 +65,7 @@ def sampled_mismatch_rate(source: DataFrame, target: DataFrame, key: str, compar
     target row of the same key, measured on a uniform Bernoulli sample. The
     sample is checkpointed so a retried task cannot draw other rows."""
     n = source.count()
-    frac = 1.0 if n <= sample_size else sample_size / n
-    s = source.select(key, *compare)
-    if frac < 1.0:
-        s = s.sample(fraction=frac, seed=seed)
-    s = s.checkpoint(eager=True)
+    s = source.select(key, *compare).sample(fraction=min(1.0, sample_size / max(n, 1)), seed=seed).checkpoint(eager=True)
     # The sample holds about sample_size rows whatever the table size, so its
     # keys may be broadcast: the copy is filtered while it is scanned and only
     # rows of sampled keys take part in the joins.

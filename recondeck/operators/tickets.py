@@ -18,7 +18,6 @@ from recondeck.sources.tracker import created_keys, succeeded
 
 _NON_WORD = r"[^\p{L}\p{N}_]+"
 GRAM = 3
-SHORT_MESSAGE_LIMIT = 100_000
 
 
 def _interior_tokens(msg: Column) -> Column:
@@ -38,7 +37,7 @@ def _grams(text: Column, q: int = GRAM) -> Column:
 def _anchored_matches(messages: DataFrame, rules: DataFrame, pieces) -> tuple[DataFrame, DataFrame]:
     """Match messages to rules through their rarest piece (a token or a
     q-gram). Returns the matches and the messages that have no piece."""
-    rule_pieces = rules.select("position", "rule_id", "sql_text",
+    rule_pieces = rules.select("position",
                                F.explode(F.array_distinct(pieces(F.col("sql_text"), True))).alias("piece")) \
         .where(F.length("piece") > 0)
     freq = rule_pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("freq"))
@@ -50,7 +49,9 @@ def _anchored_matches(messages: DataFrame, rules: DataFrame, pieces) -> tuple[Da
             F.count_if(F.col("freq").isNull()).alias("absent"),
             F.min(F.struct("freq", "piece")).alias("best"))
     anchors = ranked.where(F.col("absent") == 0).select("failure_message", F.col("best.piece").alias("piece"))
-    matches = anchors.join(rule_pieces, "piece").where(F.col("sql_text").contains(F.col("failure_message"))) \
+    texts = rules.select("position", "rule_id", "sql_text")  # each text travels once, not with every piece
+    matches = anchors.join(rule_pieces, "piece").join(texts, "position") \
+        .where(F.col("sql_text").contains(F.col("failure_message"))) \
         .select("failure_message", "position", "rule_id", "sql_text")
     return matches, no_piece
 
@@ -60,18 +61,17 @@ def rule_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
     as an exact, case-sensitive substring, comments included.
 
     No cross join: a message meets only the rules sharing its rarest interior
-    token; messages without one use their rarest 3-gram; messages shorter than
-    that form a set bounded by the alphabet and are broadcast."""
+    token; messages without one use their rarest 3-gram; shorter messages are
+    looked up among the distinct characters and pairs of characters of each text."""
     msgs = messages.select("failure_message").where(non_empty(F.col("failure_message"))).distinct()
     by_token, rest = _anchored_matches(
         msgs, rules, lambda c, is_rule: F.split(c, _NON_WORD, -1) if is_rule else _interior_tokens(c))
     by_gram, short = _anchored_matches(rest, rules, lambda c, is_rule: _grams(c))
-    short_count = short.count()
-    if short_count > SHORT_MESSAGE_LIMIT:
-        raise ValueError(f"{short_count} distinct messages shorter than {GRAM} characters")
-    by_scan = F.broadcast(short).join(rules, F.col("sql_text").contains(F.col("failure_message"))) \
+    grams = rules.select("position", F.explode(F.array_distinct(F.concat(
+        _grams(F.col("sql_text"), 1), _grams(F.col("sql_text"), 2)))).alias("failure_message"))
+    by_short = short.join(grams, "failure_message").join(rules.select("position", "rule_id", "sql_text"), "position") \
         .select("failure_message", "position", "rule_id", "sql_text")
-    return by_token.unionByName(by_gram).unionByName(by_scan)
+    return by_token.unionByName(by_gram).unionByName(by_short)
 
 
 def rule_lookup(messages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ what they read back from it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -299,7 +300,7 @@ def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
 def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
     """The ledger after one catalog cycle: reset the day, append findings, resolve yesterday."""
     d = cycle_day(spark, base_dir, cycle_date)
-    findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
+    findings = _catalog_findings(spark, base_dir, d).checkpoint()  # a failing rule stops here, before the ledger opens
     store = new_store(spark, base_dir, "catalog-cycle")
     run_cycle(store, findings, d, run_time(d, run_ts))
     return store.read()
@@ -308,7 +309,7 @@ def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
 def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
     """The ledger after running the same catalog cycle twice; equal to one run but for new ids."""
     d = cycle_day(spark, base_dir, cycle_date)
-    findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
+    findings = _catalog_findings(spark, base_dir, d).checkpoint()  # a failing rule stops here, before the ledger opens
     store = new_store(spark, base_dir, "rerun")
     for _ in range(2):
         run_cycle(store, findings, d, run_time(d, run_ts))
@@ -493,11 +494,16 @@ def ticket_routing_run(spark, base_dir, cycle_date=None):
     return outbox.where(F.col("kind") == "create").select("cycle_date", "summary", "kind", "payload")
 
 
-def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
-    """The whole daily job: catalog cycle, then routing of the day's open failures."""
+def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None, outbox_dir=None):
+    """The whole daily job: catalog cycle, then routing of the day's open failures.
+
+    ``ledger_dir`` is the folder of a lasting ledger store: the run reads it and
+    writes only the days it changes, so that tomorrow's run goes on from today's.
+    Without it, the folder's ledger is loaded into a new store. Requests go to a
+    new folder under ``outbox_dir``, if given."""
     d = cycle_day(spark, base_dir, cycle_date)
-    findings = _catalog_findings(spark, base_dir, d)  # a broken rule fails here, before any write
-    store = new_store(spark, base_dir, "daily")
+    findings = _catalog_findings(spark, base_dir, d).checkpoint()  # a failing rule stops here, before the ledger opens
+    store = open_store(spark, ledger_dir) if ledger_dir else new_store(spark, base_dir, "daily")
     today, content = plan_cycle(store, findings, d, run_time(d, run_ts))
     rejected = tracker.ticket_page_quarantine(_t(spark, base_dir, "ticket_pages"))
     _write_read(rejected, work_dir(spark, "page-quarantine"))
@@ -508,7 +514,7 @@ def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None):
     content[d] = tickets.link_writeback(today, routes)
     store.replace_days(content, cycle_label(d), recover=False)
     out = tickets.ticket_outbox(routes, _t(spark, base_dir, "ticket_responses").where(F.lit(False)), d)
-    write_outbox(out, work_dir(spark, "outbox"))
+    write_outbox(out, f"{outbox_dir}/{d}-{uuid.uuid4().hex[:12]}" if outbox_dir else work_dir(spark, "outbox"))
     return routes.select("failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key")
 
 
@@ -677,25 +683,27 @@ def resolution_likelihood_model(spark, base_dir, cycle_date=None):
 
 # -- streams ------------------------------------------------------------------------
 
-def change_feed_hourly_counts(spark, base_dir):
+def change_feed_hourly_counts(spark, base_dir, folder=None):
     """Changes and actors per event hour, from a restartable stream."""
-    root = work_dir(spark, "hourly-counts")
+    root = folder or work_dir(spark, "hourly-counts")  # the same folder resumes a stopped run
     feed.hourly_counts_stream(spark, table_path(base_dir, "actor_changes"), f"{root}/sink", f"{root}/checkpoint")
     return feed.hourly_counts(spark, f"{root}/sink")
 
 
-def change_feed_stream_upsert(spark, base_dir):
+def change_feed_stream_upsert(spark, base_dir, folder=None):
     """The copy after upserting the change feed as a restartable stream."""
-    root = work_dir(spark, "stream-upsert")
+    root = folder or work_dir(spark, "stream-upsert")  # the same folder resumes a stopped run
     store = feed.TargetStore(spark, root).create(_t(spark, base_dir, "actor_target"))
     feed.upsert_stream(spark, store, table_path(base_dir, "actor_changes"), f"{root}/checkpoint")
     return store.read().select(KEY, *NAMES, "last_update")
 
 
-def receipt_stream_writeback(spark, base_dir):
+def receipt_stream_writeback(spark, base_dir, folder=None):
     """The ledger after writing created keys back from a restartable response stream."""
-    root = work_dir(spark, "receipt-stream")
-    store = open_store(spark, f"{root}/ledger", _t(spark, base_dir, "failure_ledger"))
+    root = folder or work_dir(spark, "receipt-stream")  # the same folder resumes a stopped run
+    store = open_store(spark, f"{root}/ledger")
+    if not store.committed_labels() and store.read().isEmpty():
+        store.load(_t(spark, base_dir, "failure_ledger"))
     writeback_stream(spark, ReceiptWriteback(spark, store, root), table_path(base_dir, "ticket_responses"),
                      f"{root}/checkpoint")
     return store.read()

@@ -6,12 +6,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from recondeck.operators.repair import final_changes
 from recondeck.schemas import CHANGES
 
 VALUES = ("first_name", "last_name")
-REDELIVERY_WINDOW = "7 hours"
 
 
 def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -28,14 +28,12 @@ def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> D
 
 def hourly_counts_stream(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                          max_files: int | None = None) -> None:
-    """Run the stream to the end of the available files. Redeliveries within
-    the redelivery window are dropped in the stream's state; each batch's
+    """Run the stream to the end of the available files. Each batch's distinct
     (window_start, change_id, actor_id) rows land in ``sink/batch=<id>``,
-    overwritten if the batch is replayed."""
-    feed = read_feed(spark, feed_path, max_files)
-    rows = (feed.withWatermark("ingested_at", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .select(F.date_trunc("hour", "changed_at").alias("window_start"), "change_id", "actor_id"))
+    overwritten if the batch is replayed. No row is too late, and redeliveries
+    in later batches are left to ``hourly_counts``, which counts distinct ids."""
+    rows = read_feed(spark, feed_path, max_files).select(
+        F.date_trunc("hour", "changed_at").alias("window_start"), "change_id", "actor_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
@@ -65,21 +63,43 @@ class TargetStore:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
     def create(self, target: DataFrame) -> "TargetStore":
-        """Load the copy. Without a given bucket count there is one bucket per
-        input split of the copy (at least 16), so a rewritten bucket stays
-        about one split in size however large the copy grows."""
-        if self.buckets is None:
+        """Load the copy, or attach to the one that the folder already holds:
+        the bucket count stands beside the table once it is loaded, and a load
+        that was stopped before that starts afresh. Without a given bucket
+        count there is one bucket per input split of the copy (at least 16), so
+        a rewritten bucket stays about one split in size however large the copy
+        grows."""
+        loaded = self._mark("loaded")
+        if loaded is not None:
+            self.buckets = int(loaded)
+        elif self.buckets is None:
             self.buckets = max(16, target.rdd.getNumPartitions())
         self.spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.table} (
             actor_id BIGINT, first_name STRING, last_name STRING, last_update TIMESTAMP,
             applied_at TIMESTAMP, applied_change_id BIGINT, bucket INT)
             USING parquet PARTITIONED BY (bucket) LOCATION '{self.root}/target'""")
+        if loaded is not None:
+            self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
+            return self
         target.select("actor_id", "first_name", "last_name", "last_update",
                       F.lit(None).cast("timestamp").alias("applied_at"),
                       F.lit(None).cast("bigint").alias("applied_change_id"),
-                      self.bucket().alias("bucket")).write.insertInto(self.table)
+                      self.bucket().alias("bucket")).hint("rebalance", "bucket").write.insertInto(self.table, overwrite=True)
+        self._set_mark("loaded", str(self.buckets))
         return self
 
+    def _mark(self, name: str) -> str | None:
+        """The text stored under a mark, or None before it is set."""
+        try:
+            rows = self.spark.read.text(f"{self.root}/_marks/{name}").collect()
+        except AnalysisException:
+            return None
+        return rows[0][0] if rows else None
+
+    def _set_mark(self, name: str, text: str) -> None:
+        self.spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("overwrite").text(
+            f"{self.root}/_marks/{name}")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -87,13 +107,21 @@ class TargetStore:
         """Merge one batch: per key the winning change (greatest changed_at,
         then change_id) replaces every row of the key unless a newer change
         was already applied; an unknown key gains one row. Only the touched
-        buckets are rewritten, from a staged copy."""
+        buckets are rewritten, from a staged copy. A batch that was stopped
+        while it replaced buckets is published again from that copy, never
+        computed again from a half replaced table."""
+        staging = f"{self.root}/_staging/batch={batch_id}"
+        if self._mark(f"staged-{batch_id}") is None:
+            if batch.isEmpty():
+                return
+            self._stage(batch, staging)
+            self._set_mark(f"staged-{batch_id}", staging)
+        self._publish(staging, f"staged_target_{batch_id}")
+
+    def _stage(self, batch: DataFrame, staging: str) -> None:
         win = final_changes(batch, "actor_id", ("changed_at", "change_id"), VALUES) \
             .withColumn("bucket", self.bucket())
-        touched = [r[0] for r in win.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        cur = self.read().where(F.col("bucket").isin(touched))
+        cur = self.read().join(win.select("bucket").distinct(), "bucket", "left_semi")
         keyed = cur.join(win.select("actor_id", F.col("changed_at").alias("_w_at"),
                                     F.col("change_id").alias("_w_id"),
                                     *[F.col(c).alias(f"_w_{c}") for c in VALUES]), "actor_id", "left")
@@ -110,11 +138,10 @@ class TargetStore:
         added = win.join(cur.select("actor_id").distinct(), "actor_id", "left_anti").select(
             "actor_id", *VALUES, F.col("changed_at").alias("last_update"),
             F.col("changed_at").alias("applied_at"), F.col("change_id").alias("applied_change_id"), "bucket")
-        staging = f"{self.root}/_staging/batch={batch_id}"
         kept.unionByName(added).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        view = f"staged_target_{batch_id}"
-        staged.createOrReplaceTempView(view)
+
+    def _publish(self, staging: str, view: str) -> None:
+        self.spark.read.parquet(staging).hint("rebalance", "bucket").createOrReplaceTempView(view)
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:

@@ -75,3 +75,19 @@ def test_open_failures_are_ranked_once_each(spark, data_dir):
     assert all(0.0 <= r.clear_probability <= 1.0 for r in out)
     ranked = sorted(out, key=lambda r: r.attention_rank)
     assert all(a.clear_probability <= b.clear_probability for a, b in zip(ranked, ranked[1:]))
+
+
+def test_open_failures_without_a_message_are_ranked(spark):
+    from recondeck.operators.likelihood import rank_open_failures
+    from tests.fixtures import ledger
+    rows = [(i, f"m{i % 3}", f"{i % 2} rows", f"2024-01-{1 + i // 3:02d}", "Resolved", None) for i in range(27)]
+    rows += [(90, None, None, "2024-01-10", "Unresolved", None), (91, "m1", "1 rows", "2024-01-10", "Unresolved", None)]
+    got = rank_open_failures(ledger(spark, rows), "2024-01-10").collect()
+    assert sorted(r.id for r in got) == [90, 91] and sorted(r.attention_rank for r in got) == [1, 2]
+
+
+def test_incident_of_a_long_chain_is_one_group(spark):
+    from recondeck.operators.history import incident_grouping
+    from tests.fixtures import ledger
+    rows = [(2 * i + k, f"m{i}", "d", "2024-01-02", "Unresolved", f"T-{i + k}") for i in range(130) for k in (0, 1)]
+    assert {r.incident_id for r in incident_grouping(ledger(spark, rows)).collect()} == {0}

@@ -114,11 +114,20 @@ def test_day_reads_are_partition_pruned(spark, store):
     assert "PartitionFilters: [isnotnull(cycle_date" in plan and "2024-01-02" in plan
 
 
-def test_rules_split_over_statements_give_every_finding(spark, monkeypatch):
+def test_every_rule_gives_its_findings(spark):
     from recondeck.operators import checks
-    monkeypatch.setattr(checks, "RULES_PER_STATEMENT", 2)
     rules = spark.createDataFrame(
         [(p, f"r{p}", f"SELECT 'm{p}' AS failure_message, 'd' AS failure_details, CAST(:cycle_date AS DATE) AS cycle_date")
          for p in range(5)], "position BIGINT, rule_id STRING, sql_text STRING")
     got = sorted((r.position, r.failure_message, str(r.cycle_date)) for r in checks.run_checks(spark, rules, "2024-01-02").collect())
     assert got == [(p, f"m{p}", "2024-01-02") for p in range(5)]
+
+
+def test_backfill_replaces_days_that_other_runs_wrote(spark, store):
+    run_days(spark, store, WEEK[:2])
+    found = lambda d: spark.createDataFrame([(0, "late", "9 rows", dt.date(2024, 1, 2))],
+                                            "position BIGINT, failure_message STRING, failure_details STRING, cycle_date DATE")
+    run = lambda name: backfill_range(store, found, "2024-01-02", "2024-01-02", lambda d: f"{d} 06:00:00", name)
+    assert len(run("a")) == 1 and len(run("a")) == 0 and len(run("b")) == 1
+    day = store.read().where(F.col("cycle_date") == "2024-01-02").collect()
+    assert [(r.failure_message, r.failure_details) for r in day] == [("late", "9 rows")]

@@ -94,3 +94,31 @@ def test_receipt_stream_keeps_the_earliest_key(spark):
     writeback_stream(spark, w, f"{src}/*", f"{root}/ck", max_files=1)
     got = {r.id: r.ticket for r in store.read().collect()}
     assert got == {1: "T-5", 2: None, 3: "OLD-1"}
+
+
+def test_changes_delivered_days_late_are_counted(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, i, "A", "B", T0, T0 + dt.timedelta(days=d)) for i, d in enumerate([9, 9, 0, 0, 0])]
+    for k, part in enumerate((rows[:2], rows[2:])):
+        spark.createDataFrame(part, CHANGES).coalesce(1).write.parquet(f"{root}/src/{k}")
+        feed.hourly_counts_stream(spark, f"{root}/src/*", f"{root}/sink", f"{root}/ck", max_files=1)
+    assert [tuple(r)[1:] for r in feed.hourly_counts(spark, f"{root}/sink").collect()] == [(5, 5)]
+
+
+def test_copy_is_loaded_once_and_a_stopped_batch_is_published_from_its_staged_rows(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = actors(spark, PEOPLE)
+    batch = spark.createDataFrame([(1, 2, "NEW", "NAME", T0 + dt.timedelta(days=1), T0)], CHANGES)
+    store = feed.TargetStore(spark, root).create(target)
+    monkeypatch.setattr(feed.TargetStore, "_publish", lambda *a: 1 / 0)
+    try:
+        store.upsert(batch, 0)
+    except ZeroDivisionError:
+        monkeypatch.undo()
+    bucket = store.read().where("actor_id = 2").first().bucket  # emptied, as after a stop between deleting and replacing
+    spark.sql(f"INSERT OVERWRITE TABLE {store.table} PARTITION (bucket = {bucket}) "
+              "SELECT 0L, '', '', TIMESTAMP'2024-01-01', NULL, NULL WHERE false")
+    again = feed.TargetStore(spark, root).create(target)
+    again.upsert(batch, 0)
+    assert again.buckets == store.buckets
+    assert {r.actor_id: r.first_name for r in again.read().collect()}[2] == "NEW"

@@ -106,3 +106,10 @@ def test_short_messages_are_looked_up(spark):
 def test_at_most_one_create_per_summary(spark):
     r = routes(spark)
     assert r.where(F.col("action") == "create").groupBy("summary").count().where("count > 1").count() == 0
+
+
+def test_messages_of_one_and_two_characters_find_their_rule(spark):
+    rules = spark.createDataFrame([(1, "a", "SELECT 'é' -- ab"), (2, "b", "SELECT bc")], "position long, rule_id string, sql_text string")
+    messages = spark.createDataFrame([(m,) for m in ("é", "bc", "ab", "zz", "b")], "failure_message string")
+    got = {r.failure_message: r.position for r in tickets.rule_lookup(messages, rules).collect()}
+    assert got == {"é": 1, "bc": 2, "ab": 1, "zz": None, "b": 1}
