@@ -88,8 +88,9 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     ranks = _ranked(saved(_lines(docs, least), "lines"), ["line"], "line-ranks-1").dropDuplicates(at)
     spans = saved(ranks.select("doc", *at, F.explode("spans").alias("span")), "line-spans")
     ranks = ranks.select(*at, "rank")
+    longest = spans.agg(F.max("span")).first()[0] or 1
     found, size = None, 1
-    while size <= least:
+    while size <= longest:
         ahead = ranks.select("key", "pos", F.col("rank").alias("last"))
         group = ["span", "rank", "last"]
         whole = (spans.where(F.col("span").between(size, 2 * size - 1)).join(ranks, at)
@@ -99,7 +100,7 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
         later = whole.join(first.where("n > 1"), group).where(F.struct("doc", "key", "start") != F.col("first"))
         later = saved(later.select("key", F.struct("start", "span").alias("run")), f"line-runs-{size}")
         found = later if found is None else found.union(later)
-        if 2 * size <= least:
+        if 2 * size <= longest:
             step = ahead.withColumn("pos", F.col("pos") - size)
             ranks = _ranked(ranks.join(step, at), ["rank", "last"], f"line-ranks-{2 * size}")
         size *= 2
