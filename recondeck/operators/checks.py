@@ -19,6 +19,15 @@ MISSING_SUFFIX = " Actor(s) missing in sub_actor table"
 MISMATCH_MESSAGE = "Mismatch in reconciliation - Data Validation between source and target"
 MISMATCH_SUFFIX = " Actor(s) with mismatched details between actor and sub_actor tables"
 
+EXTRA_MESSAGE = "Mismatch in reconciliation - Target vs Source"
+EXTRA_SUFFIX = " Actor(s) missing in actor table"
+
+#: The reverse check as a rule for the catalog, where ticket routing finds its message.
+EXTRA_KEY_RULE = f"""SELECT '{EXTRA_MESSAGE}' AS failure_message,
+  CONCAT(COUNT(DISTINCT t.actor_id), '{EXTRA_SUFFIX}') AS failure_details, :cycle_date AS cycle_date
+FROM actor_target t LEFT ANTI JOIN actor_source s ON s.actor_id = t.actor_id
+HAVING COUNT(DISTINCT t.actor_id) > 1"""
+
 
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -60,6 +69,14 @@ def missing_check(source: DataFrame, target: DataFrame, keys: Sequence[str], cyc
                              cycle_date, min_violations)
 
 
+def extra_key_check(source: DataFrame, target: DataFrame, keys: Sequence[str], cycle_date,
+                    min_violations: int = 2) -> DataFrame:
+    """Reverse completeness check: one finding counting distinct keys that only
+    the target has."""
+    return violation_summary(missing_count(target.select(*keys).distinct(), source, keys), EXTRA_MESSAGE,
+                             EXTRA_SUFFIX, cycle_date, min_violations)
+
+
 def mismatch_check(source: DataFrame, target: DataFrame, keys: Sequence[str],
                    compare: Sequence[str], cycle_date, min_violations: int = 2,
                    message: str = MISMATCH_MESSAGE, suffix: str = MISMATCH_SUFFIX) -> DataFrame:

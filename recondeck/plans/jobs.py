@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recondeck.operators import changefeed, checks, compare, history, ledger, repair, sketches, tickets
+from recondeck.operators import changefeed, checks, compare, history, ledger, repair, runtimes, sketches, tickets
 from recondeck.operators.checks import as_date
 from recondeck.operators.likelihood import rank_open_failures
 from recondeck.plans.cycle import backfill_range, cycle_label, plan_cycle, run_cycle
@@ -713,3 +713,13 @@ def open_failure_age(spark, base_dir, cycle_date=None):
     """Per open failure, since when its message has failed without a break."""
     d = cycle_day(spark, base_dir, cycle_date)
     return history.open_failure_age(_t(spark, base_dir, "failure_ledger"), d)
+
+
+def extra_key_check(spark, base_dir, cycle_date=None):
+    """The finding that counts keys only the copy has."""
+    return checks.extra_key_check(*_actors(spark, base_dir), [KEY], cycle_day(spark, base_dir, cycle_date))
+
+
+def rule_runtime_report(spark, base_dir):
+    """Runs, rows scanned and seconds of each rule on each cycle day."""
+    return runtimes.rule_runtime_report(_t(spark, base_dir, "rule_runs"))
