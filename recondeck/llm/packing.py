@@ -27,50 +27,41 @@ WINDOW, END_ID = 2048, 1
 PARTS = 256
 
 
-class ChunkTokenizer:
-    """Tokenizes texts by their chunks between blanks, each distinct one once.
+class ChunkTokenizer(dict):
+    """Tokenizes texts by their chunks between blanks, each distinct one once, and
+    keeps each chunk's ids as little-endian unsigned 32-bit numbers.
 
-    Fits tokenizers that drop white space and never join across it. New chunks
-    are encoded together, with a mark between them that becomes one known id."""
-
-    MARK = b"|"
+    Fits tokenizers that drop case and white space, never join across white space,
+    and keep a run of letters whole and apart from punctuation. Such a run of a-z
+    goes straight to the tokenizer's model, which is several times faster."""
 
     def __init__(self, path: str, cache: int = 1_000_000) -> None:
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
-        self.tokenizer, self.cache, self.known = Tokenizer.from_file(path), cache, {}
-        (self.mark,) = self.ids(self.MARK)
-
-    def ids(self, chunk: bytes) -> list[int]:
-        return self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-
-    def learn(self, chunks: list[bytes]) -> None:
-        odd = {c for c in chunks if self.MARK in c}
-        plain = [c for c in chunks if c not in odd]
-        for i in range(0, len(plain), 5000):
-            some = plain[i:i + 5000]
-            (got,) = self.tokenizer.encode_batch_fast([b" | ".join(some).decode()], add_special_tokens=False)
-            ids = np.array([*got.ids, self.mark], "<u4")
-            ends, raw, at = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes(), 0
-            for chunk, end in zip(some, ends):
-                self.known[chunk] = raw[4 * at:4 * end]
-                at = end + 1
-        for c in odd:
-            self.known[c] = np.array(self.ids(c), "<u4").tobytes()
+        self.tokenizer, self.cache = Tokenizer.from_file(path), cache
+        self.model = self.tokenizer.model
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        word, last = chunk[:-1], chunk[-1:]
+        if chunk.isalpha() and chunk.islower():
+            raw = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(chunk.decode())])
+        elif last in (b".", b",") and word.isalpha() and word.islower():
+            raw = self[word] + self[last]
+        else:
+            raw = np.array(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[chunk] = raw
+        return raw
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        for i in range(0, len(texts), 200):
-            raw = [t.encode("utf-8", "replace").replace(b"\n", b" ") for t in texts[i:i + 200]]
+        """Each text's ids."""
+        for text in texts:
+            if len(self) > self.cache:
+                self.clear()
+            raw = text.encode("utf-8", "replace").replace(b"\n", b" ")
             # lower case saves entries; names of special tokens contain "|" and must stay as they are
-            split = [(t if b"<|" in t else t.lower()).split(b" ") for t in raw]
-            if len(self.known) > self.cache:
-                self.known.clear()
-            self.learn(list({c for s in split for c in s if c not in self.known}))
-            for s in split:
-                yield b"".join(map(self.known.__getitem__, s))
+            yield b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split(b" ")))
 
 
 @lru_cache(maxsize=1)
