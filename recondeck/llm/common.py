@@ -68,4 +68,4 @@ def in_order(df: DataFrame, key: str, wrap: bool = False) -> DataFrame:
 
     return (df.withColumn("place", F.explode(places(key)))
             .select("*", "place.bucket", "place.turn").drop("place")
-            .repartition(buckets, "bucket").sortWithinPartitions("bucket", "turn", key))
+            .repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "turn", key))
