@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recondeck.functions.text import details_text
-from recondeck.operators.compare import any_differs, missing_rows, pairs
+from recondeck.operators.compare import any_differs, compared, missing_rows
 
 # Wording of the two shipped checks. Ticket routing and resolution match on
 # these texts, so they must stay exactly as written.
@@ -55,10 +55,8 @@ def missing_count(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 def mismatch_count(source: DataFrame, target: DataFrame, keys: Sequence[str],
                    compare: Sequence[str]) -> DataFrame:
     """Missing source rows plus differing equal-key pairs (nulls never differ)."""
-    m = missing_rows(source.select(*keys), target, keys).select(F.lit(1).alias("hit"))
-    d = (pairs(source.select(*keys, *compare), target, keys, compare)
-         .where(any_differs(compare)).select(F.lit(1).alias("hit")))
-    return m.unionByName(d).agg(F.count(F.lit(1)).alias("n"))
+    hits = F.when(F.col("pairs").isNull(), 1).when(any_differs(compare), F.col("pairs"))
+    return compared(source, target, keys, compare).agg(F.coalesce(F.sum(hits), F.lit(0)).alias("n"))
 
 
 def missing_check(source: DataFrame, target: DataFrame, keys: Sequence[str], cycle_date,
@@ -89,14 +87,12 @@ def shipped_checks(source: DataFrame, target: DataFrame, keys: Sequence[str],
                    compare: Sequence[str], cycle_date, min_violations: int = 2) -> DataFrame:
     """Both shipped checks in order, with a ``position`` (0 missing, 1 mismatch).
 
-    The two checks share their work: one anti join gives the missing rows,
-    one inner join the differing pairs, a single aggregate counts both, and
-    ``stack`` turns that one row into the two candidate findings."""
+    The two checks share one join and one aggregate, and ``stack`` turns that
+    one row into the two candidate findings."""
     d = as_date(cycle_date)
-    m = missing_rows(source.select(*keys), target, keys).select(F.lit(True).alias("is_missing"))
-    x = (pairs(source.select(*keys, *compare), target, keys, compare)
-         .where(any_differs(compare)).select(F.lit(False).alias("is_missing")))
-    counts = m.unionByName(x).agg(F.count_if("is_missing").alias("m"), F.count_if(~F.col("is_missing")).alias("x"))
+    counts = compared(source, target, keys, compare).agg(
+        F.count_if(F.col("pairs").isNull()).alias("m"),
+        F.coalesce(F.sum(F.when(any_differs(compare), F.col("pairs"))), F.lit(0)).alias("x"))
     both = counts.select(F.expr(
         "stack(2, CAST(0 AS BIGINT), m, CAST(1 AS BIGINT), m + x) AS (position, n)"))
     message = F.when(F.col("position") == 0, F.lit(MISSING_MESSAGE)).otherwise(F.lit(MISMATCH_MESSAGE))

@@ -95,18 +95,25 @@ def mismatched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
     return missing.select(*out_cols).unionByName(different.select(*out_cols))
 
 
+def compared(source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For counting: each source row beside every distinct set of values that the
+    target has for its key, with the number of target rows in ``pairs``; null
+    for a source row without any. Repeated target rows merge before the shuffle,
+    and a key that crowds the source can still be split."""
+    values = target.groupBy(*keys, *[F.col(c).alias(_tcol(c)) for c in columns]).agg(F.count(F.lit(1)).alias("pairs"))
+    return source.select(*keys, *columns).join(values, list(keys), "left")
+
+
 def column_mismatch_counts(source: DataFrame, target: DataFrame, keys: Sequence[str],
                            compare: Sequence[str]) -> DataFrame:
     """Per compared column, the number of equal-key pairs whose values are both
     non-null and differ, plus a ``<missing>`` row counting source rows without
-    a target row. Both counts are partial aggregates over one join each."""
-    joined = pairs(source, target, keys, compare)
-    per_col = joined.agg(*[F.count_if(differs(c)).alias(c) for c in compare])
-    stack = ", ".join(f"'{c}', `{c}`" for c in compare)
-    per_col = per_col.selectExpr(f"stack({len(compare)}, {stack}) AS (column_name, differing)")
-    missing = missing_rows(source, target, keys).agg(F.count(F.lit(1)).alias("differing")) \
-        .select(F.lit("<missing>").alias("column_name"), "differing")
-    return per_col.unionByName(missing)
+    a target row. All counts come from one join."""
+    counts = compared(source, target, keys, compare).agg(
+        *[F.coalesce(F.sum(F.when(differs(c), F.col("pairs"))), F.lit(0)).alias(c) for c in compare],
+        F.count_if(F.col("pairs").isNull()).alias("<missing>"))
+    stack = ", ".join(f"'{c}', `{c}`" for c in [*compare, "<missing>"])
+    return counts.selectExpr(f"stack({len(compare) + 1}, {stack}) AS (column_name, differing)")
 
 
 def bucket_of(key: Column, width: int) -> Column:

@@ -53,6 +53,20 @@ def test_rerun_replaces_the_day_and_never_reopens(spark, store):
     assert store.read().count() == 3
 
 
+def test_readers_see_a_publication_whole_or_not_at_all(spark, store):
+    """A run that stops between two days leaves no half cycle behind."""
+    run_days(spark, store, WEEK[:3])
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
+    changed = store.read().withColumn("status", F.lit("Changed"))
+    entry = store.stage({first: changed, second: changed.where("false")})
+    expected = {"2024-01-01": "Changed", "2024-01-02": "Resolved"}
+    store._publish_day(entry["staging"], first)
+    stopped = open_store(spark, store.root)
+    assert status_by_day(stopped) == expected
+    assert stopped.recover() == 1
+    assert status_by_day(stopped) == expected
+
+
 def test_clean_rerun_empties_the_stored_day(spark, store):
     run_days(spark, store, WEEK[:3])
     run_cycle(store, findings(spark, "2024-01-03", 0), "2024-01-03", "2024-01-03 07:00:00")
@@ -81,7 +95,7 @@ def test_stopped_publication_is_finished_on_restart(spark, store):
     resolved = led.where(F.col("cycle_date") == "2024-01-02").withColumn("status", F.lit("Resolved"))
     entry = store.stage({dt.date(2024, 1, 3): new_day, dt.date(2024, 1, 2): resolved}, "cycle 2024-01-03")
     store._publish_day(entry["staging"], dt.date(2024, 1, 3))
-    assert status_by_day(store)["2024-01-02"] == "Unresolved"
+    assert store.spark.table(store.table).where("cycle_date = '2024-01-02'").first().status == "Unresolved"
     restarted = open_store(spark, store.root)
     assert restarted.recover() == 1
     assert status_by_day(restarted) == {"2024-01-01": "Unresolved", "2024-01-02": "Resolved",
