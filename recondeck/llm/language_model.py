@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,30 @@ SWEEPS = 4
 BLOCK, EXACT = 4_000_000, 24
 CONTEXTS = 1 << 16
 END = b""
+#: Blocks' counts of a word with over WIDE contexts are merged in GROUPS parts first.
+WIDE, GROUPS = 64, 256
+
+
+def packed(values: np.ndarray, ends: np.ndarray, dtype: str) -> pa.Array:
+    """One binary value for each list; `ends` holds where lists start, and the end."""
+    values = np.ascontiguousarray(values, dtype)
+    offsets = (ends * values.itemsize).astype("int32")
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(column: pa.Array, dtype: str) -> np.ndarray:
+    """All lists' entries, one list after the other. A null list is empty."""
+    return np.frombuffer(b"".join(column.fill_null(b"").to_pylist()), dtype)
+
+
+def ends_of(contexts: pa.Array) -> np.ndarray:
+    """Where each packed list of contexts starts among all entries, and the end."""
+    return np.r_[0, np.cumsum(pc.binary_length(contexts.fill_null(b"")).to_numpy(zero_copy_only=False) // 2)]
+
+
+def rows_of(ends: np.ndarray) -> np.ndarray:
+    """The row number of each entry."""
+    return np.repeat(np.arange(len(ends) - 1), np.diff(ends))
 
 
 class Numbering(dict):
@@ -51,15 +76,14 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 def _blocks(docs: DataFrame, path: str) -> None:
-    """Write two tables under `path`: kind=text has each document's pair numbers,
-    kind=word each block's words with their contexts and training counts."""
-    schema = pa.schema([("kind", pa.string()), ("block", pa.int64()), ("doc_id", pa.int64()), ("held", pa.bool_()),
-                        ("pairs", pa.binary()), ("word", pa.int64()), ("first", pa.int32()),
-                        ("contexts", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
+    """Write a table to `path` with two kinds of rows: each document's pair numbers
+    in `pairs`, and each block's words with their contexts and training counts."""
+    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held", pa.bool_()), ("pairs", pa.binary()),
+                        ("word", pa.int64()), ("first", pa.int32()), ("contexts", pa.binary()), ("counts", pa.binary())])
 
-    def rows(kind: str, block: int, **columns) -> pa.RecordBatch:
+    def rows(block: int, **columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
-        columns |= {"kind": [kind] * n, "block": np.full(n, block)}
+        columns["block"] = np.full(n, block)
         return pa.RecordBatch.from_arrays([
             columns[f.name] if isinstance(columns.get(f.name), pa.Array) else pa.array(columns[f.name], f.type)
             if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
@@ -74,15 +98,14 @@ def _blocks(docs: DataFrame, path: str) -> None:
         pairs, number = np.unique(now * CONTEXTS + before, return_inverse=True)
         number = number.astype("<i4")
         training = np.repeat(~np.array(held), [len(t) for t in texts])
-        counts = np.bincount(number[training], minlength=len(pairs)).astype("int32")
-        first = np.searchsorted(pairs, np.arange(len(words) + 1) * CONTEXTS).astype("int32")
-        lists = lambda v: pa.ListArray.from_arrays(pa.array(first), pa.array(v.astype("int32")))
+        counts = np.bincount(number[training], minlength=len(pairs))
+        first = np.searchsorted(pairs, np.arange(len(words) + 1) * CONTEXTS)
         for i in range(0, len(texts), 2000):
-            yield rows("text", block, doc_id=ids[i:i + 2000], held=held[i:i + 2000], pairs=[
+            yield rows(block, doc_id=ids[i:i + 2000], held=held[i:i + 2000], pairs=[
                 (4 * len(t)).to_bytes(4, "little") + pa.compress(number[s:s + len(t)].tobytes(), "zstd", asbytes=True)
                 for s, t in zip(starts[i:i + 2000], texts[i:i + 2000])])
-        yield rows("word", block, word=np.array([xxhash.xxh64_intdigest(w) for w in words], "uint64").view("int64"),
-                   first=first[:-1], contexts=lists(pairs % CONTEXTS), counts=lists(counts))
+        yield rows(block, word=np.array([xxhash.xxh64_intdigest(w) for w in words], "uint64").view("int64"),
+                   first=first[:-1], contexts=packed(pairs % CONTEXTS, first, "<u2"), counts=packed(counts, first, "<i4"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 20, 0
@@ -101,8 +124,11 @@ def _blocks(docs: DataFrame, path: str) -> None:
         if ids:
             yield from close(block, code, ids, held, texts)
 
-    docs.mapInArrow(run, "kind string, block long, doc_id long, held boolean, pairs binary, word long, first int, "
-                         "contexts array<int>, counts array<int>").write.partitionBy("kind").parquet(path)
+    docs.mapInArrow(run, BLOCK_SCHEMA).write.parquet(path)
+
+
+BLOCK_SCHEMA = ("block long, doc_id long, held boolean, pairs binary, word long, first int, contexts binary, "
+                "counts binary")
 
 
 def stirling(size: int, discount: float) -> np.ndarray:
@@ -166,20 +192,6 @@ class Totals:
         return (tables - PARENT_DISCOUNT * parent_tables) / (PARENT_STRENGTH + self.tables.sum()) + self.unseen()
 
 
-def _flat(batch: pa.RecordBatch, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Row number of each list entry, and the entries of each list column."""
-    sizes = batch[names[0]].value_lengths().to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(sizes)), sizes), [batch[c].flatten().to_numpy() for c in names]
-
-
-def _sums(context: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent_tables: np.ndarray) -> pa.RecordBatch:
-    own = np.unique(context)
-    add = lambda v: np.bincount(context, v, CONTEXTS)[own]
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.r_[own, -1].astype("int32")), pa.array(np.r_[add(customers), len(parent_tables)]),
-        pa.array(np.r_[add(tables), parent_tables.sum()])], names=["context", "customers", "tables"])
-
-
 def seat(words: DataFrame, totals: Totals, seed: int) -> DataFrame:
     """Sample every word's seating given all restaurants' totals: `words` with its
     average `tables` in each context and at the parent."""
@@ -191,7 +203,8 @@ def seat(words: DataFrame, totals: Totals, seed: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            row, (context, n) = _flat(batch, "contexts", "counts")
+            ends = ends_of(batch["contexts"])
+            row, context, n = rows_of(ends), unpacked(batch["contexts"], "<u2"), unpacked(batch["counts"], "<i8")
             rng = np.random.default_rng([seed, int(batch["word"][0].as_py()) % (1 << 63)])
             tables, parent = np.ones(len(n)), np.ones(len(batch))
             mean, parent_mean = np.zeros(len(n)), np.zeros(len(batch))
@@ -203,34 +216,96 @@ def seat(words: DataFrame, totals: Totals, seed: int) -> DataFrame:
                 mean += tables / SWEEPS
                 parent_mean += parent / SWEEPS
             yield pa.RecordBatch.from_arrays([
-                batch["word"], batch["contexts"], batch["counts"],
-                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(row, minlength=len(batch)))].astype("int32")),
-                                         pa.array(mean.astype("float32"))),
+                batch["word"], batch["contexts"], batch["counts"], packed(mean, ends, "<f4"),
                 pa.array(parent_mean.astype("float32"))], names=["word", "contexts", "counts", "tables", "parent_tables"])
 
     return words.select("word", "contexts", "counts").mapInArrow(
-        run, "word long, contexts array<int>, counts array<int>, tables array<float>, parent_tables float")
+        run, "word long, contexts binary, counts binary, tables binary, parent_tables float")
 
 
-def totals_of(seated: DataFrame) -> Totals:
+def totals_of(words: DataFrame) -> Totals:
+    """Words that have no seating yet count with one table in each restaurant."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        customers, tables, parent, count = np.zeros(CONTEXTS), np.zeros(CONTEXTS), 0.0, 0
+        for batch in batches:
+            context, n = unpacked(batch["contexts"], "<u2"), unpacked(batch["counts"], "<i8")
+            seated = "tables" in batch.schema.names
+            customers += np.bincount(context, n, CONTEXTS)
+            tables += np.bincount(context, unpacked(batch["tables"], "<f4") if seated else None, CONTEXTS)
+            parent += batch["parent_tables"].to_numpy().sum(dtype="float64") if seated else len(batch)
+            count += len(batch)
+        own = np.flatnonzero(customers)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.r_[own, -1].astype("int32")), pa.array(np.r_[customers[own], count]),
+            pa.array(np.r_[tables[own], parent])], names=["context", "customers", "tables"])
+
+    return Totals(words.mapInArrow(run, "context int, customers double, tables double"))
+
+
+def merged(counted: DataFrame, *keys: str) -> DataFrame:
+    """Add up the counts of rows that agree in `keys`, the first of which is `word`.
+
+    One pass over sorted rows holds one batch and one word's contexts."""
+    def add(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """Sum (row, context, count) entries by row and context."""
+        row, context, n = map(np.concatenate, zip(*parts))
+        pair, at = np.unique(row * CONTEXTS + context, return_inverse=True)
+        return pair // CONTEXTS, pair % CONTEXTS, np.bincount(at, n, len(pair)).astype("int64")
+
+    def out(words: np.ndarray, row: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        ends = np.searchsorted(row, np.arange(len(words) + 1))
+        return pa.RecordBatch.from_arrays([pa.array(words), packed(context, ends, "<u2"), packed(n, ends, "<i8")],
+                                          names=["word", "contexts", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, None  # the newest key, whose rows may go on, and its entries
         for batch in batches:
-            _, (context, n, tables) = _flat(batch, "contexts", "counts", "tables")
-            yield _sums(context, n, tables, batch["parent_tables"].to_numpy())
+            if not len(batch):
+                continue
+            key = np.array([batch[k].to_numpy() for k in keys])
+            new = np.r_[last is None or (key[:, 0] != last).any(), (key[:, 1:] != key[:, :-1]).any(0)]
+            # Row 0 is the key held from the batch before.
+            row = np.cumsum(new)
+            parts = [(row[rows_of(ends_of(batch["contexts"]))], unpacked(batch["contexts"], "<u2").astype("int64"),
+                      unpacked(batch["counts"], "<i8"))]
+            if held is not None:
+                parts.append((np.zeros(len(held[0]), "int64"), *held))
+            row_of, context, n = add(parts)
+            words = np.r_[0 if last is None else last[0], key[0][new]]
+            done = row_of < row[-1]
+            skip = int(last is None)
+            if len(words) - 1 > skip:
+                yield out(words[skip:-1], row_of[done] - skip, context[done], n[done])
+            last, held = key[:, -1], (context[~done], n[~done])
+        if held is not None:
+            yield out(last[:1], np.zeros(len(held[0]), "int64"), *held)
+
+    return counted.select(*keys, "contexts", "counts").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        run, "word long, contexts binary, counts binary")
+
+
+def training_counts(block_words: DataFrame) -> DataFrame:
+    """Each block's words and contexts that occur in training, with `part`: blocks
+    that hold a word in many contexts are spread over several parts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, n = ends_of(batch["contexts"]), unpacked(batch["counts"], "<i4")
+            used = n > 0
+            ends = np.r_[0, np.cumsum(used)][ends]
+            some = pa.array(np.diff(ends) > 0)
+            yield pa.RecordBatch.from_arrays([
+                batch["word"], pa.array(np.where(np.diff(ends) > WIDE, batch["part"].to_numpy(), 0)),
+                packed(unpacked(batch["contexts"], "<u2")[used], ends, "<u2"), packed(n[used], ends, "<i8")],
+                names=["word", "part", "contexts", "counts"]).filter(some)
 
-    return Totals(seated.mapInArrow(run, "context int, customers double, tables double"))
+    return block_words.select("word", F.pmod(F.xxhash64("block"), F.lit(GROUPS)).alias("part"), "contexts", "counts").mapInArrow(
+        run, "word long, part long, contexts binary, counts binary")
 
 
 def train(block_words: DataFrame) -> tuple[DataFrame, Totals]:
     """Seated words and the totals, from the blocks' training counts."""
-    pairs = block_words.select("word", F.explode(F.arrays_zip("contexts", "counts")).alias("p")).where("p.counts > 0")
-    words = pairs.groupBy("word", "p.contexts").agg(F.sum("p.counts").cast("int").alias("n")).groupBy("word").agg(
-        F.collect_list(F.struct("contexts", "n")).alias("p")).select(
-        "word", F.col("p.contexts").alias("contexts"), F.col("p.n").alias("counts"))
-    words = saved(words, "lm-words")
-    start = words.withColumn("tables", F.transform("counts", lambda n: F.lit(1).cast("float"))).withColumn(
-        "parent_tables", F.lit(1).cast("float"))
-    totals = totals_of(seat(words, totals_of(start), 1))
+    words = saved(merged(merged(training_counts(block_words), "word", "part"), "word"), "lm-words")
+    totals = totals_of(seat(words, totals_of(words), 1))
     seated = saved(seat(words, totals, 2), "lm-seated")
     return seated, totals_of(seated)
 
@@ -244,27 +319,23 @@ def _answers(block_words: DataFrame, seated: DataFrame, totals: Totals) -> DataF
         for batch in batches:
             if not len(batch):
                 continue
-            row, (asked,) = _flat(batch, "contexts")
-            known, (context, n, tables) = _flat(batch, "known", "counts", "tables")
+            ends, asked = ends_of(batch["contexts"]), unpacked(batch["contexts"], "<u2")
+            row, known = rows_of(ends), rows_of(ends_of(batch["known"]))
+            context, n, tables = (unpacked(batch[c], t) for c, t in (("known", "<u2"), ("counts", "<i8"), ("tables", "<f4")))
             parent = np.where(batch["parent_tables"].is_null().to_numpy(zero_copy_only=False), unseen, totals.parent(
                 np.bincount(known, tables, len(batch)), batch["parent_tables"].fill_null(0).to_numpy()))
-            order = np.argsort(keys := known * CONTEXTS + context)
-            keys = np.r_[keys[order], -1]
+            keys = np.r_[known * CONTEXTS + context, -1]
             wanted = row * CONTEXTS + asked
             at = np.searchsorted(keys[:-1], wanted)
-            own = np.r_[(n - DISCOUNT * tables)[order], 0] / (STRENGTH + np.r_[customers[context[order]], 0])
+            own = np.r_[(n - DISCOUNT * tables) / (STRENGTH + customers[context]), 0]
             p = np.where(keys[at] == wanted, own[at], 0) + fall_back[asked] * parent[row]
             yield pa.RecordBatch.from_arrays([
                 batch["block"], batch["first"], pa.array(np.bincount(known, n, len(batch)).astype("int64")),
-                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(row, minlength=len(batch)))].astype("int32")),
-                                         pa.array(np.log10(p).astype("float32")))], names=["block", "first", "count", "logs"])
+                packed(np.log10(p), ends, "<f4")], names=["block", "first", "count", "logs"])
 
-    empty = lambda c, t: F.coalesce(c, F.array().cast(f"array<{t}>"))
     model = seated.select("word", F.col("contexts").alias("known"), "counts", "tables", "parent_tables")
-    asked = block_words.select("word", "block", "first", "contexts").join(model, "word", "left")
-    return asked.select("block", "first", "contexts", empty("known", "int").alias("known"), empty("counts", "int").alias(
-        "counts"), empty("tables", "float").alias("tables"), "parent_tables").mapInArrow(
-        run, "block long, first int, count long, logs array<float>")
+    return block_words.select("word", "block", "first", "contexts").join(model, "word", "left").drop("word").mapInArrow(
+        run, "block long, first int, count long, logs binary")
 
 
 def score_documents(docs: DataFrame, held: Column) -> DataFrame:
@@ -277,18 +348,16 @@ def score_documents(docs: DataFrame, held: Column) -> DataFrame:
     its end as the only token. Words are told apart by 64-bit hashes."""
     path = work_dir(docs.sparkSession, "lm-blocks")
     _blocks(docs.select("doc_id", held.alias("held"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")), path)
-    stored = docs.sparkSession.read.schema(
-        "block long, doc_id long, held boolean, pairs binary, word long, first int, contexts array<int>, "
-        "counts array<int>, kind string").parquet(path)
-    block_words = stored.where("kind = 'word'")
+    stored = docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path)
+    block_words = stored.where("word is not null")
     seated, totals = train(block_words)
     count, distinct = totals.customers.sum(), totals.words
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("first").combine_chunks()
         logs = answers["logs"].combine_chunks()
-        known = np.repeat(answers["count"].to_numpy(), logs.value_lengths().to_numpy())
-        logs = logs.flatten().to_numpy().astype("float64")
+        known = np.repeat(answers["count"].to_numpy(), pc.binary_length(logs).to_numpy() // 4)
+        logs = unpacked(logs, "<f4").astype("float64")
         base = np.log10((known + 0.5) / (count + 0.5 * (distinct + 1)))
         out = []
         for doc_id, held_out, packed in zip(*(texts[c].to_pylist() for c in ("doc_id", "held", "pairs"))):
@@ -296,7 +365,7 @@ def score_documents(docs: DataFrame, held: Column) -> DataFrame:
             out.append((doc_id, held_out, len(at), int((known[at] > 0).sum()), int(count), base[at].sum(), logs[at].sum()))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], names=NAMES)
 
-    texts = stored.where("kind = 'text'").select("block", "doc_id", "held", "pairs")
+    texts = stored.where("pairs is not null").select("block", "doc_id", "held", "pairs")
     return texts.groupBy("block").cogroup(_answers(block_words, seated, totals).groupBy("block")).applyInArrow(score, SCHEMA)
 
 
