@@ -76,10 +76,12 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 def _blocks(docs: DataFrame, path: str) -> None:
-    """Write a table to `path` with two kinds of rows: each document's pair numbers
-    in `pairs`, and each block's words with their contexts and training counts."""
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held", pa.bool_()), ("pairs", pa.binary()),
-                        ("word", pa.int64()), ("first", pa.int32()), ("contexts", pa.binary()), ("counts", pa.binary())])
+    """Write a table to `path` with two kinds of rows: one for each block, with its
+    documents and their pair numbers one after the other, and one for each of a
+    block's words, with its contexts and training counts."""
+    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
+                        ("sizes", pa.list_(pa.int64())), ("pairs", pa.binary()), ("word", pa.int64()),
+                        ("first", pa.int32()), ("contexts", pa.binary()), ("counts", pa.binary())])
 
     def rows(block: int, **columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -92,20 +94,17 @@ def _blocks(docs: DataFrame, path: str) -> None:
         words = list(code)
         context = np.array([int.from_bytes(w[-2:]) for w in words], "int64")
         now = np.concatenate(texts)
-        starts = np.r_[0, np.cumsum([len(t) for t in texts])[:-1]]
+        sizes = np.array([len(t) for t in texts])
         before = np.r_[0, context[now[:-1]]]
-        before[starts] = 0
+        before[np.r_[0, np.cumsum(sizes)[:-1]]] = 0
         pairs, number = np.unique(now * CONTEXTS + before, return_inverse=True)
-        number = number.astype("<i4")
-        training = np.repeat(~np.array(held), [len(t) for t in texts])
+        training = np.repeat(~np.array(held), sizes)
         counts = np.bincount(number[training], minlength=len(pairs))
         first = np.searchsorted(pairs, np.arange(len(words) + 1) * CONTEXTS)
-        for i in range(0, len(texts), 2000):
-            yield rows(block, doc_id=ids[i:i + 2000], held=held[i:i + 2000], pairs=[
-                (4 * len(t)).to_bytes(4, "little") + pa.compress(number[s:s + len(t)].tobytes(), "zstd", asbytes=True)
-                for s, t in zip(starts[i:i + 2000], texts[i:i + 2000])])
+        planes = number.astype("<i4").view("u1").reshape(-1, 4).T  # all lowest bytes first: they compress better apart
+        yield rows(block, doc_ids=[ids], held=[held], sizes=[sizes], pairs=[pa.compress(planes.tobytes(), "zstd", asbytes=True)])
         yield rows(block, word=np.array([xxhash.xxh64_intdigest(w) for w in words], "uint64").view("int64"),
-                   first=first[:-1], contexts=packed(pairs % CONTEXTS, first, "<u2"), counts=packed(counts, first, "<i4"))
+                   first=first[:-1], contexts=packed(pairs % CONTEXTS, first, "<u2"), counts=packed(counts, first, "<i8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 20, 0
@@ -127,8 +126,8 @@ def _blocks(docs: DataFrame, path: str) -> None:
     docs.mapInArrow(run, BLOCK_SCHEMA).write.parquet(path)
 
 
-BLOCK_SCHEMA = ("block long, doc_id long, held boolean, pairs binary, word long, first int, contexts binary, "
-                "counts binary")
+BLOCK_SCHEMA = ("block long, doc_ids array<long>, held array<boolean>, sizes array<long>, pairs binary, word long, "
+                "first int, contexts binary, counts binary")
 
 
 def stirling(size: int, discount: float) -> np.ndarray:
@@ -147,8 +146,9 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, rng:
     number of customers."""
     out = np.minimum(customers, 1).astype("float64")
     table = stirling(EXACT, discount)
+    some = np.flatnonzero((customers > 1) & (customers <= EXACT))
     for c in range(2, EXACT + 1):
-        at = np.flatnonzero(customers == c)
+        at = some[customers[some] == c]
         if len(at):
             t = np.arange(1, c + 1)
             log = np.log(table[c, 1:c + 1]) + np.log(weight[at])[:, None] * t
@@ -243,18 +243,21 @@ def totals_of(words: DataFrame) -> Totals:
 
 
 def merged(counted: DataFrame, *keys: str) -> DataFrame:
-    """Add up the counts of rows that agree in `keys`, the first of which is `word`.
+    """Add up the counts of rows that agree in `keys`, the first of which is `word`,
+    and leave out what has none.
 
     One pass over sorted rows holds one batch and one word's contexts."""
     def add(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         """Sum (row, context, count) entries by row and context."""
         row, context, n = map(np.concatenate, zip(*parts))
+        row, context, n = row[n > 0], context[n > 0], n[n > 0]
         pair, at = np.unique(row * CONTEXTS + context, return_inverse=True)
         return pair // CONTEXTS, pair % CONTEXTS, np.bincount(at, n, len(pair)).astype("int64")
 
     def out(words: np.ndarray, row: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        ends = np.searchsorted(row, np.arange(len(words) + 1))
-        return pa.RecordBatch.from_arrays([pa.array(words), packed(context, ends, "<u2"), packed(n, ends, "<i8")],
+        own, at = np.unique(row, return_index=True)
+        ends = np.r_[at, len(row)]
+        return pa.RecordBatch.from_arrays([pa.array(words[own]), packed(context, ends, "<u2"), packed(n, ends, "<i8")],
                                           names=["word", "contexts", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,27 +287,11 @@ def merged(counted: DataFrame, *keys: str) -> DataFrame:
         run, "word long, contexts binary, counts binary")
 
 
-def training_counts(block_words: DataFrame) -> DataFrame:
-    """Each block's words and contexts that occur in training, with `part`: blocks
-    that hold a word in many contexts are spread over several parts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends, n = ends_of(batch["contexts"]), unpacked(batch["counts"], "<i4")
-            used = n > 0
-            ends = np.r_[0, np.cumsum(used)][ends]
-            some = pa.array(np.diff(ends) > 0)
-            yield pa.RecordBatch.from_arrays([
-                batch["word"], pa.array(np.where(np.diff(ends) > WIDE, batch["part"].to_numpy(), 0)),
-                packed(unpacked(batch["contexts"], "<u2")[used], ends, "<u2"), packed(n[used], ends, "<i8")],
-                names=["word", "part", "contexts", "counts"]).filter(some)
-
-    return block_words.select("word", F.pmod(F.xxhash64("block"), F.lit(GROUPS)).alias("part"), "contexts", "counts").mapInArrow(
-        run, "word long, part long, contexts binary, counts binary")
-
-
 def train(block_words: DataFrame) -> tuple[DataFrame, Totals]:
     """Seated words and the totals, from the blocks' training counts."""
-    words = saved(merged(merged(training_counts(block_words), "word", "part"), "word"), "lm-words")
+    wide = F.length("contexts") > 2 * WIDE
+    parts = merged(block_words.where(wide).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(GROUPS))), "word", "part")
+    words = saved(merged(parts.union(block_words.where(~wide).select(parts.columns)), "word"), "lm-words")
     totals = totals_of(seat(words, totals_of(words), 1))
     seated = saved(seat(words, totals, 2), "lm-seated")
     return seated, totals_of(seated)
@@ -359,17 +346,18 @@ def score_documents(docs: DataFrame, held: Column) -> DataFrame:
         known = np.repeat(answers["count"].to_numpy(), pc.binary_length(logs).to_numpy() // 4)
         logs = unpacked(logs, "<f4").astype("float64")
         base = np.log10((known + 0.5) / (count + 0.5 * (distinct + 1)))
-        out = []
-        for doc_id, held_out, packed in zip(*(texts[c].to_pylist() for c in ("doc_id", "held", "pairs"))):
-            at = np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4], "little"), "zstd"), "<i4")
-            out.append((doc_id, held_out, len(at), int((known[at] > 0).sum()), int(count), base[at].sum(), logs[at].sum()))
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], names=NAMES)
-
-    texts = stored.where("pairs is not null").select("block", "doc_id", "held", "pairs")
+        ids, held_out, sizes = (texts[c].combine_chunks().flatten() for c in ("doc_ids", "held", "sizes"))
+        starts = np.r_[0, np.cumsum(sizes.to_numpy())]
+        planes = np.frombuffer(pa.decompress(texts["pairs"][0].as_buffer(), int(starts[-1]) * 4, "zstd"), "u1")
+        at = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4")[:, 0]
+        total = lambda v: pa.array(np.add.reduceat(v[at], starts[:-1]))
+        return pa.Table.from_arrays([ids, held_out, sizes, total((known > 0).astype("int64")), pa.array(
+            np.full(len(ids), int(count))), total(base), total(logs)], names=NAMES)
+
+    texts = stored.where("pairs is not null").select("block", "doc_ids", "held", "sizes", "pairs")
     return texts.groupBy("block").cogroup(_answers(block_words, seated, totals).groupBy("block")).applyInArrow(score, SCHEMA)
 
 
 SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 NAMES = [x.split()[0] for x in SCHEMA.split(", ")]
-TYPES = [{"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}[x.split()[1]] for x in SCHEMA.split(", ")]
