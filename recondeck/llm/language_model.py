@@ -33,7 +33,7 @@ DISCOUNT, STRENGTH, PARENT_DISCOUNT, PARENT_STRENGTH = 0.85, 20.0, 0.6, 1.0
 #: Sweeps over the seating in each pass; the second pass averages its sweeps.
 SWEEPS = 4
 #: Tokens in a block. Counts up to EXACT are seated from exact weights.
-BLOCK, EXACT = 4_000_000, 24
+BLOCK, EXACT = 3_000_000, 24
 CONTEXTS = 1 << 16
 END = b""
 #: Blocks' counts of a word with over WIDE contexts are merged in GROUPS parts first.
@@ -92,12 +92,16 @@ def _blocks(docs: DataFrame, path: str) -> None:
 
     def close(block: int, code: dict[bytes, int], ids: list, held: list, texts: list) -> Iterator[pa.RecordBatch]:
         words = list(code)
-        context = np.array([int.from_bytes(w[-2:]) for w in words], "int64")
+        context = np.array([int.from_bytes(w[-2:]) for w in words], "int32")
         now = np.concatenate(texts)
         sizes = np.array([len(t) for t in texts])
-        before = np.r_[0, context[now[:-1]]]
-        before[np.r_[0, np.cumsum(sizes)[:-1]]] = 0
-        pairs, number = np.unique(now * CONTEXTS + before, return_inverse=True)
+        code.clear()  # sorting the pairs needs the room
+        texts.clear()
+        pairs = now * np.int64(CONTEXTS)
+        pairs[1:] += context[now[:-1]]
+        starts = np.r_[0, np.cumsum(sizes)[:-1]]
+        pairs[starts] = now[starts] * np.int64(CONTEXTS)
+        pairs, number = np.unique(pairs, return_inverse=True)
         training = np.repeat(~np.array(held), sizes)
         counts = np.bincount(number[training], minlength=len(pairs))
         first = np.searchsorted(pairs, np.arange(len(words) + 1) * CONTEXTS)
@@ -113,7 +117,7 @@ def _blocks(docs: DataFrame, path: str) -> None:
         for batch in batches:
             for i, h, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "held", "text"))):
                 words = tokens(text)
-                texts.append(np.fromiter(map(code.__getitem__, words), "int64", len(words)))
+                texts.append(np.fromiter(map(code.__getitem__, words), "int32", len(words)))
                 ids.append(i)
                 held.append(h)
                 size += len(words)
