@@ -33,7 +33,7 @@ DISCOUNT, STRENGTH, PARENT_DISCOUNT, PARENT_STRENGTH = 0.85, 20.0, 0.6, 1.0
 #: Sweeps over the seating in each pass; the second pass averages its sweeps.
 SWEEPS = 4
 #: Tokens in a block. Counts up to EXACT are seated from exact weights.
-BLOCK, EXACT = 3_000_000, 24
+BLOCK, EXACT = 1_500_000, 24
 CONTEXTS = 1 << 16
 END = b""
 #: Blocks' counts of a word with over WIDE contexts are merged in GROUPS parts first.
