@@ -1,17 +1,18 @@
 """A hierarchical Pitman-Yor language model over a corpus.
 
-Each context is a restaurant whose customers are the words that followed it and
-whose tables are customers of a parent restaurant that all contexts share; the
-parent falls back on a uniform distribution. A context is the last two bytes of
-the word before, so there are at most 65,536 however large the corpus is.
+The two words before a word are its context. Each context is a restaurant whose
+customers are the words that followed it and whose tables are customers of the
+restaurant of the last word alone. Its tables in turn are customers of one that
+all words share, which falls back on a uniform distribution. Restaurants and
+their totals are rows of distributed tables, as many as the corpus has contexts.
 
 Seating is sampled by Gibbs. With one gamma variable for each restaurant, the
-numbers of tables of different words are independent given the parent, so each
-word's seating is drawn in parallel and restaurants meet only in their totals.
-Probabilities come from table counts averaged over the samples.
+numbers of tables of different words are independent given the parent, so all
+entries of a level are drawn in parallel and meet only in their totals.
+Probabilities come from table counts averaged over the draws of the last pass.
 
-Documents are read once. A block of them keeps its own numbering of (context,
-word) pairs, asks the model once for each pair, and sums over its tokens."""
+Documents are read once. A block of them keeps its own numbering of word
+triples, asks the model once for each triple, and sums over its tokens."""
 
 from __future__ import annotations
 
@@ -19,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,38 +28,15 @@ from pyspark.sql import functions as F
 from recondeck.llm.common import saved
 from recondeck.session import work_dir
 
-#: Discount and strength of the contexts' restaurants and of their parent.
+#: Discount and strength of the contexts' restaurants and of the one all words share.
 DISCOUNT, STRENGTH, PARENT_DISCOUNT, PARENT_STRENGTH = 0.85, 20.0, 0.6, 1.0
-#: Sweeps over the seating in each pass; the second pass averages its sweeps.
-SWEEPS = 4
+#: What names a restaurant at each level.
+LEVELS = (("older", "before"), ("before",), ())
+#: Passes over all levels, and draws of each entry in a pass.
+PASSES, SWEEPS = 2, 4
 #: Tokens in a block. Counts up to EXACT are seated from exact weights.
 BLOCK, EXACT = 1_500_000, 24
-CONTEXTS = 1 << 16
 END = b""
-#: Blocks' counts of a word with over WIDE contexts are merged in GROUPS parts first.
-WIDE, GROUPS = 64, 256
-
-
-def packed(values: np.ndarray, ends: np.ndarray, dtype: str) -> pa.Array:
-    """One binary value for each list; `ends` holds where lists start, and the end."""
-    values = np.ascontiguousarray(values, dtype)
-    offsets = (ends * values.itemsize).astype("int32")
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def unpacked(column: pa.Array, dtype: str) -> np.ndarray:
-    """All lists' entries, one list after the other. A null list is empty."""
-    return np.frombuffer(b"".join(column.fill_null(b"").to_pylist()), dtype)
-
-
-def ends_of(contexts: pa.Array) -> np.ndarray:
-    """Where each packed list of contexts starts among all entries, and the end."""
-    return np.r_[0, np.cumsum(pc.binary_length(contexts.fill_null(b"")).to_numpy(zero_copy_only=False) // 2)]
-
-
-def rows_of(ends: np.ndarray) -> np.ndarray:
-    """The row number of each entry."""
-    return np.repeat(np.arange(len(ends) - 1), np.diff(ends))
 
 
 class Numbering(dict):
@@ -77,38 +54,40 @@ def tokens(text: bytes) -> list[bytes]:
 
 def _blocks(docs: DataFrame, path: str) -> None:
     """Write a table to `path` with two kinds of rows: one for each block, with its
-    documents and their pair numbers one after the other, and one for each of a
-    block's words, with its contexts and training counts."""
+    documents and their triples' numbers one after the other, and one for each of a
+    block's triples, with its words' hashes and its training count."""
     schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
-                        ("sizes", pa.list_(pa.int64())), ("pairs", pa.binary()), ("word", pa.int64()),
-                        ("first", pa.int32()), ("contexts", pa.binary()), ("counts", pa.binary())])
+                        ("sizes", pa.list_(pa.int64())), ("triples", pa.binary()), ("number", pa.int32()),
+                        ("older", pa.int64()), ("before", pa.int64()), ("word", pa.int64()), ("count", pa.int64())])
 
     def rows(block: int, **columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
         columns["block"] = np.full(n, block)
-        return pa.RecordBatch.from_arrays([
-            columns[f.name] if isinstance(columns.get(f.name), pa.Array) else pa.array(columns[f.name], f.type)
-            if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
+                                           for f in schema], schema=schema)
 
     def close(block: int, code: dict[bytes, int], ids: list, held: list, texts: list) -> Iterator[pa.RecordBatch]:
-        words = list(code)
-        context = np.array([int.from_bytes(w[-2:]) for w in words], "int32")
-        now = np.concatenate(texts)
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in code], "uint64").view("int64")
+        end, words = code[END], np.int64(len(code))
+        now = np.concatenate(texts).astype("int64")
         sizes = np.array([len(t) for t in texts])
-        code.clear()  # sorting the pairs needs the room
+        code.clear()  # sorting the triples needs the room
         texts.clear()
-        pairs = now * np.int64(CONTEXTS)
-        pairs[1:] += context[now[:-1]]
-        starts = np.r_[0, np.cumsum(sizes)[:-1]]
-        pairs[starts] = now[starts] * np.int64(CONTEXTS)
-        pairs, number = np.unique(pairs, return_inverse=True)
+        # Every document closes with an end, so the word before its first one is an end too.
+        before = np.r_[end, now[:-1]]
+        older = np.r_[end, before[:-1]]
+        older[np.r_[0, np.cumsum(sizes)[:-1]]] = end
+        pairs, pair = np.unique(before * words + older, return_inverse=True)
+        triples, number = np.unique(pair * words + now, return_inverse=True)
         training = np.repeat(~np.array(held), sizes)
-        counts = np.bincount(number[training], minlength=len(pairs))
-        first = np.searchsorted(pairs, np.arange(len(words) + 1) * CONTEXTS)
+        counts = np.bincount(number[training], minlength=len(triples))
         planes = number.astype("<i4").view("u1").reshape(-1, 4).T  # all lowest bytes first: they compress better apart
-        yield rows(block, doc_ids=[ids], held=[held], sizes=[sizes], pairs=[pa.compress(planes.tobytes(), "zstd", asbytes=True)])
-        yield rows(block, word=np.array([xxhash.xxh64_intdigest(w) for w in words], "uint64").view("int64"),
-                   first=first[:-1], contexts=packed(pairs % CONTEXTS, first, "<u2"), counts=packed(counts, first, "<i8"))
+        yield rows(block, doc_ids=[ids], held=[held], sizes=[sizes], triples=[pa.compress(planes.tobytes(), "zstd", asbytes=True)])
+        for at in range(0, len(triples), 100_000):
+            some = triples[at:at + 100_000]
+            context = pairs[some // words]
+            yield rows(block, number=np.arange(at, at + len(some)), older=hashes[context % words],
+                       before=hashes[context // words], word=hashes[some % words], count=counts[at:at + len(some)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 20, 0
@@ -130,8 +109,8 @@ def _blocks(docs: DataFrame, path: str) -> None:
     docs.mapInArrow(run, BLOCK_SCHEMA).write.parquet(path)
 
 
-BLOCK_SCHEMA = ("block long, doc_ids array<long>, held array<boolean>, sizes array<long>, pairs binary, word long, "
-                "first int, contexts binary, counts binary")
+BLOCK_SCHEMA = ("block long, doc_ids array<long>, held array<boolean>, sizes array<long>, triples binary, number int, "
+                "older long, before long, word long, count long")
 
 
 def stirling(size: int, discount: float) -> np.ndarray:
@@ -170,163 +149,100 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, rng:
     return out
 
 
-class Totals:
-    """Sums over all words: for each context its customers and tables, and for
-    the parent its customers, tables and number of words."""
+def settings(context: tuple[str, ...]) -> tuple[float, float]:
+    """Discount and strength of a level's restaurants."""
+    return (DISCOUNT, STRENGTH) if context else (PARENT_DISCOUNT, PARENT_STRENGTH)
 
-    def __init__(self, counted: DataFrame) -> None:
-        self.customers, self.tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-        self.parent_tables = self.words = 0.0
-        for context, customers, tables in counted.groupBy("context").agg(F.sum("customers"), F.sum("tables")).collect():
-            if context < 0:
-                self.words, self.parent_tables = customers, tables
-            else:
-                self.customers[context], self.tables[context] = customers, tables
 
-    def fall_back(self) -> np.ndarray:
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+def with_totals(rows: DataFrame, entries: DataFrame, context: tuple[str, ...]) -> DataFrame:
+    """`rows` with all customers and tables of their restaurants in `entries`."""
+    totals = entries.groupBy(*context).agg(F.sum("customers").alias("all_customers"), F.sum("mean").alias("all_tables"))
+    return rows.join(totals, list(context)) if context else rows.crossJoin(F.broadcast(totals))
 
-    def unseen(self) -> float:
-        """The parent's probability of a word that training lacks: all such words
-        count as one more word."""
-        return (PARENT_STRENGTH + PARENT_DISCOUNT * self.parent_tables) / (
-            PARENT_STRENGTH + self.tables.sum()) / (self.words + 1)
 
-    def parent(self, tables: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
-        return (tables - PARENT_DISCOUNT * parent_tables) / (PARENT_STRENGTH + self.tables.sum()) + self.unseen()
+def with_parent(rows: DataFrame, parent: DataFrame | None, context: tuple[str, ...], uniform: float) -> DataFrame:
+    """`rows` with the probability `p` of their words one level up, and how often
+    training has each word (`known`)."""
+    if parent is None:
+        return rows.withColumns({"p": F.lit(uniform), "known": F.col("count")})
+    return rows.join(parent, [*context[1:], "word"])
 
 
-def seat(words: DataFrame, totals: Totals, seed: int) -> DataFrame:
-    """Sample every word's seating given all restaurants' totals: `words` with its
-    average `tables` in each context and at the parent."""
-    draw = np.random.default_rng(seed)
-    gamma = draw.gamma(STRENGTH / DISCOUNT + totals.tables)
-    parent_gamma = draw.gamma(PARENT_STRENGTH / PARENT_DISCOUNT + totals.parent_tables)
+def probabilities(levels: list[DataFrame], uniform: float) -> list[DataFrame | None]:
+    """For each level its entries' probabilities `p`, and None for the uniform one."""
+    found: list[DataFrame | None] = [None]
+    for context, entries in reversed(list(zip(LEVELS[-len(levels):], levels))):
+        discount, strength = settings(context)
+        rows = with_totals(with_parent(entries, found[0], context, uniform), entries, context)
+        p = (F.col("customers") - discount * F.col("mean") + (strength + discount * F.col("all_tables")) * F.col("p")) / (
+            strength + F.col("all_customers"))
+        found.insert(0, rows.select(*context, "word", "known", p.alias("p")))
+    return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            ends = ends_of(batch["contexts"])
-            row, context, n = rows_of(ends), unpacked(batch["contexts"], "<u2"), unpacked(batch["counts"], "<i8")
-            rng = np.random.default_rng([seed, int(batch["word"][0].as_py()) % (1 << 63)])
-            tables, parent = np.ones(len(n)), np.ones(len(batch))
-            mean, parent_mean = np.zeros(len(n)), np.zeros(len(batch))
-            for _ in range(SWEEPS):
-                share = totals.parent(np.bincount(row, tables, len(batch)), parent)
-                tables = draw_tables(n, DISCOUNT * gamma[context] * share[row], DISCOUNT, rng)
-                parent = draw_tables(np.bincount(row, tables, len(batch)).astype("int64"), np.full(
-                    len(batch), PARENT_DISCOUNT * parent_gamma / (totals.words + 1)), PARENT_DISCOUNT, rng)
-                mean += tables / SWEEPS
-                parent_mean += parent / SWEEPS
-            yield pa.RecordBatch.from_arrays([
-                batch["word"], batch["contexts"], batch["counts"], packed(mean, ends, "<f4"),
-                pa.array(parent_mean.astype("float32"))], names=["word", "contexts", "counts", "tables", "parent_tables"])
-
-    return words.select("word", "contexts", "counts").mapInArrow(
-        run, "word long, contexts binary, counts binary, tables binary, parent_tables float")
-
-
-def totals_of(words: DataFrame) -> Totals:
-    """Words that have no seating yet count with one table in each restaurant."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        customers, tables, parent, count = np.zeros(CONTEXTS), np.zeros(CONTEXTS), 0.0, 0
-        for batch in batches:
-            context, n = unpacked(batch["contexts"], "<u2"), unpacked(batch["counts"], "<i8")
-            seated = "tables" in batch.schema.names
-            customers += np.bincount(context, n, CONTEXTS)
-            tables += np.bincount(context, unpacked(batch["tables"], "<f4") if seated else None, CONTEXTS)
-            parent += batch["parent_tables"].to_numpy().sum(dtype="float64") if seated else len(batch)
-            count += len(batch)
-        own = np.flatnonzero(customers)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.r_[own, -1].astype("int32")), pa.array(np.r_[customers[own], count]),
-            pa.array(np.r_[tables[own], parent])], names=["context", "customers", "tables"])
-
-    return Totals(words.mapInArrow(run, "context int, customers double, tables double"))
-
-
-def merged(counted: DataFrame, *keys: str) -> DataFrame:
-    """Add up the counts of rows that agree in `keys`, the first of which is `word`,
-    and leave out what has none.
-
-    One pass over sorted rows holds one batch and one word's contexts."""
-    def add(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        """Sum (row, context, count) entries by row and context."""
-        row, context, n = map(np.concatenate, zip(*parts))
-        row, context, n = row[n > 0], context[n > 0], n[n > 0]
-        pair, at = np.unique(row * CONTEXTS + context, return_inverse=True)
-        return pair // CONTEXTS, pair % CONTEXTS, np.bincount(at, n, len(pair)).astype("int64")
-
-    def out(words: np.ndarray, row: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        own, at = np.unique(row, return_index=True)
-        ends = np.r_[at, len(row)]
-        return pa.RecordBatch.from_arrays([pa.array(words[own]), packed(context, ends, "<u2"), packed(n, ends, "<i8")],
-                                          names=["word", "contexts", "counts"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, None  # the newest key, whose rows may go on, and its entries
-        for batch in batches:
-            if not len(batch):
-                continue
-            key = np.array([batch[k].to_numpy() for k in keys])
-            new = np.r_[last is None or (key[:, 0] != last).any(), (key[:, 1:] != key[:, :-1]).any(0)]
-            # Row 0 is the key held from the batch before.
-            row = np.cumsum(new)
-            parts = [(row[rows_of(ends_of(batch["contexts"]))], unpacked(batch["contexts"], "<u2").astype("int64"),
-                      unpacked(batch["counts"], "<i8"))]
-            if held is not None:
-                parts.append((np.zeros(len(held[0]), "int64"), *held))
-            row_of, context, n = add(parts)
-            words = np.r_[0 if last is None else last[0], key[0][new]]
-            done = row_of < row[-1]
-            skip = int(last is None)
-            if len(words) - 1 > skip:
-                yield out(words[skip:-1], row_of[done] - skip, context[done], n[done])
-            last, held = key[:, -1], (context[~done], n[~done])
-        if held is not None:
-            yield out(last[:1], np.zeros(len(held[0]), "int64"), *held)
-
-    return counted.select(*keys, "contexts", "counts").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        run, "word long, contexts binary, counts binary")
-
-
-def train(block_words: DataFrame) -> tuple[DataFrame, Totals]:
-    """Seated words and the totals, from the blocks' training counts."""
-    wide = F.length("contexts") > 2 * WIDE
-    parts = merged(block_words.where(wide).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(GROUPS))), "word", "part")
-    words = saved(merged(parts.union(block_words.where(~wide).select(parts.columns)), "word"), "lm-words")
-    totals = totals_of(seat(words, totals_of(words), 1))
-    seated = saved(seat(words, totals, 2), "lm-seated")
-    return seated, totals_of(seated)
-
-
-def _answers(block_words: DataFrame, seated: DataFrame, totals: Totals) -> DataFrame:
-    """For each block's word: its training count and the log10 probability in each
-    of the block's contexts for it."""
-    fall_back, unseen, customers = totals.fall_back(), totals.unseen(), totals.customers
+def gamma(context: tuple[str, ...], shape: Column, seed: int) -> Column:
+    """A gamma variable that all entries of a restaurant share, by Wilson and
+    Hilferty's cube of a normal one; shapes here are over 20, or the corpus is tiny."""
+    a, b = ((F.pmod(F.xxhash64(*context, F.lit(2 * seed + i)), F.lit(1 << 52)) + 0.5) / float(1 << 52) for i in (0, 1))
+    normal = F.sqrt(-2 * F.log(a)) * F.cos(2 * np.pi * b)
+    return shape * F.pow(F.greatest(1 - 1 / (9 * shape) + normal / (3 * F.sqrt(shape)), F.lit(0.01)), 3)
+
+
+def seat(entries: DataFrame, old: DataFrame, parent: DataFrame | None, context: tuple[str, ...], uniform: float,
+         seed: int) -> DataFrame:
+    """`entries` with the `tables` of one draw and their `mean` over all draws, given
+    the level's `old` seating and the parent's probabilities. Words with one
+    customer have one table, so only the others are drawn."""
+    discount, strength = settings(context)
+    columns = [*context, "word", "count", "customers"]
+    many = with_totals(with_parent(entries.where("customers > 1"), parent, context, uniform), old, context)
+    weight = discount * gamma(context, strength / discount + F.col("all_tables"), seed) * F.col("p")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            ends, asked = ends_of(batch["contexts"]), unpacked(batch["contexts"], "<u2")
-            row, known = rows_of(ends), rows_of(ends_of(batch["known"]))
-            context, n, tables = (unpacked(batch[c], t) for c, t in (("known", "<u2"), ("counts", "<i8"), ("tables", "<f4")))
-            parent = np.where(batch["parent_tables"].is_null().to_numpy(zero_copy_only=False), unseen, totals.parent(
-                np.bincount(known, tables, len(batch)), batch["parent_tables"].fill_null(0).to_numpy()))
-            keys = np.r_[known * CONTEXTS + context, -1]
-            wanted = row * CONTEXTS + asked
-            at = np.searchsorted(keys[:-1], wanted)
-            own = np.r_[(n - DISCOUNT * tables) / (STRENGTH + customers[context]), 0]
-            p = np.where(keys[at] == wanted, own[at], 0) + fall_back[asked] * parent[row]
-            yield pa.RecordBatch.from_arrays([
-                batch["block"], batch["first"], pa.array(np.bincount(known, n, len(batch)).astype("int64")),
-                packed(np.log10(p), ends, "<f4")], names=["block", "first", "count", "logs"])
-
-    model = seated.select("word", F.col("contexts").alias("known"), "counts", "tables", "parent_tables")
-    return block_words.select("word", "block", "first", "contexts").join(model, "word", "left").drop("word").mapInArrow(
-        run, "block long, first int, count long, logs binary")
+            rng = np.random.default_rng([seed, *(int(batch[c][0].as_py()) % (1 << 63) for c in (*context, "word"))])
+            n, x = batch["customers"].to_numpy(), batch["weight"].to_numpy()
+            draws = [draw_tables(n, x, discount, rng) for _ in range(SWEEPS)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(draws[-1].astype("int64")),
+                                              pa.array(np.mean(draws, 0))], names=[*columns, "tables", "mean"])
+
+    drawn = many.select(*columns, weight.alias("weight")).mapInArrow(
+        run, ", ".join(f"{c} long" for c in [*columns, "tables"]) + ", mean double")
+    return one_table(entries.where("customers < 2")).select(drawn.columns).union(saved(drawn, "lm-seated"))
+
+
+def one_table(entries: DataFrame) -> DataFrame:
+    """Every word that has customers at one table."""
+    tables = F.least("customers", F.lit(1))
+    return entries.withColumns({"tables": tables, "mean": tables.cast("double")})
+
+
+def customers_above(entries: DataFrame, context: tuple[str, ...]) -> DataFrame:
+    """The entries one level up: each table is a customer there."""
+    return saved(entries.groupBy(*context[1:], "word").agg(
+        F.sum("count").alias("count"), F.sum("tables").alias("customers")), "lm-level")
+
+
+def train(triples: DataFrame) -> tuple[list[DataFrame], float]:
+    """The seated entries of each level, and the uniform probability of a word.
+
+    `triples` has a row for each triple and its training `count`, which is 0 for
+    those that only occur elsewhere; so every level has all entries to be asked for."""
+    counted = triples.withColumn("customers", F.col("count"))
+    levels = [one_table(counted)]
+    for context in LEVELS[:-1]:
+        levels.append(one_table(customers_above(levels[-1], context)))
+    uniform = 1 / (levels[-1].where("count > 0").count() + 1)
+    for seed in range(PASSES):
+        parents = probabilities(levels[1:], uniform)
+        entries = counted
+        for i, context in enumerate(LEVELS):
+            levels[i] = seat(entries, levels[i], parents[i], context, uniform, seed)
+            if context:
+                entries = customers_above(levels[i], context)
+    return levels, uniform
 
 
 def score_documents(docs: DataFrame, held: Column) -> DataFrame:
@@ -339,27 +255,28 @@ def score_documents(docs: DataFrame, held: Column) -> DataFrame:
     its end as the only token. Words are told apart by 64-bit hashes."""
     path = work_dir(docs.sparkSession, "lm-blocks")
     _blocks(docs.select("doc_id", held.alias("held"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")), path)
-    stored = docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path)
-    block_words = stored.where("word is not null")
-    seated, totals = train(block_words)
-    count, distinct = totals.customers.sum(), totals.words
+    stored = lambda: docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path)
+    asked = stored().where("word is not null").select("block", "number", "older", "before", "word", "count")
+    triples = saved(asked.groupBy("older", "before", "word").agg(F.sum("count").alias("count")), "lm-triples")
+    levels, uniform = train(triples)
+    count, distinct = levels[-1].agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("first").combine_chunks()
-        logs = answers["logs"].combine_chunks()
-        known = np.repeat(answers["count"].to_numpy(), pc.binary_length(logs).to_numpy() // 4)
-        logs = unpacked(logs, "<f4").astype("float64")
+        order = np.argsort(answers["number"].to_numpy())
+        known, logs = (answers[c].to_numpy()[order].astype("float64") for c in ("known", "log"))
         base = np.log10((known + 0.5) / (count + 0.5 * (distinct + 1)))
         ids, held_out, sizes = (texts[c].combine_chunks().flatten() for c in ("doc_ids", "held", "sizes"))
         starts = np.r_[0, np.cumsum(sizes.to_numpy())]
-        planes = np.frombuffer(pa.decompress(texts["pairs"][0].as_buffer(), int(starts[-1]) * 4, "zstd"), "u1")
+        planes = np.frombuffer(pa.decompress(texts["triples"][0].as_buffer(), int(starts[-1]) * 4, "zstd"), "u1")
         at = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4")[:, 0]
         total = lambda v: pa.array(np.add.reduceat(v[at], starts[:-1]))
         return pa.Table.from_arrays([ids, held_out, sizes, total((known > 0).astype("int64")), pa.array(
             np.full(len(ids), int(count))), total(base), total(logs)], names=NAMES)
 
-    texts = stored.where("pairs is not null").select("block", "doc_ids", "held", "sizes", "pairs")
-    return texts.groupBy("block").cogroup(_answers(block_words, seated, totals).groupBy("block")).applyInArrow(score, SCHEMA)
+    answers = asked.drop("count").join(probabilities(levels, uniform)[0], ["older", "before", "word"]).select(
+        "block", "number", "known", F.log10("p").cast("float").alias("log"))
+    texts = stored().where("triples is not null").select("block", "doc_ids", "held", "sizes", "triples")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCHEMA)
 
 
 SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "

@@ -137,6 +137,28 @@ def test_language_model_uses_contexts_and_sums_to_one(spark):
     assert len(scored) == len(vocabulary) + 1 and all(r["score"] < 0 for r in scored)
 
 
+def test_language_model_tells_whole_contexts_apart(spark):
+    # Both words before "left" or "right" end alike; only the whole pair of them decides.
+    follow = {("going", "king"): "left", ("going", "ring"): "right", ("doing", "king"): "right", ("doing", "ring"): "left"}
+    pairs = list(follow)
+    texts = [(i, " ".join(f"{a} {b} {follow[a, b]}" for a, b in (pairs[(i * 7 + j * j) % 4] for j in range(30)))) for i in range(400)]
+    probes = [(1000 + 2 * k + wrong, f"{a} {b} {'left' if (follow[a, b] == 'left') != bool(wrong) else 'right'}")
+              for k, (a, b) in enumerate(pairs) for wrong in (0, 1)]
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(
+        documents(spark, texts + probes), F.col("doc_id") >= 1000).where("held_out").collect()}
+    assert all(got[1000 + 2 * k] > got[1001 + 2 * k] + 1 for k in range(4))
+
+
+def test_language_model_probabilities_of_each_context_sum_to_one(spark):
+    triples = spark.createDataFrame([(a, b, w, (a * b + w) % 4 * (w % 3)) for a in range(5) for b in range(5) for w in range(9)],
+                                    "older long, before long, word long, count long")
+    levels, uniform = language_model.train(triples)
+    unseen = 9 - levels[-1].where("count > 0").count()
+    sums = [r[2] for r in language_model.probabilities(levels, uniform)[0].groupBy("older", "before").agg(
+        F.sum(F.when(F.col("known") > 0, F.col("p")).otherwise(F.col("p") / unseen))).collect()]
+    assert len(sums) == 25 and sums == pytest.approx([1.0] * 25)
+
+
 def test_draws_follow_the_exact_weights():
     rng = np.random.default_rng(2)
     table = language_model.stirling(24, 0.5)
