@@ -5,7 +5,7 @@ from __future__ import annotations
 import bisect
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recondeck.session import work_dir
@@ -33,16 +33,18 @@ def held_out(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 1
 
 
-def in_order(df: DataFrame, key: str, wrap: bool = False) -> DataFrame:
+def in_order(df: DataFrame, key: str, wrap: bool = False, alike: str | None = None) -> DataFrame:
     """Deal rows into contiguous ranges of `key` such that one pass over a
     partition sees each row beside its neighbours.
 
     Adds `bucket` and `turn`. Rows come sorted by (bucket, turn, key); `turn` is
     0 for a bucket's own rows, -1 for a copy of the last row before the bucket
     and 1 for a copy of the first row after it. With `wrap`, the whole table's
-    first row also follows its last one. `key` must not be null, and few rows
+    first row also follows its last one. With `alike`, a bucket also gets the nearest
+rows outside it whose value there differs from that of its own first or last row,
+however many equal ones lie between. `key` must not be null, and few rows
     may share one value. The driver sees only a sample of 32 keys for each
-    shuffle partition and two keys for each bucket."""
+    shuffle partition and a few keys for each bucket."""
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = sorted(r[0] for r in df.select(key).orderBy(F.xxhash64(key), key).limit(32 * buckets).collect())
@@ -60,6 +62,20 @@ def in_order(df: DataFrame, key: str, wrap: bool = False) -> DataFrame:
         copies.setdefault(last, set()).add((after, -1))
     if wrap and edges:
         copies.setdefault(edges[0][1], set()).add((edges[-1][0], 1))
+    if alike and len(edges) > 1:
+        # Each bucket's two outermost values at its start and at its end.
+        ranks = {"head": F.asc("first"), "tail": F.desc("last")}
+        outer = (df.select(key, F.col(alike).alias("v"), bucket_of(key).alias("b")).groupBy("b", "v")
+                 .agg(F.min(key).alias("first"), F.max(key).alias("last"))
+                 .withColumns({n: F.row_number().over(Window.partitionBy("b").orderBy(o)) for n, o in ranks.items()})
+                 .where("head < 3 or tail < 3").collect())
+        for turn, own, rank, side in ((-1, "head", "tail", "last"), (1, "tail", "head", "first")):
+            edge = {r["b"]: r["v"] for r in outer if r[own] == 1}
+            near = sorted((r for r in outer if r[rank] < 3), key=lambda r: r[side], reverse=turn < 0)
+            for b, value in edge.items():
+                found = next((r[side] for r in near if (r["b"] - b) * turn > 0 and r["v"] != value), None)
+                if found is not None:
+                    copies.setdefault(found, set()).add((b, turn))
 
     @F.pandas_udf("array<struct<bucket: int, turn: int>>")
     def places(keys: pd.Series) -> pd.Series:

@@ -1,10 +1,12 @@
 """Main text of web pages by comparing each page with its nearest neighbour.
 
 Pages of one site repeat their frame. A page's lines are aligned with those of
-the page whose URL is nearest on the same host, and lines that both have are
-taken for the frame. The markup has the last word where it is explicit: an
-article's own lines stay though a neighbour repeats them, and lines in menus,
-adverts, comments and the like go though no neighbour has them."""
+the page whose URL is nearest on the same host and whose body differs, and lines
+that both have are taken for the frame. Copies and print views are passed over:
+what they share is the text itself. Where the markup is explicit, lines in menus,
+adverts, comments and the like go though no neighbour has them, and a marked
+article loses only shared lines that the pages on both sides mark as frame: one
+page's advert or list of links may well quote another's headline."""
 
 from __future__ import annotations
 
@@ -12,6 +14,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +36,20 @@ FRAME_NAME = re.compile(
     r"respond|disqus\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"footer|masthead|contentinfo|complementary)(?:$|[\s_-])", re.I)
 ARTICLE, OPEN, FRAMED = "a", "o", "f"
+#: The most of its text that a copy has alone.
+COPY = 0.1
+
+
+class Page(NamedTuple):
+    """A page with its lines, their places, and the different lines outside marked frames."""
+    own: bool
+    host: str
+    path: str
+    page_id: int | None
+    url: str | None
+    lines: list[str]
+    places: str
+    body: frozenset[str]
 
 
 class Lines(HTMLParser):
@@ -127,11 +144,22 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[str], places: str, shared: set[int]) -> str:
-    """An article's lines if the page marks one, else what is neither in a marked
-    frame nor shared with the neighbour."""
-    keep = ARTICLE if ARTICLE in places else OPEN
-    return "\n".join(x for i, x in enumerate(lines) if places[i] == keep and (keep == ARTICLE or i not in shared))
+def is_copy(own: Page, other: Page) -> bool:
+    """Whether one of two pages has hardly any text of its own outside marked frames."""
+    if own.body == other.body:
+        return True
+    sizes = [(sum(map(len, a.body - b.body)), sum(map(len, a.body))) for a, b in ((own, other), (other, own))]
+    return any(alone <= COPY * size for alone, size in sizes)
+
+
+def main_text(page: Page, near: list[Page], shared: set[int]) -> str:
+    """An article's lines if the page marks one, without shared ones that the pages
+    on both sides mark as frame; else what is neither in a marked frame nor shared."""
+    keep, drop = OPEN, shared
+    if ARTICLE in page.places:
+        frames = [{x for x, p in zip(other.lines, other.places) if p == FRAMED} for other in near]
+        keep, drop = ARTICLE, {i for i in shared if len(near) > 1 and all(page.lines[i] in f for f in frames)}
+    return "\n".join(x for i, x in enumerate(page.lines) if page.places[i] == keep and i not in drop)
 
 
 SCHEMA = "page_id long, url string, text string, n_chars long, shared_lines int"
@@ -140,42 +168,61 @@ SCHEMA = "page_id long, url string, text string, n_chars long, shared_lines int"
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text, n_chars and shared_lines for each row of `pages`.
 
-    The nearest page is the one before or after in order of host and path that
-    shares the longer start of the path, or else more lines; a page alone on its host has none, and
-    none of its lines count as shared. A null or empty html gives an empty text.
-    Rows with a null or repeated page_id or URL are kept."""
+    The nearest page is the closest one before or after in order of host and path
+    that is no copy, whichever shares any line and the longer start of the path, or
+    else more lines; a page without any such on its host has none, and none of its lines count
+    as shared. A null or empty html gives an empty text. Rows with a null or
+    repeated page_id or URL are kept."""
     host, path = url_parts(F.col("url"))
 
     keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"), F.concat_ws(
         "\n", host, path, F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, "0"),
-        F.xxhash64("url", "html").cast("string")).alias("key"))
-    dealt = in_order(keyed, "key")
+        F.xxhash64("url", "html").cast("string")).alias("key"), F.xxhash64("html").alias("content"))
+    dealt = in_order(keyed, "key", alike="content").drop("content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = at = None  # rows: (bucket, turn, host, path, page_id, url, lines, places)
-
-        def result(row, *near):
-            near = [x for x in near if x and x[:1] == row[:1] and x[2] == row[2]]
-            best = max(near, key=lambda x: (len(commonprefix([x[3], row[3]])), len({*x[6]} & {*row[6]})), default=None)
-            shared = shared_lines(row[6], best[6]) if best else set()
-            text = main_text(row[6], row[7], shared)
-            return row[4], row[5], text, len(text), len(shared)
+        # The last page before a run of copies, the run, and its page with the most text.
+        bucket, before, copies, fullest = None, None, [], None
 
-        def table(out):
+        def results(after: Page | None) -> list[tuple]:
+            """Rows for the run, whose pages lie between two that differ from them."""
+            out = []
+            for page in copies:
+                if page.own:
+                    near = [x for x in (before, after) if x and x.host == page.host and not is_copy(x, page)]
+                    common = [len({*x.lines} & {*page.lines}) for x in near]
+                    best = max(zip(near, common), key=lambda x: (x[1] > 0, len(commonprefix([x[0].path, page.path])), x[1]),
+                               default=(None,))[0]
+                    shared = shared_lines(page.lines, best.lines) if best else set()
+                    text = main_text(page, near, shared)
+                    out.append((page.page_id, page.url, text, len(text), len(shared)))
+            return out
+
+        def table(out: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], names=NAMES)
 
         for batch in batches:
             out = []
-            for *row, html in zip(*(batch[c].to_pylist() for c in (
+            for b, turn, *row, html in zip(*(batch[c].to_pylist() for c in (
                     "bucket", "turn", "host", "path", "page_id", "url", "html"))):
-                row = (*row, *page_lines(html))
-                if at and at[1] == 0:
-                    out.append(result(at, before, row))
-                before, at = at, row
+                lines, places = page_lines(html)
+                body = frozenset(x for x, p in zip(lines, places) if p != FRAMED)
+                if copies and copies[-1].lines == lines:  # equal pages share their lines' memory
+                    lines, body = copies[-1].lines, copies[-1].body
+                page = Page(turn == 0, *row, lines, places, body)
+                if b != bucket:
+                    out += results(None)
+                    bucket, before, copies = b, None, []
+                if copies and (fullest.host != page.host or not is_copy(fullest, page)):
+                    out += results(page)
+                    before, copies = fullest, []
+                if not copies or sum(map(len, body)) > sum(map(len, fullest.body)):
+                    fullest = page
+                copies.append(page)
             if out:
                 yield table(out)
-        if at and at[1] == 0:
-            yield table([result(at, before)])
+        if out := results(None):
+            yield table(out)
 
     return dealt.mapInArrow(run, SCHEMA)
 

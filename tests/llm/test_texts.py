@@ -266,6 +266,24 @@ def test_page_texts(spark):
     assert pages.extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda i: FRAME.format("", f"<p>article {i} tells of {prose(i, 12)}</p>")
+    # A print view without the frame, copies in a row that fill whole ranges, and other pages around them.
+    rows = [(0, "http://a.com/0000", page(0)), (1, "http://a.com/0001", page(1)), (2, "http://a.com/0001/print", f"<p>article 1 tells of {prose(1, 12)}</p>")]
+    rows += [(i, f"http://a.com/{i:04}", page(3)) for i in range(3, 400)] + [(400, "http://a.com/0400", page(400))]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"article {n} tells of {prose(n, 12)}" for i in range(401) for n in [1 if i == 2 else min(i, 3) if i < 400 else i]}
+
+
+def test_articles_lose_lines_that_both_neighbours_mark_as_frame(spark):
+    same = prose(99, 9)  # articles may share text of their own
+    framed = lambda i, link: f"<nav>Home</nav><nav>{link}</nav><article><p>{same}</p><p>{prose(i, 30)}</p></article><footer>Contact</footer>"
+    rows = [(1, "http://a.com/1", framed(1, "Headline")), (3, "http://a.com/3", framed(3, "Other")),
+            (2, "http://a.com/2", f"<article><p>Home</p><h1>Headline</h1><p>{same}</p><p>{prose(2, 30)}</p><p>Contact</p></article>")]
+    got = {r["page_id"]: r["text"].split("\n") for r in pages.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {1: [same, prose(1, 30)], 2: ["Headline", same, prose(2, 30)], 3: [same, prose(3, 30)]}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     own, other = list("abcbdab"), list("bdcaba")
     found = sorted(pages.shared_lines(own, other))
