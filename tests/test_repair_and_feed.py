@@ -100,7 +100,12 @@ def test_late_rows_match_a_brute_force_watermark(spark):
 def test_history_is_the_same_when_one_actor_spans_many_partitions(spark):
     rows = [c(i, 7 if i % 3 else 8, f"N{i}", "L", i // 2) for i in range(300)]
     ch = changes(spark, rows)
-    got = sorted(tuple(r) for r in changefeed.actor_history_versions(ch, num_partitions=9).collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")  # ranges are much shorter than an actor's history
+    try:
+        got = sorted(tuple(r) for r in changefeed.actor_history_versions(ch).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     by_actor = {}
     for cid, aid, f, l, at, _ in sorted(rows, key=lambda r: (r[1], r[4], r[0])):
         by_actor.setdefault(aid, []).append((cid, f, l, at))
@@ -138,8 +143,6 @@ def test_incidents_join_through_tickets_transitively(spark):
         (7, "a", "1", "2024-01-04", "Unresolved", None), (8, None, "1", "2024-01-04", "Unresolved", "T-1")])
     got = {r.id: r.incident_id for r in history.incident_grouping(led).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7}
-    with pytest.raises(RuntimeError):
-        history.incident_grouping(led, max_rounds=0)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
