@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recondeck.llm import exact, fingerprints, language_model, lines, mixing, packing, pages, quality, simhash, urls
+from recondeck.llm import bpe, exact, fingerprints, language_model, lines, mixing, packing, pages, quality, simhash, urls
 from recondeck.llm.common import held_out
 from recondeck.sources.tables import table_path
 
@@ -75,3 +75,12 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def token_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = _table(spark, base_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(bpe.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
