@@ -58,8 +58,8 @@ class Borders(dict):
         return answer
 
 
-class Codec(dict):
-    """Encodes and decodes texts as a tokenizer file says, and keeps the ids of the
+class Encoder(dict):
+    """Encodes texts as a tokenizer file says, and keeps the ids of the
     chunks between blanks that it has met.
 
     The file must hold byte-level BPE that drops white space, so that a text can be
@@ -71,6 +71,8 @@ class Codec(dict):
             spec = json.load(file)
         model, added = spec["model"], spec["added_tokens"]
         tokenizer = Tokenizer.from_file(path)
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            raise ValueError(f"{path} is no byte-level BPE that drops white space")
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.suffix = model.get("end_of_word_suffix") or ""
         vocab = {self._symbols(token): i for token, i in model["vocab"].items()}
@@ -105,11 +107,6 @@ class Codec(dict):
         probe = "Àb".lower().encode().decode("latin-1").translate(self.symbols)
         self.plain = [w for w, _ in self.split(self.normalize("Àb,"))] == [probe, ","]
 
-        names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
-        table = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
-        self.text = np.frombuffer(b"".join(table), "u1")
-        self.offsets = np.cumsum([0, *map(len, table)])
-
     def _symbols(self, token: str) -> str:
         """The token with the end of a word marked in its last symbol's code."""
         if self.suffix and token.endswith(self.suffix) and len(token) > len(self.suffix):
@@ -167,6 +164,18 @@ class Codec(dict):
             raw = raw.lower()
         return b"".join(map(self.__getitem__, raw.split(b" ")))
 
+
+class OffsetTable:
+    """All tokens' texts, each with a blank after it, in one piece of memory, and where each begins."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        table = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
+        self.text = np.frombuffer(b"".join(table), "u1")
+        self.offsets = np.cumsum([0, *map(len, table)])
+
     def decode(self, ids: bytes, at_once: int = 1 << 20) -> str:
         """The tokens' texts with blanks between them."""
         numbers, out = np.frombuffer(ids, "<u4").astype("int64"), []
@@ -179,9 +188,15 @@ class Codec(dict):
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
+def encoder(path: str) -> Encoder:
     """One for each Python process, so that tasks share what it has learned."""
-    return Codec(path)
+    return Encoder(path)
+
+
+@lru_cache(maxsize=2)
+def offset_table(path: str) -> OffsetTable:
+    """One for each Python process."""
+    return OffsetTable(path)
 
 
 def encode(text: Column, tokenizer_path: str) -> Column:
@@ -191,7 +206,7 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     that path on every machine."""
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(codec(tokenizer_path).encode)
+        return texts.map(encoder(tokenizer_path).encode)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -200,6 +215,6 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     """The text of token ids made by `encode`, special tokens included. A null gives an empty text."""
     @F.pandas_udf("string")
     def text(values: pd.Series) -> pd.Series:
-        return values.map(codec(tokenizer_path).decode)
+        return values.map(offset_table(tokenizer_path).decode)
 
     return text(F.coalesce(ids, F.lit(b"")))

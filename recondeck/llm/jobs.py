@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recondeck.llm import bpe, exact, fingerprints, language_model, lines, mixing, packing, pages, quality, simhash, urls
+from recondeck.llm import bpe, exact, fingerprints, language_model, lines, mixing, packing, pages, quality, ranking, simhash, urls
 from recondeck.llm.common import held_out
 from recondeck.sources.tables import table_path
 
@@ -84,3 +84,8 @@ def token_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(bpe.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return ranking.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
