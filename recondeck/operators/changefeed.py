@@ -14,29 +14,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recondeck.functions.clock import utc_instant
-from recondeck.operators.repair import final_changes
+from recondeck.operators.compare import row_states
+from recondeck.operators.repair import final_changes, first_deliveries
 
 VALUES = ("first_name", "last_name")
 
 
 def change_feed_dedup(changes: DataFrame) -> DataFrame:
     """One row per change_id, from its earliest delivery."""
-    cols = [c for c in changes.columns if c not in ("change_id", "ingested_at")]
-    g = changes.groupBy("change_id").agg(F.min(F.struct("ingested_at", *cols)).alias("_c"))
-    return g.select("change_id", *[F.col(f"_c.{c}").alias(c) for c in cols],
-                    F.col("_c.ingested_at").alias("ingested_at")).select(*changes.columns)
+    return first_deliveries(changes)
 
 
-def change_feed_latest_state(changes: DataFrame) -> DataFrame:
+def change_feed_latest_state(deduped: DataFrame) -> DataFrame:
     """Per actor, the change with the greatest changed_at, then change_id."""
-    f = final_changes(changes, "actor_id", ("changed_at", "change_id"), VALUES)
+    f = final_changes(deduped, "actor_id", ("changed_at", "change_id"), VALUES)
     return f.select("actor_id", *VALUES, "changed_at", "change_id")
 
 
-def actor_values_as_of(changes: DataFrame, as_of) -> DataFrame:
+def actor_values_as_of(deduped: DataFrame, as_of) -> DataFrame:
     """Each actor's values as they stood at ``as_of`` (event time)."""
     t = utc_instant(as_of)
-    f = final_changes(changes.where(F.col("changed_at") <= t), "actor_id", ("changed_at", "change_id"), VALUES)
+    f = final_changes(deduped.where(F.col("changed_at") <= t), "actor_id", ("changed_at", "change_id"), VALUES)
     return f.select("actor_id", *VALUES, "changed_at")
 
 
@@ -88,3 +86,24 @@ def actor_history_versions(deduped: DataFrame) -> DataFrame:
     carry = F.when(F.col("_next_actor") == F.col("actor_id"), F.col("_next_at"))
     return j.select("actor_id", "change_id", *VALUES, F.col("changed_at").alias("valid_from"),
                     F.coalesce("_next", carry).alias("valid_to"))
+
+
+def mismatch_loss_trace(source: DataFrame, target: DataFrame, deduped: DataFrame) -> DataFrame:
+    """For each source row that the copy lacks or has otherwise, where its values
+    got lost on the way: ``not_in_feed``, ``not_applied`` (the last change brought
+    them), ``overwritten`` (an earlier one did) or ``not_delivered``, with the
+    last change that brought them.
+
+    Changes meet the bad rows in an inner join, which can split an actor that holds
+    much of the feed, and are reduced to two values per actor before the shuffle."""
+    bad = row_states(source, target, ["actor_id"], VALUES).where("state != 'same'")
+    same = F.lit(True)
+    for c in VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"_was_{c}"))
+    at = F.struct("changed_at", "change_id")
+    was = bad.select("actor_id", *[F.col(c).alias(f"_was_{c}") for c in VALUES])
+    seen = deduped.join(was, "actor_id").groupBy("actor_id").agg(F.max(at).alias("last"), F.max(F.when(same, at)).alias("match"))
+    loss = (F.when(F.col("last").isNull(), "not_in_feed").when(F.col("last") == F.col("match"), "not_applied")
+            .when(F.col("match").isNotNull(), "overwritten").otherwise("not_delivered"))
+    return bad.join(seen, "actor_id", "left").select("actor_id", F.col("state").alias("reason"), loss.alias("loss"),
+                                                    F.col("match.change_id").alias("change_id"))

@@ -106,3 +106,23 @@ WITH c AS (SELECT actor_id, count(DISTINCT change_id) AS n FROM actor_changes GR
 SELECT actor_id, n AS changes_estimate FROM c
 WHERE n >= 0.0075 * (SELECT count(DISTINCT change_id) FROM actor_changes)
 """
+
+MISMATCH_LOSS_TRACE_SQL = """
+WITH changes AS (
+  SELECT * FROM actor_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY ingested_at) = 1),
+bad AS (
+  SELECT s.*, CASE WHEN NOT EXISTS (FROM actor_target t WHERE t.actor_id = s.actor_id) THEN 'missing' ELSE 'different' END AS reason
+  FROM actor_source s
+  WHERE NOT EXISTS (FROM actor_target t WHERE t.actor_id = s.actor_id)
+     OR EXISTS (FROM actor_target t WHERE t.actor_id = s.actor_id AND (t.first_name <> s.first_name OR t.last_name <> s.last_name))),
+ranked AS (
+  SELECT b.actor_id, b.reason, c.change_id,
+         c.first_name IS NOT DISTINCT FROM b.first_name AND c.last_name IS NOT DISTINCT FROM b.last_name AS same,
+         row_number() OVER (PARTITION BY b.actor_id ORDER BY c.changed_at DESC, c.change_id DESC) AS age
+  FROM bad b LEFT JOIN changes c USING (actor_id))
+SELECT actor_id, any_value(reason) AS reason,
+       CASE WHEN count(change_id) = 0 THEN 'not_in_feed'
+            WHEN count(*) FILTER (WHERE change_id IS NOT NULL AND same AND age = 1) > 0 THEN 'not_applied'
+            WHEN count(*) FILTER (WHERE change_id IS NOT NULL AND same) > 0 THEN 'overwritten' ELSE 'not_delivered' END AS loss,
+       arg_min(change_id, age) FILTER (WHERE change_id IS NOT NULL AND same) AS change_id
+FROM ranked GROUP BY actor_id"""

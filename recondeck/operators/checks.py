@@ -4,8 +4,10 @@ for user-written SQL rules."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +91,21 @@ def shipped_checks(source: DataFrame, target: DataFrame, keys: Sequence[str],
 
     The two checks share one join and one aggregate, and ``stack`` turns that
     one row into the two candidate findings."""
+    return both_checks(source, target, keys, compare, cycle_date,
+                       ((MISSING_MESSAGE, MISSING_SUFFIX), (MISMATCH_MESSAGE, MISMATCH_SUFFIX)), min_violations)
+
+
+def both_checks(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str],
+                cycle_date, wording: Sequence[tuple[str, str]], min_violations: int = 2) -> DataFrame:
+    """The completeness and the content check in the given wording: a message
+    and the words after the count, for each of the two."""
     d = as_date(cycle_date)
     counts = compared(source, target, keys, compare).agg(
         F.count_if(F.col("pairs").isNull()).alias("m"),
         F.coalesce(F.sum(F.when(any_differs(compare), F.col("pairs"))), F.lit(0)).alias("x"))
     both = counts.select(F.expr(
         "stack(2, CAST(0 AS BIGINT), m, CAST(1 AS BIGINT), m + x) AS (position, n)"))
-    message = F.when(F.col("position") == 0, F.lit(MISSING_MESSAGE)).otherwise(F.lit(MISMATCH_MESSAGE))
-    suffix = F.when(F.col("position") == 0, F.lit(MISSING_SUFFIX)).otherwise(F.lit(MISMATCH_SUFFIX))
+    message, suffix = (F.when(F.col("position") == 0, F.lit(first)).otherwise(F.lit(second)) for first, second in zip(*wording))
     return both.where(F.col("n") >= min_violations).select(
         "position", message.alias("failure_message"),
         F.concat(F.col("n").cast("string"), suffix).alias("failure_details"),
@@ -109,9 +118,13 @@ class RuleFailed(RuntimeError):
 
 def wrap_rule(sql_text: str) -> str:
     """Embed a rule as a subquery on its own lines, so that leading comments,
-    CTEs and a trailing line comment keep working and a command cannot run."""
+    CTEs, a trailing line comment and a final semicolon keep working and a command cannot run."""
     return ("SELECT failure_message, failure_details, CAST(cycle_date AS DATE) AS cycle_date FROM (\n"
-            f"{sql_text}\n) AS rule_result")
+            f"{_without_end(sql_text)}\n) AS rule_result")
+
+
+def _without_end(sql_text: str) -> str:
+    return re.sub(r";\s*\Z", "", sql_text)
 
 
 def run_checks(spark: SparkSession, rules: DataFrame, cycle_date,
@@ -142,3 +155,57 @@ def run_checks(spark: SparkSession, rules: DataFrame, cycle_date,
             except Exception as exc:
                 raise RuleFailed(f"rule {r['rule_id']} at position {r['position']}: {exc}") from exc
         raise RuleFailed(f"rule catalog failed: {whole}") from whole
+
+
+RULE_COLUMNS = {"failure_message", "failure_details", "cycle_date"}
+
+
+def _broken(error: PySparkException) -> bool:
+    """Whether the statement is at fault; a lost cluster has no such condition."""
+    return error.getCondition() is not None
+
+
+def _is_sound(spark: SparkSession, sql_text: str, cycle_date: dt.date) -> bool:
+    """Whether the text is one query that returns just the columns of a finding.
+    EXPLAIN only parses it, so a command in the text doesn't run."""
+    args = {"cycle_date": cycle_date}
+    try:
+        spark.sql(f"EXPLAIN {sql_text}", args=args)
+        columns = spark.sql(f"SELECT * FROM (\n{_without_end(sql_text)}\n) AS rule_result", args=args).columns
+        spark.sql(wrap_rule(sql_text), args=args).schema
+    except PySparkException as error:
+        if _broken(error):
+            return False
+        raise
+    return len(columns) == len(RULE_COLUMNS) and set(columns) == RULE_COLUMNS
+
+
+def try_rules(spark: SparkSession, rules: DataFrame, cycle_date,
+              tables: Mapping[str, DataFrame]) -> tuple[list[DataFrame], set[int]]:
+    """Run the catalog so that a failing rule doesn't stop the others: returns the
+    findings, stored, and the positions of rules that don't analyse or that fail
+    while running.
+
+    Sound rules run together. Only when such a run fails is it halved and each half
+    run again, so one failing rule among n costs about 2 log n runs, not n."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    d = as_date(cycle_date)
+    texts = dict(rules.select("position", "sql_text").collect())
+    failed = {p for p, text in texts.items() if not _is_sound(spark, text, d)}
+    todo, found = [sorted(texts.keys() - failed)], []
+    while todo:
+        group = todo.pop()
+        if not group:
+            continue
+        parts = [f"SELECT CAST({p} AS BIGINT) AS position, * FROM (\n{wrap_rule(texts[p])}\n)" for p in group]
+        try:
+            found.append(spark.sql("\nUNION ALL\n".join(parts), args={"cycle_date": d}).checkpoint())
+        except PySparkException as error:
+            if not _broken(error):
+                raise
+            if len(group) == 1:
+                failed.update(group)
+            else:
+                todo += [group[:len(group) // 2], group[len(group) // 2:]]
+    return found, failed

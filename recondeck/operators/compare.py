@@ -104,6 +104,17 @@ def compared(source: DataFrame, target: DataFrame, keys: Sequence[str], columns:
     return source.select(*keys, *columns).join(values, list(keys), "left")
 
 
+def row_states(source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each source row with its ``state``: missing, different (some target row of
+    its key differs; nulls never do) or same. ``differing`` names the columns.
+    Source keys must be unique."""
+    flags = [F.max(differs(c)).alias(f"_d_{c}") for c in columns]
+    rows = compared(source, target, keys, columns).groupBy(*keys, *columns).agg(F.max("pairs").alias("_pairs"), *flags)
+    names = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
+    state = F.when(F.col("_pairs").isNull(), "missing").when(F.size(names) > 0, "different").otherwise("same")
+    return rows.select(*keys, *columns, state.alias("state"), names.alias("differing"))
+
+
 def column_mismatch_counts(source: DataFrame, target: DataFrame, keys: Sequence[str],
                            compare: Sequence[str]) -> DataFrame:
     """Per compared column, the number of equal-key pairs whose values are both
@@ -283,3 +294,32 @@ def fuzzy_rekey_match(source: DataFrame, target: DataFrame, key: str,
     return cand.select(sid, tid, dist.alias("distance")) \
         .where((F.col("distance") >= 0) & (F.col("distance") <= k)) \
         .groupBy(sid, tid).agg(F.min("distance").cast("int").alias("distance"))
+
+
+def mismatch_patterns(source: DataFrame, target: DataFrame, key: str, names: Sequence[str], ts: str,
+                      width: int = 10_000, min_rows: int = 20) -> DataFrame:
+    """What rows with the same fault have in common: every combination of key
+    range, update hour and non-ASCII names that at least ``min_rows`` of them
+    share, and how much likelier (``lift``) the fault is there than in all rows.
+
+    Rows are counted once for each full combination; only these counts are
+    then added up for the patterns that leave traits free."""
+    traits = ["key_range", "update_hour", "non_ascii"]
+    foreign = F.lit(False)
+    for c in names:
+        foreign = foreign | F.coalesce(F.col(c).rlike(r"[^\x00-\x7F]"), F.lit(False))
+    hour = F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(ts), F.lit(3600)))
+    states = row_states(source, target, [key], names).select(key, "state", "differing")
+    fault = F.when(F.col("state") == "missing", "missing").when(F.size("differing") > 1, "both").otherwise(F.col("differing")[0])
+    rows = source.join(states, key).select(bucket_of(F.col(key), width).alias("key_range"), hour.alias("update_hour"),
+                                           foreign.alias("non_ascii"), F.when(F.col("state") != "same", fault).alias("fault"))
+    counts = rows.groupBy(*traits, "fault").agg(F.count("*").alias("n"))
+    sums = counts.cube(*traits).agg(F.grouping_id().alias("free"), F.sum("n").alias("source_rows"),
+                                    *[F.sum(F.when(F.col("fault") == f, F.col("n"))).alias(f) for f in ("missing", *names, "both")])
+    # The pattern that leaves everything free counts all rows.
+    every = sums.where("free = 7").select(F.struct("*").alias("all"))
+    per_fault = F.explode(F.array(*[F.struct(F.lit(f).alias("fault"), F.col(f).alias("bad_rows"),
+                                             (F.col(f"all.{f}") / F.col("all.source_rows")).alias("share")) for f in ("missing", *names, "both")]))
+    found = sums.where("free < 7").join(F.broadcast(every)).select(*traits, "source_rows", per_fault.alias("f"))
+    return found.where(F.col("f.bad_rows") >= min_rows).select(
+        "f.fault", *traits, "f.bad_rows", "source_rows", (F.col("f.bad_rows") / F.col("source_rows") / F.col("f.share")).alias("lift"))

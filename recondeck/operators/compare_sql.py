@@ -136,3 +136,23 @@ SELECT 0::BIGINT AS position, * FROM ({MISSING_CHECK_SQL})
 UNION ALL
 SELECT 1::BIGINT, * FROM ({MISMATCH_CHECK_SQL})
 """
+
+MISMATCH_PATTERNS_SQL = r"""
+WITH pairs AS (
+  SELECT s.actor_id, count(t.actor_id) AS n, coalesce(bool_or(t.first_name <> s.first_name), false) AS f,
+         coalesce(bool_or(t.last_name <> s.last_name), false) AS l
+  FROM actor_source s LEFT JOIN actor_target t USING (actor_id) GROUP BY s.actor_id),
+rows AS (
+  SELECT floor(s.actor_id / 10000)::BIGINT AS key_range, date_trunc('hour', s.last_update) AS update_hour,
+         regexp_matches(coalesce(s.first_name, '') || coalesce(s.last_name, ''), '[^\x00-\x7F]') AS non_ascii,
+         CASE WHEN n = 0 THEN 'missing' WHEN f AND l THEN 'both' WHEN f THEN 'first_name' WHEN l THEN 'last_name' END AS fault
+  FROM actor_source s JOIN pairs USING (actor_id)),
+patterns AS (
+  SELECT key_range, update_hour, non_ascii, grouping(key_range, update_hour, non_ascii) AS free, count(*) AS source_rows,
+         unnest(['missing', 'first_name', 'last_name', 'both']) AS fault,
+         unnest([count(*) FILTER (WHERE fault = 'missing'), count(*) FILTER (WHERE fault = 'first_name'),
+                 count(*) FILTER (WHERE fault = 'last_name'), count(*) FILTER (WHERE fault = 'both')]) AS bad_rows
+  FROM rows GROUP BY CUBE (key_range, update_hour, non_ascii))
+SELECT fault, p.key_range, p.update_hour, p.non_ascii, p.bad_rows, p.source_rows,
+       (p.bad_rows / p.source_rows) / (a.bad_rows / a.source_rows) AS lift
+FROM patterns p JOIN (FROM patterns WHERE free = 7) a USING (fault) WHERE p.free < 7 AND p.bad_rows >= 20"""

@@ -53,20 +53,26 @@ def backfill_missing_only(source: DataFrame, target: DataFrame, key: str) -> Dat
     return target.unionByName(missing_rows(source, target, [key]).select(*target.columns))
 
 
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """One row per change_id, from its earliest delivery."""
+    cols = [c for c in changes.columns if c not in ("change_id", "ingested_at")]
+    g = changes.groupBy("change_id").agg(F.min(F.struct("ingested_at", *cols)).alias("_c"))
+    return g.select("change_id", "_c.*").select(*changes.columns)
+
+
 def final_changes(changes: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the change greatest in ``order`` (a partial aggregate). When
-    one change was delivered twice with different values, its earliest
-    delivery counts, as in the deduplicated feed."""
-    first = [(F.lit(0) - F.unix_micros("ingested_at")).alias("_first")] if "ingested_at" in changes.columns else []
-    g = changes.groupBy(key).agg(F.max(F.struct(*order, *first, *values)).alias("_c"))
+    """Per key, the change greatest in ``order`` (a partial aggregate). Each
+    change must occur once, or its deliveries be equal."""
+    g = changes.groupBy(key).agg(F.max(F.struct(*order, *values)).alias("_c"))
     return g.select(key, *[F.col(f"_c.{c}").alias(c) for c in (*order, *values)])
 
 
 def touch_on_update(target: DataFrame, changes: DataFrame, key: str, values: Sequence[str],
                     ts_col: str, run_ts, order: Sequence[str] = ("changed_at", "change_id")) -> DataFrame:
     """Apply each key's final change; restamp ``ts_col`` with ``run_ts`` only
-    where a value really changes (null-safe). Changes for absent keys are ignored."""
-    fin = final_changes(changes, key, order, values).select(key, *[F.col(c).alias(f"_new_{c}") for c in values]) \
+    where a value really changes (null-safe). Changes for absent keys are ignored,
+    and a change delivered again counts as first delivered."""
+    fin = final_changes(first_deliveries(changes), key, order, values).select(key, *[F.col(c).alias(f"_new_{c}") for c in values]) \
         .withColumn("_has", F.lit(True))
     j = target.join(fin, key, "left")
     changed = F.lit(False)
@@ -113,3 +119,31 @@ def target_backfill(source: DataFrame, target: DataFrame, key: str, mode: str) -
     if mode == "missing_only":
         return backfill_missing_only(source, target, key)
     raise ValueError(f"unknown backfill mode {mode!r}")
+
+
+def one_to_one(pairs: DataFrame, source_key: str, target_key: str, rank: str = "distance") -> DataFrame:
+    """The pairs that a walk in the order of (rank, source_key, target_key) picks
+    when it skips every pair with a key picked before.
+
+    A pair that comes first among all pairs of both its keys is picked by that walk
+    whatever happens elsewhere. So each round picks all such pairs at once, everywhere,
+    and drops the pairs that they rule out; the first pair left always qualifies, so
+    the rounds end. Each round is checkpointed."""
+    left, picked = pairs.select(rank, source_key, target_key).checkpoint(), None
+    while not left.isEmpty():
+        first = F.min(F.struct(rank, source_key, target_key)).alias("_first")
+        by_source = left.groupBy(source_key).agg(first).select("_first.*")
+        by_target = left.groupBy(target_key).agg(first).select("_first.*")
+        now = by_source.intersect(by_target).checkpoint()
+        left = (left.join(now.select(source_key), source_key, "left_anti").join(now.select(target_key), target_key, "left_anti")
+                .checkpoint())
+        picked = now if picked is None else picked.unionByName(now)
+    return (pairs.where("false") if picked is None else picked).select(source_key, target_key, rank)
+
+
+def restore_keys(target: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """The copy with each matched key replaced by its source key; ``old_<key>``
+    holds the key before. All rows of a repeated key move together."""
+    found = matches.select(F.col(f"target_{key}").alias(key), F.col(f"source_{key}").alias("_new"))
+    moved = target.join(found, key, "left").withColumn(f"old_{key}", F.col(key)).withColumn(key, F.coalesce("_new", key))
+    return moved.select(*target.columns, f"old_{key}")

@@ -227,3 +227,34 @@ def ticket_backlog_by_day(ledger: DataFrame) -> DataFrame:
     g = o.groupBy("cycle_date").agg(F.count(F.lit(1)).alias("open"),
                                     F.count_if(non_empty(F.col("ticket"))).alias("ticketed"))
     return g.select("cycle_date", "open", "ticketed", (F.col("open") - F.col("ticketed")).alias("unticketed"))
+
+
+def rule_verdicts(rules: DataFrame, findings: DataFrame | None, failed: set[int]) -> DataFrame:
+    """What ticketing would make of each rule's findings: ``fails``, ``no_finding``,
+    ``incomplete`` (no message or details), ``no_rule`` (no rule's text holds the
+    message), ``other_rule`` (another rule's text holds it first) or ``ok``."""
+    rules = rules.select("position", "rule_id", "sql_text")
+    if findings is None:
+        findings = rules.select("position", F.lit("").alias("failure_message"), F.lit("").alias("failure_details")).where("false")
+    owner = rule_lookup(findings, rules).select("failure_message", F.col("position").alias("owner"))
+    complete = F.coalesce(non_empty(F.col("failure_message")) & non_empty(F.col("failure_details")), F.lit(False))
+    counts = findings.join(owner, "failure_message", "left").groupBy("position").agg(
+        F.count("*").alias("findings"), F.max(~complete).alias("incomplete"), F.max(F.col("owner").isNull()).alias("unknown"),
+        F.max(F.coalesce(F.col("owner") != F.col("position"), F.lit(False))).alias("other"))
+    fails = F.col("position").isin(sorted(failed)) if failed else F.lit(False)
+    verdict = (F.when(fails, "fails").when(F.col("findings").isNull(), "no_finding").when(F.col("incomplete"), "incomplete")
+               .when(F.col("unknown"), "no_rule").when(F.col("other"), "other_rule").otherwise("ok"))
+    return rules.join(counts, "position", "left").select(
+        "position", "rule_id", F.when(~fails, F.coalesce("findings", F.lit(0))).alias("findings"), verdict.alias("verdict"))
+
+
+def ticket_closures(changes: DataFrame) -> DataFrame:
+    """When each closed ticket was closed: the first change of the unbroken run of
+    ``Done`` that its history ends with.
+
+    Two small aggregates, both reduced before the shuffle: the last change that left
+    the ticket open, then the first ``Done`` after it. Repeated changes alter neither."""
+    at, done = F.struct("changed_at", "history_id"), F.coalesce(F.col("to_status") == "Done", F.lit(False))
+    last_open = changes.where(~done).groupBy("ticket").agg(F.max(at).alias("open"))
+    closing = changes.where(done).join(last_open, "ticket", "left").where(F.col("open").isNull() | (at > F.col("open")))
+    return closing.groupBy("ticket").agg(F.min("changed_at").alias("ticket_closed_at"))

@@ -203,3 +203,12 @@ SELECT {_D}, r.summary, 'comment', k.ticket_key, {_COMMENT_BODY}
 FROM r JOIN k USING (summary) WHERE r.action = 'create'
   AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.summary = r.summary AND ok.kind = 'comment')
 """
+
+TICKET_CLOSURE_WRITEBACK_SQL = """
+WITH changes AS (
+  SELECT DISTINCT ticket, changed_at, history_id, coalesce(to_status = 'Done', false) AS done FROM ticket_history),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT done) OVER (
+    PARTITION BY ticket ORDER BY changed_at DESC, history_id DESC ROWS UNBOUNDED PRECEDING) AS later_open FROM changes)
+SELECT l.*, c.ticket_closed_at FROM failure_ledger l LEFT JOIN (
+  SELECT ticket, min(changed_at) AS ticket_closed_at FROM runs WHERE done AND later_open = 0 GROUP BY ticket) c USING (ticket)"""

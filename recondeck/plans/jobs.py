@@ -7,12 +7,17 @@ the ledger and the run time to 06:00 UTC of that day, the scheduled hour of
 the daily run. Jobs that write (ledger cycles, repairs, outboxes, streams)
 work in a new folder under the session's ``spark.checkpoint.dir`` and return
 what they read back from it.
+
+Jobs that change the ledger also take ``ledger_dir``, the folder of a lasting
+ledger. They then go on from what earlier jobs stored there, rewrite only the days
+that they change, and their cycle day is today unless one is given.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +26,8 @@ from pyspark.sql import functions as F
 from recondeck.operators import changefeed, checks, compare, history, ledger, repair, runtimes, sketches, tickets
 from recondeck.operators.checks import as_date
 from recondeck.operators.likelihood import rank_open_failures
-from recondeck.plans.cycle import backfill_range, cycle_label, plan_cycle, run_cycle
+from recondeck.functions.clock import CycleClock, cycle_clock
+from recondeck.plans.cycle import backfill_range, plan_cycle, run_cycle
 from recondeck.schemas import ACTOR
 from recondeck.session import work_dir
 from recondeck.sources import tracker
@@ -56,6 +62,20 @@ def run_time(d: dt.date, run_ts=None) -> str:
     return str(run_ts) if run_ts is not None else f"{d.isoformat()} {RUN_HOUR:02d}:00:00"
 
 
+def job_clock(spark: SparkSession, base_dir: str, cycle_date=None, run_ts=None, ledger_dir: str | None = None) -> CycleClock:
+    """The day and time of a job that changes the ledger: by the clock for a
+    lasting ledger, by the folder's ledger otherwise."""
+    if ledger_dir and cycle_date is None:
+        return cycle_clock(spark, None, run_ts)
+    d = cycle_day(spark, base_dir, cycle_date)
+    return cycle_clock(spark, d, run_time(d, run_ts))
+
+
+def job_store(spark: SparkSession, base_dir: str, name: str, ledger_dir: str | None) -> LedgerStore:
+    """The lasting ledger, or a new one with the folder's rows."""
+    return open_store(spark, ledger_dir) if ledger_dir else new_store(spark, base_dir, name)
+
+
 def new_store(spark: SparkSession, base_dir: str, name: str) -> LedgerStore:
     """A fresh ledger store loaded with the folder's ledger."""
     return open_store(spark, work_dir(spark, name), _t(spark, base_dir, "failure_ledger"))
@@ -230,10 +250,10 @@ def rule_catalog_load(spark, base_dir):
     return load_rules(_t(spark, base_dir, "check_rules"))
 
 
-def _catalog_findings(spark, base_dir, d):
+def _catalog_findings(spark, base_dir, d, target=None):
     s, t = _actors(spark, base_dir)
     return checks.run_checks(spark, rule_catalog_load(spark, base_dir), d,
-                             {"actor_source": s, "actor_target": t})
+                             {"actor_source": s, "actor_target": target if target is not None else t})
 
 
 def run_catalog_checks(spark, base_dir, cycle_date=None):
@@ -259,60 +279,60 @@ def ledger_table_setup(spark, base_dir):
     return store.read()
 
 
-def cycle_reset(spark, base_dir, cycle_date=None):
+def cycle_reset(spark, base_dir, cycle_date=None, ledger_dir=None):
     """The ledger after emptying the cycle day's partition."""
-    d = cycle_day(spark, base_dir, cycle_date)
-    store = new_store(spark, base_dir, "cycle-reset")
-    store.replace_days({d: store.read().where(F.lit(False))}, f"reset {d}")
+    d = job_clock(spark, base_dir, cycle_date, None, ledger_dir).cycle_date
+    store = job_store(spark, base_dir, "cycle-reset", ledger_dir)
+    store.replace_days({d: store.read().where(F.lit(False))})
     return store.read()
 
 
-def resolve_failures(spark, base_dir, cycle_date=None):
+def resolve_failures(spark, base_dir, cycle_date=None, ledger_dir=None):
     """The ledger after marking yesterday's cleared rows Resolved."""
-    d = cycle_day(spark, base_dir, cycle_date)
-    store = new_store(spark, base_dir, "resolve")
+    d = job_clock(spark, base_dir, cycle_date, None, ledger_dir).cycle_date
+    store = job_store(spark, base_dir, "resolve", ledger_dir)
     led = store.read()
     prev = ledger.earlier_rows(led, d, 1)
     cleared = ledger.cleared_failures(prev, ledger.cycle_failures(led, d))
-    store.replace_days({d - dt.timedelta(days=1): ledger.resolve_failures(prev, cleared)}, f"resolve {d}")
+    store.replace_days({d - dt.timedelta(days=1): ledger.resolve_failures(prev, cleared)})
     return store.read()
 
 
-def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None):
+def ledger_append_findings(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None):
     """The ledger with the shipped findings appended to the cycle day, no reset."""
-    d = cycle_day(spark, base_dir, cycle_date)
-    store = new_store(spark, base_dir, "append")
-    rows = ledger.findings_to_rows(shipped_checks(spark, base_dir, d), store.max_id(), run_time(d, run_ts))
+    d, _, run_ts = job_clock(spark, base_dir, cycle_date, run_ts, ledger_dir)
+    store = job_store(spark, base_dir, "append", ledger_dir)
+    rows = ledger.findings_to_rows(shipped_checks(spark, base_dir, d), store.max_id(), run_ts)
     day = ledger.ledger_append(ledger.cycle_failures(store.read(), d), rows)
-    store.replace_days({d: day}, f"append {d}")
+    store.replace_days({d: day})
     return store.read()
 
 
-def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None):
+def reconciliation_cycle(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None):
     """The ledger after one shipped cycle: reset the day, append findings, resolve yesterday."""
-    d = cycle_day(spark, base_dir, cycle_date)
+    d, _, run_ts = job_clock(spark, base_dir, cycle_date, run_ts, ledger_dir)
     findings = shipped_checks(spark, base_dir, d)
-    store = new_store(spark, base_dir, "shipped-cycle")
-    run_cycle(store, findings, d, run_time(d, run_ts))
+    store = job_store(spark, base_dir, "shipped-cycle", ledger_dir)
+    run_cycle(store, findings, d, run_ts)
     return store.read()
 
 
-def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None):
+def catalog_check_cycle(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None):
     """The ledger after one catalog cycle: reset the day, append findings, resolve yesterday."""
-    d = cycle_day(spark, base_dir, cycle_date)
+    d, _, run_ts = job_clock(spark, base_dir, cycle_date, run_ts, ledger_dir)
     findings = _catalog_findings(spark, base_dir, d).checkpoint()  # a failing rule stops here, before the ledger opens
-    store = new_store(spark, base_dir, "catalog-cycle")
-    run_cycle(store, findings, d, run_time(d, run_ts))
+    store = job_store(spark, base_dir, "catalog-cycle", ledger_dir)
+    run_cycle(store, findings, d, run_ts)
     return store.read()
 
 
-def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None):
+def cycle_rerun_restart(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None):
     """The ledger after running the same catalog cycle twice; equal to one run but for new ids."""
-    d = cycle_day(spark, base_dir, cycle_date)
+    d, _, run_ts = job_clock(spark, base_dir, cycle_date, run_ts, ledger_dir)
     findings = _catalog_findings(spark, base_dir, d).checkpoint()  # a failing rule stops here, before the ledger opens
-    store = new_store(spark, base_dir, "rerun")
+    store = job_store(spark, base_dir, "rerun", ledger_dir)
     for _ in range(2):
-        run_cycle(store, findings, d, run_time(d, run_ts))
+        run_cycle(store, findings, d, run_ts)
     return store.read()
 
 
@@ -448,27 +468,27 @@ def ticket_outbox(spark, base_dir, cycle_date=None):
     return write_outbox(out, work_dir(spark, "outbox"))
 
 
-def ticket_link_writeback(spark, base_dir, cycle_date=None):
+def ticket_link_writeback(spark, base_dir, cycle_date=None, ledger_dir=None):
     """The cycle day's ledger rows after storing linked ticket keys."""
-    d = cycle_day(spark, base_dir, cycle_date)
-    store = new_store(spark, base_dir, "link-writeback")
+    d = job_clock(spark, base_dir, cycle_date, None, ledger_dir).cycle_date
+    store = job_store(spark, base_dir, "link-writeback", ledger_dir)
     day = ledger.cycle_failures(store.read(), d)
     routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
-    store.replace_days({d: tickets.link_writeback(day, routes)}, f"links {d}")
+    store.replace_days({d: tickets.link_writeback(day, routes)})
     return ledger.cycle_failures(store.read(), d)
 
 
-def ticket_receipt_writeback_run(spark, base_dir, cycle_date=None):
+def ticket_receipt_writeback_run(spark, base_dir, cycle_date=None, ledger_dir=None):
     """The cycle day's ledger rows after storing new and linked keys; queues comments."""
-    d = cycle_day(spark, base_dir, cycle_date)
+    d = job_clock(spark, base_dir, cycle_date, None, ledger_dir).cycle_date
     responses = _t(spark, base_dir, "ticket_responses")
-    store = new_store(spark, base_dir, "receipt-writeback")
+    store = job_store(spark, base_dir, "receipt-writeback", ledger_dir)
     day = ledger.cycle_failures(store.read(), d)
     routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
     comments = tickets.comment_requests(routes, responses) \
         .join(tracker.succeeded(responses, "comment"), "summary", "left_anti") \
         .select(F.lit(d).alias("cycle_date"), "summary", F.lit("comment").alias("kind"), "ticket_key", "payload")
-    store.replace_days({d: tickets.receipt_writeback(day, routes, responses)}, f"receipts {d}")
+    store.replace_days({d: tickets.receipt_writeback(day, routes, responses)})
     write_outbox(comments, work_dir(spark, "comment-outbox"))
     return ledger.cycle_failures(store.read(), d)
 
@@ -480,44 +500,59 @@ def _route_and_publish(spark, base_dir, store, d):
     _write_read(rejected, work_dir(spark, "page-quarantine"))
     routes = _routes(spark, base_dir, d, ledger.open_failures(store.read(), d))
     routes = routes.checkpoint(eager=True)
-    store.replace_days({d: tickets.link_writeback(ledger.cycle_failures(store.read(), d), routes)}, f"links {d}")
+    store.replace_days({d: tickets.link_writeback(ledger.cycle_failures(store.read(), d), routes)})
     out = tickets.ticket_outbox(routes, _t(spark, base_dir, "ticket_responses").where(F.lit(False)), d)
     outbox = write_outbox(out, work_dir(spark, "outbox"))
     return routes, outbox
 
 
-def ticket_routing_run(spark, base_dir, cycle_date=None):
+def ticket_routing_run(spark, base_dir, cycle_date=None, ledger_dir=None):
     """Route today's open failures, store link keys, and write create requests to the outbox."""
-    d = cycle_day(spark, base_dir, cycle_date)
-    store = new_store(spark, base_dir, "routing")
+    d = job_clock(spark, base_dir, cycle_date, None, ledger_dir).cycle_date
+    store = job_store(spark, base_dir, "routing", ledger_dir)
     _, outbox = _route_and_publish(spark, base_dir, store, d)
     return outbox.where(F.col("kind") == "create").select("cycle_date", "summary", "kind", "payload")
 
 
-def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None, outbox_dir=None):
+def daily_reconciliation_run(spark, base_dir, cycle_date=None, run_ts=None, ledger_dir=None, outbox_dir=None, target=None):
     """The whole daily job: catalog cycle, then routing of the day's open failures.
 
-    ``ledger_dir`` is the folder of a lasting ledger store: the run reads it and
-    writes only the days it changes, so that tomorrow's run goes on from today's.
-    Without it, the folder's ledger is loaded into a new store. Requests go to a
-    new folder under ``outbox_dir``, if given."""
-    d = cycle_day(spark, base_dir, cycle_date)
-    findings = _catalog_findings(spark, base_dir, d).checkpoint()  # a failing rule stops here, before the ledger opens
-    store = open_store(spark, ledger_dir) if ledger_dir else new_store(spark, base_dir, "daily")
-    today, content = plan_cycle(store, findings, d, run_time(d, run_ts))
+    ``ledger_dir`` is the folder of a lasting ledger, so that tomorrow's run goes on
+    from today's. Requests are added to the JSON table at ``outbox_dir``, if
+    given, under their run and cycle day. ``target`` stands in for the folder's copy."""
+    d, _, run_ts = job_clock(spark, base_dir, cycle_date, run_ts, ledger_dir)
+    findings = _catalog_findings(spark, base_dir, d, target).checkpoint()  # a failing rule stops here, before the ledger opens
+    store = job_store(spark, base_dir, "daily", ledger_dir)
+    today, content = plan_cycle(store, findings, d, run_ts)
     rejected = tracker.ticket_page_quarantine(_t(spark, base_dir, "ticket_pages"))
     _write_read(rejected, work_dir(spark, "page-quarantine"))
     # The new day's rows are all Unresolved; route them before publishing so
-    # that their link keys land in the same staged publication as the cycle.
+    # that their link keys land in the same overwrite as the cycle.
     routes = _routes(spark, base_dir, d, today.select("id", "failure_message", "failure_details", "cycle_date"))
     routes = routes.checkpoint(eager=True)
     content[d] = tickets.link_writeback(today, routes)
-    store.replace_days(content, cycle_label(d), recover=False)
+    store.replace_days(content)
     out = tickets.ticket_outbox(routes, _t(spark, base_dir, "ticket_responses").where(F.lit(False)), d)
-    write_outbox(out, f"{outbox_dir}/{d}-{uuid.uuid4().hex[:12]}" if outbox_dir else work_dir(spark, "outbox"))
+    write_outbox(out, f"{outbox_dir}/run={uuid.uuid4().hex[:12]}" if outbox_dir else work_dir(spark, "outbox"))
     return routes.select("failure_message", "failure_details", "cycle_date", "summary", "action", "ticket_key")
 
 
+def repair_recheck_run(spark, base_dir, cycle_date=None, folder=None):
+    """The ledger after a daily run, a repair of the copy, and the next day's run.
+
+    ``folder`` keeps the ledger, the repaired copy and the outbox; both runs work on
+    that ledger, so the second one resolves what the repair cleared."""
+    root = folder or work_dir(spark, "repair-recheck")
+    first = cycle_day(spark, base_dir, cycle_date)
+    store = open_store(spark, f"{root}/ledger", _t(spark, base_dir, "failure_ledger"))
+    run = {"ledger_dir": store.root, "outbox_dir": f"{root}/outbox"}
+    daily_reconciliation_run(spark, base_dir, first, **run)
+    s, t = _actors(spark, base_dir)
+    repaired = _write_read(repair.backfill_missing_only(s, t, KEY), f"{root}/actor_target")
+    daily_reconciliation_run(spark, base_dir, first + dt.timedelta(days=1), target=repaired, **run)
+    return store.read()
+
+
 # -- ledger history -----------------------------------------------------------------
 
 
@@ -626,12 +661,12 @@ def change_feed_dedup(spark, base_dir):
 
 def change_feed_latest_state(spark, base_dir):
     """Per actor, the newest change by event time."""
-    return changefeed.change_feed_latest_state(_t(spark, base_dir, "actor_changes"))
+    return changefeed.change_feed_latest_state(_deduped(spark, base_dir))
 
 
 def actor_values_as_of(spark, base_dir, as_of="2024-04-15 00:00:00"):
     """Per actor, the values in force at ``as_of``."""
-    return changefeed.actor_values_as_of(_t(spark, base_dir, "actor_changes"), as_of)
+    return changefeed.actor_values_as_of(_deduped(spark, base_dir), as_of)
 
 
 def change_feed_late_rows(spark, base_dir):
@@ -702,7 +737,7 @@ def receipt_stream_writeback(spark, base_dir, folder=None):
     """The ledger after writing created keys back from a restartable response stream."""
     root = folder or work_dir(spark, "receipt-stream")  # the same folder resumes a stopped run
     store = open_store(spark, f"{root}/ledger")
-    if not store.committed_labels() and store.read().isEmpty():
+    if store.read().isEmpty():
         store.load(_t(spark, base_dir, "failure_ledger"))
     writeback_stream(spark, ReceiptWriteback(spark, store, root), table_path(base_dir, "ticket_responses"),
                      f"{root}/checkpoint")
@@ -723,3 +758,37 @@ def extra_key_check(spark, base_dir, cycle_date=None):
 def rule_runtime_report(spark, base_dir):
     """Runs, rows scanned and seconds of each rule on each cycle day."""
     return runtimes.rule_runtime_report(_t(spark, base_dir, "rule_runs"))
+
+
+# -- following up -------------------------------------------------------------------
+
+def mismatch_loss_trace(spark, base_dir):
+    """Per bad source row, where its values got lost between feed and copy."""
+    return changefeed.mismatch_loss_trace(*_actors(spark, base_dir), _deduped(spark, base_dir))
+
+
+def mismatch_patterns(spark, base_dir):
+    """What bad source rows have in common, and how much likelier a fault is there."""
+    return compare.mismatch_patterns(*_actors(spark, base_dir), KEY, NAMES, "last_update")
+
+
+def rule_catalog_dry_run(spark, base_dir, cycle_date=None):
+    """Each rule run by itself: its number of findings and what ticketing makes of them."""
+    s, t = _actors(spark, base_dir)
+    rules = rule_catalog_load(spark, base_dir)
+    found, failed = checks.try_rules(spark, rules, cycle_day(spark, base_dir, cycle_date), {"actor_source": s, "actor_target": t})
+    return tickets.rule_verdicts(rules, reduce(DataFrame.unionByName, found) if found else None, failed)
+
+
+def ticket_closure_writeback(spark, base_dir, ledger_dir=None):
+    """The ledger with the time when each row's ticket was closed, null while it is open."""
+    store = job_store(spark, base_dir, "closures", ledger_dir)
+    store.save_closures(tickets.ticket_closures(_t(spark, base_dir, "ticket_history")))
+    return store.read_with_closures()
+
+
+def rekey_repair_run(spark, base_dir):
+    """The copy after giving rows under a wrong key their source key back, written out."""
+    s, t = _actors(spark, base_dir)
+    matches = repair.one_to_one(fuzzy_rekey_match(spark, base_dir), f"source_{KEY}", f"target_{KEY}")
+    return _write_read(repair.restore_keys(t, matches, KEY), work_dir(spark, "rekeyed-target"))

@@ -55,7 +55,7 @@ class ReceiptWriteback:
             .join(keys.withColumnRenamed("ticket_key", "_key"), "summary", "left")
         hit = (F.col("status") == "Unresolved") & F.col("_key").isNotNull()
         new = j.withColumn("ticket", F.when(hit, F.col("_key")).otherwise(F.col("ticket"))).select(*LEDGER_COLUMNS)
-        self.store.replace_days({d: new for d in sorted(days)}, f"receipts batch {batch_id}")
+        self.store.replace_days({d: new for d in sorted(days)})
 
 
 def writeback_stream(spark: SparkSession, writer: ReceiptWriteback, responses_path: str,

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["actor_source", "actor_target", "actor_changes", "failure_ledger", "check_rules",
-          "ticket_pages", "ticket_responses"]
+          "ticket_pages", "ticket_responses", "ticket_history"]
 
 
 def duck(base_dir: str):

@@ -6,6 +6,8 @@ import os
 import pytest
 
 from recondeck.plans import jobs
+from recondeck.session import work_dir
+from recondeck.sources.ledger_store import open_store
 from tests.compare_util import duck, norm, key
 
 D = "2024-05-29"
@@ -104,3 +106,46 @@ def test_range_backfill_over_ten_days(spark):
     assert len({r.id for r in rows}) == len(rows)
     got = sorted((tuple(norm(v) for v in tuple(r)[1:]) for r in rows), key=key)
     assert got == sorted((tuple(norm(v) for v in r) for r in want), key=key)
+
+
+def test_two_daily_runs_around_a_repair(spark, folder):
+    """The second day's findings come from the repaired copy, and only what recurs stays open."""
+    con = duck(folder)
+    first, second = dt.date.fromisoformat(D), dt.date(2024, 5, 30)
+    links = {(r.failure_message, r.failure_details): r.ticket_key
+             for r in jobs.daily_reconciliation_run(spark, folder, first).collect() if r.action == "link"}
+    before = duck_findings(con)
+    stored = [r for r in con.sql("SELECT * FROM failure_ledger").fetchall() if r[3] != first]
+    con.execute("CREATE TABLE repaired AS SELECT * FROM actor_target UNION ALL SELECT * FROM actor_source s "
+                "WHERE NOT EXISTS (FROM actor_target t WHERE t.actor_id = s.actor_id)")
+    con.execute("CREATE OR REPLACE VIEW actor_target AS FROM repaired")
+    after = duck_findings(con)
+    today, tomorrow = ({(m, d) for _, m, d, _ in found} for found in (before, after))
+    gone = lambda m, d, found: m is None or d is None or (m, d) not in found
+    want = [(m, d, day, "Resolved" if day == first - dt.timedelta(days=1) and gone(m, d, today) else st, at, t)
+            for _, m, d, day, st, at, t in stored]
+    want += [(m, d, first, "Resolved" if gone(m, d, tomorrow) else "Unresolved", dt.datetime(2024, 5, 29, 6), links.get((m, d)))
+             for _, m, d, _ in before]
+    want += [(m, d, second, "Unresolved", dt.datetime(2024, 5, 30, 6), None) for _, m, d, _ in after]
+    root = work_dir(spark, "two-days")
+    rows = jobs.repair_recheck_run(spark, folder, folder=root).collect()
+    assert len({r.id for r in rows}) == len(rows)
+    got = [tuple(r)[1:] for r in rows]
+    same = lambda rs: sorted((tuple(norm(v) for v in r) for r in rs), key=key)
+    assert same(r for r in got if r[2] != second) == same(r for r in want if r[2] != second)
+    assert same((*r[:5], None) for r in got if r[2] == second) == same(r for r in want if r[2] == second)
+    ids = [r.id for r in sorted(rows, key=lambda r: r.id) if r.cycle_date in (first, second)]
+    assert min(ids) > max(r[0] for r in stored)
+    days = {str(r.cycle_date) for r in spark.read.json(f"{root}/outbox").select("cycle_date").distinct().collect()}
+    assert days <= {D, "2024-05-30"} and D in days
+
+
+def test_a_lasting_ledger_runs_for_today(spark):
+    """Two runs without a date replace today's rows and leave the folder's days alone."""
+    folder, root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), work_dir(spark, "lasting")
+    for _ in range(2):
+        jobs.reconciliation_cycle(spark, folder, ledger_dir=root)
+    today = dt.datetime.now(dt.timezone.utc).date()
+    rows = open_store(spark, root).read().collect()
+    assert [r.cycle_date for r in rows] == [today] * len(rows) and 0 < len(rows) <= 2
+    assert jobs.cycle_reset(spark, folder, ledger_dir=root).count() == 0

@@ -53,18 +53,15 @@ def test_rerun_replaces_the_day_and_never_reopens(spark, store):
     assert store.read().count() == 3
 
 
-def test_readers_see_a_publication_whole_or_not_at_all(spark, store):
-    """A run that stops between two days leaves no half cycle behind."""
+def test_a_day_is_replaced_with_its_neighbour_in_one_write(spark, store):
+    """One overwrite carries all changed days, also one that becomes empty."""
     run_days(spark, store, WEEK[:3])
-    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
+    first, third = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
     changed = store.read().withColumn("status", F.lit("Changed"))
-    entry = store.stage({first: changed, second: changed.where("false")})
+    store.replace_days({first: changed, third: changed.where("false")})
     expected = {"2024-01-01": "Changed", "2024-01-02": "Resolved"}
-    store._publish_day(entry["staging"], first)
-    stopped = open_store(spark, store.root)
-    assert status_by_day(stopped) == expected
-    assert stopped.recover() == 1
-    assert status_by_day(stopped) == expected
+    assert status_by_day(store) == expected
+    assert status_by_day(open_store(spark, store.root)) == expected
 
 
 def test_clean_rerun_empties_the_stored_day(spark, store):
@@ -86,21 +83,17 @@ def test_failing_rule_writes_nothing(spark, store):
     assert sorted(store.read().collect()) == before
 
 
-def test_stopped_publication_is_finished_on_restart(spark, store):
+@pytest.mark.parametrize("landed", [["2024-01-03"], ["2024-01-02"], []])
+def test_a_stopped_run_ends_right_when_repeated(spark, store, landed):
+    """Whatever part of a run has landed, running the day again gives what one run gives."""
     run_days(spark, store, WEEK[:2])
-    # Stage day 3 and its resolution of day 2, publish only day 3, then stop.
-    led = store.read()
-    new_day = led.where(F.col("cycle_date") == "2024-01-02").withColumn("cycle_date", F.lit(dt.date(2024, 1, 3))) \
-        .withColumn("id", F.lit(9).cast("bigint"))
-    resolved = led.where(F.col("cycle_date") == "2024-01-02").withColumn("status", F.lit("Resolved"))
-    entry = store.stage({dt.date(2024, 1, 3): new_day, dt.date(2024, 1, 2): resolved}, "cycle 2024-01-03")
-    store._publish_day(entry["staging"], dt.date(2024, 1, 3))
-    assert store.spark.table(store.table).where("cycle_date = '2024-01-02'").first().status == "Unresolved"
-    restarted = open_store(spark, store.root)
-    assert restarted.recover() == 1
-    assert status_by_day(restarted) == {"2024-01-01": "Unresolved", "2024-01-02": "Resolved",
-                                        "2024-01-03": "Unresolved"}
-    assert restarted.recover() == 0
+    whole = open_store(spark, work_dir(spark, "whole"), store.read())
+    run_cycle(whole, findings(spark, "2024-01-03", 5), "2024-01-03", "2024-01-03 06:00:00")
+    days = [dt.date.fromisoformat(d) for d in landed]
+    store.replace_days({d: whole.read() for d in days})
+    run_cycle(store, findings(spark, "2024-01-03", 5), "2024-01-03", "2024-01-03 06:00:00")
+    without_ids = lambda s: sorted(map(tuple, s.read().drop("id", "ticket").collect()))
+    assert without_ids(store) == without_ids(whole)
 
 
 def test_backfill_resumes_after_the_last_published_day(spark, store):

@@ -80,6 +80,9 @@ CASES = {
     "ticket_comment_payloads": (jobs.ticket_comment_payloads, K.TICKET_COMMENT_PAYLOADS_SQL),
     "ticket_outbox": (jobs.ticket_outbox, K.TICKET_OUTBOX_SQL),
     "shipped_checks": (jobs.shipped_checks, M.SHIPPED_CHECKS_SQL),
+    "mismatch_loss_trace": (jobs.mismatch_loss_trace, C.MISMATCH_LOSS_TRACE_SQL),
+    "mismatch_patterns": (jobs.mismatch_patterns, M.MISMATCH_PATTERNS_SQL),
+    "ticket_closure_writeback": (jobs.ticket_closure_writeback, K.TICKET_CLOSURE_WRITEBACK_SQL),
     "open_failure_age": (jobs.open_failure_age, L.OPEN_FAILURE_AGE_SQL),
 }
 
