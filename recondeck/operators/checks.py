@@ -20,6 +20,7 @@ MISSING_MESSAGE = "Mismatch in reconciliation - Source vs Target"
 MISSING_SUFFIX = " Actor(s) missing in sub_actor table"
 MISMATCH_MESSAGE = "Mismatch in reconciliation - Data Validation between source and target"
 MISMATCH_SUFFIX = " Actor(s) with mismatched details between actor and sub_actor tables"
+SHIPPED_WORDING = (MISSING_MESSAGE, MISSING_SUFFIX), (MISMATCH_MESSAGE, MISMATCH_SUFFIX)
 
 EXTRA_MESSAGE = "Mismatch in reconciliation - Target vs Source"
 EXTRA_SUFFIX = " Actor(s) missing in actor table"
@@ -92,24 +93,28 @@ def shipped_checks(source: DataFrame, target: DataFrame, keys: Sequence[str],
     The two checks share one join and one aggregate, and ``stack`` turns that
     one row into the two candidate findings."""
     return both_checks(source, target, keys, compare, cycle_date,
-                       ((MISSING_MESSAGE, MISSING_SUFFIX), (MISMATCH_MESSAGE, MISMATCH_SUFFIX)), min_violations)
+                       SHIPPED_WORDING, min_violations)
 
 
 def both_checks(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str],
                 cycle_date, wording: Sequence[tuple[str, str]], min_violations: int = 2) -> DataFrame:
     """The completeness and the content check in the given wording: a message
     and the words after the count, for each of the two."""
-    d = as_date(cycle_date)
     counts = compared(source, target, keys, compare).agg(
         F.count_if(F.col("pairs").isNull()).alias("m"),
         F.coalesce(F.sum(F.when(any_differs(compare), F.col("pairs"))), F.lit(0)).alias("x"))
-    both = counts.select(F.expr(
+    return both_findings(counts.withColumn("cycle_date", F.lit(as_date(cycle_date))), wording, min_violations)
+
+
+def both_findings(counts: DataFrame, wording: Sequence[tuple[str, str]], min_violations: int = 2) -> DataFrame:
+    """The findings of each ``cycle_date`` from its numbers of missing rows ``m``
+    and of differing pairs ``x``."""
+    both = counts.select("cycle_date", F.expr(
         "stack(2, CAST(0 AS BIGINT), m, CAST(1 AS BIGINT), m + x) AS (position, n)"))
     message, suffix = (F.when(F.col("position") == 0, F.lit(first)).otherwise(F.lit(second)) for first, second in zip(*wording))
     return both.where(F.col("n") >= min_violations).select(
         "position", message.alias("failure_message"),
-        F.concat(F.col("n").cast("string"), suffix).alias("failure_details"),
-        F.lit(d).alias("cycle_date"))
+        F.concat(F.col("n").cast("string"), suffix).alias("failure_details"), "cycle_date")
 
 
 class RuleFailed(RuntimeError):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recondeck.functions.payloads import comment_payload, create_payload
 from recondeck.functions.text import non_empty, ticket_summary
+from recondeck.operators.checks import as_date
 from recondeck.schemas import LEDGER_COLUMNS
 from recondeck.sources.tracker import created_keys, succeeded
 
@@ -258,3 +259,29 @@ def ticket_closures(changes: DataFrame) -> DataFrame:
     last_open = changes.where(~done).groupBy("ticket").agg(F.max(at).alias("open"))
     closing = changes.where(done).join(last_open, "ticket", "left").where(F.col("open").isNull() | (at > F.col("open")))
     return closing.groupBy("ticket").agg(F.min("changed_at").alias("ticket_closed_at"))
+
+
+def ticket_cleanup(ledger: DataFrame, changes: DataFrame, cycle_date) -> DataFrame:
+    """What to do with each open ticket that the ledger names: ``keep`` one for each
+    failure of the cycle day, its first; ``duplicate`` for the others of such failures, with
+    the kept ticket; ``close`` those whose failures no longer occur.
+
+    Rows merge to one for each message and ticket before anything is joined."""
+    last = changes.groupBy("ticket").agg(F.max(F.struct("changed_at", "history_id", "to_status")).alias("last"))
+    still_open = last.where(~F.coalesce(F.col("last.to_status") == "Done", F.lit(False))).select("ticket")
+    named = ledger.where(non_empty(F.col("failure_message"))).groupBy("failure_message", "ticket").agg(F.min("id").alias("id"))
+    named = named.join(still_open, "ticket")
+    failing = ledger.where(F.col("cycle_date") == F.lit(as_date(cycle_date))).select("failure_message").distinct()
+    kept = named.join(failing, "failure_message").groupBy("failure_message").agg(F.min_by("ticket", "id").alias("kept"))
+    per_ticket = named.join(kept, "failure_message", "left").groupBy("ticket").agg(
+        F.max(F.coalesce(F.col("kept") == F.col("ticket"), F.lit(False))).alias("keep"),
+        F.min(F.when(F.col("kept").isNotNull(), F.struct("id", "kept"))).alias("first"))
+    action = F.when(F.col("keep"), "keep").when(F.col("first").isNotNull(), "duplicate").otherwise("close")
+    return per_ticket.select("ticket", action.alias("action"), F.when(action == "duplicate", F.col("first.kept")).alias("kept_ticket"))
+
+
+def cleanup_requests(actions: DataFrame, cycle_date) -> DataFrame:
+    """One request for each ticket to close, naming the one that stays."""
+    text = F.when(F.col("action") == "duplicate", F.concat(F.lit("Duplicate of "), "kept_ticket")).otherwise("The failure no longer occurs")
+    payload = F.to_json(F.struct(F.col("ticket").alias("key"), F.lit("Done").alias("status"), text.alias("comment")))
+    return actions.where("action != 'keep'").select(F.lit(as_date(cycle_date)).alias("cycle_date"), "ticket", "action", payload.alias("payload"))

@@ -212,3 +212,26 @@ runs AS (
     PARTITION BY ticket ORDER BY changed_at DESC, history_id DESC ROWS UNBOUNDED PRECEDING) AS later_open FROM changes)
 SELECT l.*, c.ticket_closed_at FROM failure_ledger l LEFT JOIN (
   SELECT ticket, min(changed_at) AS ticket_closed_at FROM runs WHERE done AND later_open = 0 GROUP BY ticket) c USING (ticket)"""
+
+TICKET_CLEANUP_SQL = """
+WITH still_open AS (
+  SELECT ticket FROM ticket_history QUALIFY row_number() OVER (PARTITION BY ticket ORDER BY changed_at DESC, history_id DESC) = 1
+    AND to_status IS DISTINCT FROM 'Done'),
+rows AS (
+  SELECT *, failure_message IN (SELECT failure_message FROM failure_ledger WHERE cycle_date = DATE '2024-05-29'
+                                AND failure_message IS NOT NULL) AS failing,
+         first_value(ticket) OVER (PARTITION BY failure_message ORDER BY id) AS kept
+  FROM failure_ledger WHERE failure_message <> '' AND ticket IN (FROM still_open)),
+per_ticket AS (
+  SELECT ticket, bool_or(failing AND kept = ticket) AS keep, arg_min(kept, id) FILTER (WHERE failing) AS kept FROM rows GROUP BY ticket)
+SELECT ticket, CASE WHEN keep THEN 'keep' WHEN kept IS NOT NULL THEN 'duplicate' ELSE 'close' END AS action,
+       CASE WHEN NOT keep THEN kept END AS kept_ticket FROM per_ticket"""
+
+REQUEST_RETRY_SCHEDULE_SQL = """
+WITH requests AS (
+  SELECT summary, kind, count(*) AS attempts, max({'at': received_at, 'status': status}) AS last
+  FROM (SELECT DISTINCT * FROM ticket_responses) GROUP BY summary, kind HAVING NOT coalesce(bool_or(status = 201), false))
+SELECT summary, kind, attempts, last.status AS last_status, last.at AS last_received_at,
+       CASE WHEN last.status NOT BETWEEN 400 AND 499 OR last.status = 429
+            THEN last.at + least(60, pow(2, least(attempts, 30) - 1))::INT * INTERVAL 1 MINUTE END AS next_attempt_at
+FROM requests"""

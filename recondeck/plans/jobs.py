@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recondeck.operators import changefeed, checks, compare, history, ledger, repair, runtimes, sketches, tickets
+from recondeck.operators import changefeed, checks, compare, history, ledger, repair, replay, runtimes, sketches, tickets
 from recondeck.operators.checks import as_date
 from recondeck.operators.likelihood import rank_open_failures
 from recondeck.functions.clock import CycleClock, cycle_clock
@@ -34,7 +34,7 @@ from recondeck.sources import tracker
 from recondeck.sources.ledger_store import LedgerStore, open_store
 from recondeck.sources.rules import load_rules
 from recondeck.sources.tables import read_table, table_scan, table_path
-from recondeck.streaming import feed
+from recondeck.streaming import feed, retries
 from recondeck.streaming.receipts import ReceiptWriteback, writeback_stream
 
 KEY = "actor_id"
@@ -792,3 +792,46 @@ def rekey_repair_run(spark, base_dir):
     s, t = _actors(spark, base_dir)
     matches = repair.one_to_one(fuzzy_rekey_match(spark, base_dir), f"source_{KEY}", f"target_{KEY}")
     return _write_read(repair.restore_keys(t, matches, KEY), work_dir(spark, "rekeyed-target"))
+
+
+def feed_replay_checks(spark, base_dir, end_date=None, days=90):
+    """The shipped findings of each of the last ``days`` days, on the copy as it was."""
+    end = cycle_day(spark, base_dir, end_date)
+    return replay.feed_replay_checks(*_actors(spark, base_dir), _deduped(spark, base_dir), end - dt.timedelta(days=days - 1), end)
+
+
+def incremental_recheck(spark, base_dir, cycle_date=None, folder=None):
+    """Source rows that broke or were mended in the last day, comparing only what changed.
+
+    The first run compares all rows and stores the copy and each row's state under
+    ``folder``; the second goes on from there and stores its own."""
+    root = folder or work_dir(spark, "recheck")
+    d = cycle_day(spark, base_dir, cycle_date)
+    before, now = (run_time(day) for day in (d - dt.timedelta(days=1), d))
+    s, t = _actors(spark, base_dir)
+    changes = _t(spark, base_dir, "actor_changes")
+    copy = replay.as_copy(t)
+    copy = _write_read(replay.replaced(copy, replay.touched_rows(copy, replay.new_changes(changes, "1970-01-01 00:00:00", before))), f"{root}/first/copy")
+    states = _write_read(replay.key_states(s, copy), f"{root}/first/states")
+
+    touched = replay.touched_rows(copy, replay.new_changes(changes, before, now)).checkpoint()
+    rechecked = replay.key_states(s.join(touched.select(KEY).distinct(), KEY, "left_semi"), touched).checkpoint()
+    _write_read(replay.replaced(copy, touched), f"{root}/second/copy")
+    _write_read(replay.replaced(states, rechecked), f"{root}/second/states")
+    return rechecked.withColumnRenamed("state", "after").join(states.withColumnRenamed("state", "before"), KEY) \
+        .where("before != after").select(KEY, "before", "after")
+
+
+def ticket_cleanup_run(spark, base_dir, cycle_date=None):
+    """Per open ticket, whether to keep or close it; writes a request for each to close."""
+    d = cycle_day(spark, base_dir, cycle_date)
+    actions = tickets.ticket_cleanup(_t(spark, base_dir, "failure_ledger"), _t(spark, base_dir, "ticket_history"), d).checkpoint()
+    _write_read(tickets.cleanup_requests(actions, d), work_dir(spark, "cleanup-outbox"), "json")
+    return actions
+
+
+def request_retry_schedule(spark, base_dir, folder=None):
+    """When to send each failed request again, from a restartable stream of responses."""
+    root = folder or work_dir(spark, "retries")  # the same folder resumes a stopped run
+    retries.follow_requests(spark, table_path(base_dir, "ticket_responses"), root)
+    return retries.retry_schedule(spark, root)

@@ -7,6 +7,7 @@ import pytest
 from recondeck.operators import changefeed_sql as C
 from recondeck.operators import compare_sql as M
 from recondeck.operators import ledger_sql as L
+from recondeck.operators import replay_sql as R
 from recondeck.operators import tickets_sql as K
 from recondeck.plans import jobs
 from tests.compare_util import assert_same, duck
@@ -83,6 +84,9 @@ CASES = {
     "mismatch_loss_trace": (jobs.mismatch_loss_trace, C.MISMATCH_LOSS_TRACE_SQL),
     "mismatch_patterns": (jobs.mismatch_patterns, M.MISMATCH_PATTERNS_SQL),
     "ticket_closure_writeback": (jobs.ticket_closure_writeback, K.TICKET_CLOSURE_WRITEBACK_SQL),
+    "incremental_recheck": (jobs.incremental_recheck, R.INCREMENTAL_RECHECK_SQL),
+    "ticket_cleanup_run": (jobs.ticket_cleanup_run, K.TICKET_CLEANUP_SQL),
+    "request_retry_schedule": (jobs.request_retry_schedule, K.REQUEST_RETRY_SCHEDULE_SQL),
     "open_failure_age": (jobs.open_failure_age, L.OPEN_FAILURE_AGE_SQL),
 }
 
