@@ -58,21 +58,32 @@ def grid_point(bits: Column) -> Column:
     return fourth[0] + fourth[1] + fourth[2] + fourth[3] + F.lit(FOURTHS)
 
 
+#: Bits in which blocks of a fingerprint begin, and where the last one ends. Fingerprints
+#: within two bits have one of the three blocks in common.
+BLOCKS = 0, 21, 42, 64
+
+
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints `bits` that join all pairs within
     two bits, directly or through a third one that is as near to both.
 
-    Every fingerprint goes to its own grid cell and the 32 next to it, and cells
-    with a single visitor fall away. In a cell, two fingerprints are within two
-    bits if and only if each reaches one common value there by flipping one bit
-    at most, so each is linked to the smallest that reaches the value: as many
-    links as visitors, however crowded a cell is."""
-    steps = [s * 16 ** i for i in range(16) for s in (1, -1)]
-    visits = prints.select("bits", grid_point(F.col("bits")).alias("point")).select(
-        "bits", "point", F.explode(F.array(F.col("point"), *[F.col("point") + F.lit(s) for s in steps])).alias("cell"))
-    shared = visits.groupBy("cell").count().where("count > 1").select("cell")
-    met = visits.join(shared, "cell")
-    flips = F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(F.lit((1 << i) - (1 << 64) * (i == 63))) for i in range(64)])
+    Every fingerprint visits its own grid cell and the 32 next to it, in each with its
+    three blocks of bits. Visits that share cell and block with no other fall away, so
+    strangers that meet in a cell as the table grows cost nothing more. In a cell, two
+    fingerprints are within two bits if and only if each reaches one common value there
+    by flipping one bit at most, so each is linked to the smallest that reaches the
+    value: as many links as visitors, however crowded a cell is."""
+    steps = [F.struct(F.lit(i).alias("segment"), F.lit(s * 16 ** i).cast("long").alias("by"))
+             for i, s in [(-1, 0), *((i, s) for i in range(16) for s in (1, -1))]]
+    visits = prints.select("bits", grid_point(F.col("bits")).alias("point"), F.explode(F.array(*steps)).alias("step")).select(
+        "bits", "step.segment", (F.col("point") + F.col("step.by")).alias("cell"))
+    blocks = [F.xxhash64("cell", F.lit(a), F.shiftrightunsigned("bits", a).bitwiseAND(F.lit((1 << (b - a)) - 1)))
+              for a, b in zip(BLOCKS, BLOCKS[1:])]
+    keys = visits.select(F.explode(F.array(*blocks)).alias("key"))
+    shared = saved(keys.groupBy("key").count().where("count > 1").select("key"), "simhash-shared")
+    met = visits.select("*", F.explode(F.array(*blocks)).alias("key")).join(shared, "key").select("bits", "segment", "cell").distinct()
+    # One flipped bit leads from a fingerprint's own cell to the one next to it in that bit's segment.
+    flips = F.expr("IF(segment < 0, array(bits), transform(sequence(0, 3), i -> bits ^ shiftleft(1L, 4 * segment + i)))")
     reached = met.select("bits", "cell", F.explode(flips).alias("value")).where(
         grid_point(F.col("value")) == F.col("cell")).select("bits", "value")
     reached = saved(reached, "simhash-reached")
