@@ -54,7 +54,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens packed into training sequences of 2048."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(_table(spark, base_dir, "documents"), path, with_ids=False).drop("ids")
+    packed = packing.pack_documents(_table(spark, base_dir, "documents"), path)
+    return packed.select(*[c for c in packed.columns if c != "ids"], "ids")
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

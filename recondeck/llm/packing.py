@@ -23,8 +23,8 @@ from pyspark.sql.window import Window
 from recondeck.llm.common import saved
 
 WINDOW, END_ID = 2048, 1
-#: Parts into which the pieces of one length are dealt for numbering.
-PARTS = 256
+#: Pieces that are numbered together; those of one length are dealt into as many parts as that takes.
+NUMBERED = 100_000
 
 
 class ChunkTokenizer(dict):
@@ -142,6 +142,7 @@ class Plan:
     sequence: np.ndarray
     offset: np.ndarray
     sequences: int
+    solved: int  # how many of them the least-squares solution fills
 
 
 def pack_plan(counts: np.ndarray) -> Plan:
@@ -162,12 +163,18 @@ def pack_plan(counts: np.ndarray) -> Plan:
     if counts[window]:
         use([window], int(counts[window]))
     rows = combinations(counts)
-    wanted = np.floor(solve_counts(rows, counts) + 1e-6).astype("int64")
-    for i in np.argsort(-wanted, kind="stable")[:np.count_nonzero(wanted)]:
+    wanted = solve_counts(rows, counts)
+    # The solution spreads over many combinations that it uses less than once each. So the
+    # largest shares are rounded up, until as many sequences are made as it asks for.
+    start, goal = made, made + round(wanted.sum())
+    for i in np.argsort(-wanted, kind="stable")[:np.count_nonzero(wanted > 1e-6)]:
+        if made >= goal:
+            break
         lengths = [int(n) for n in rows[i] if n]
-        times = min(int(wanted[i]), *(int(counts[n]) // lengths.count(n) for n in lengths))
+        times = min(max(1, round(wanted[i])), goal - made, *(int(counts[n]) // lengths.count(n) for n in lengths))
         if times > 0:
             use(lengths, times)
+    solved = made - start
     while counts.any():  # the longest piece first, then the longest that still fits
         left, lengths = window, []
         rest = counts.copy()
@@ -180,7 +187,7 @@ def pack_plan(counts: np.ndarray) -> Plan:
         use(lengths, min(int(counts[n]) // lengths.count(n) for n in set(lengths)))
     table = np.array(out, "int64").reshape(-1, 4)
     table = table[np.lexsort((table[:, 1], table[:, 0]))]
-    return Plan(*table.T, made)
+    return Plan(*table.T, made, solved)
 
 
 def pack(parts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -188,7 +195,7 @@ def pack(parts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Pieces stay whole, and those of a sequence lie side by side from offset 0.
     Repeated documents are packed as often as they occur. No rows give no rows."""
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS))
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts.count() // NUMBERED + 1))
     counted = parts.withColumn("_part", part)
     sums = saved(counted.groupBy("length", "_part").agg(F.count("*").alias("n")), "pack-counts")
     counts = np.zeros(window + 1, "int64")

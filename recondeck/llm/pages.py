@@ -11,6 +11,7 @@ page's advert or list of links may well quote another's headline."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
@@ -32,10 +33,11 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "var", "wbr"}
 #: Words in class, id or role that mark such parts.
 FRAME_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|comments?|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|comments?|"
     r"respond|disqus\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"footer|masthead|contentinfo|complementary)(?:$|[\s_-])", re.I)
-ARTICLE, OPEN, FRAMED = "a", "o", "f"
+#: Places of lines. Within a parser, a frame that only a name marks is NAMED.
+ARTICLE, OPEN, FRAMED, NAMED = "a", "o", "f", "n"
 #: The most of its text that a copy has alone.
 COPY = 0.1
 
@@ -59,6 +61,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, str]] = [("", OPEN)]
         self.silent = 0
+        self.has_article = False
         self.text: list[str] = []
         self.lines: list[str] = []
         self.places: list[str] = []
@@ -68,12 +71,13 @@ class Lines(HTMLParser):
         self.text.clear()
         if line:
             self.lines.append(line)
-            self.places.append(self.stack[-1][1])
+            self.places.append(FRAMED if self.stack[-1][1] == NAMED else self.stack[-1][1])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         place = self.stack[-1][1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        framed = tag in FRAME or (tag == "header" and place != ARTICLE) or bool(names and FRAME_NAME.search(names))
+        named = tag not in ("html", "body") and bool(names and FRAME_NAME.search(names))
+        framed = tag in FRAME or (tag == "header" and place != ARTICLE) or named
         if tag == "br":
             self.text.append(" ")
         elif tag not in INLINE or framed:
@@ -83,8 +87,14 @@ class Lines(HTMLParser):
         if tag == "body":  # an unclosed head ends here
             self.stack, self.silent = [("", OPEN)], 0
             place = OPEN
-        if place != FRAMED:
-            place = FRAMED if framed else ARTICLE if tag in ("article", "main") else place
+        article = tag in ("article", "main")
+        if place == NAMED and article and not named and not self.has_article:
+            place = OPEN  # a wrapper's name speaks of what else it holds; later articles in there are comments or links
+        if place == NAMED and framed and not named:
+            place = FRAMED
+        if place not in (FRAMED, NAMED):
+            place = FRAMED if framed and not named else NAMED if named else ARTICLE if article else place
+            self.has_article |= place == ARTICLE
         self.silent += tag in SILENT
         self.stack.append((tag, place))
 
@@ -126,21 +136,23 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     while a and b and own[a[-1]] == b[-1]:
         found.add(a.pop())
         b.pop()
-    lengths = [[0] * (len(b) + 1)]
+    at: dict[str, list[int]] = {}
+    for j in reversed(range(len(b))):
+        at.setdefault(b[j], []).append(j)
+    # ends[n] is the earliest place in b where n + 1 common lines can end; chains[n] holds theirs, the last first.
+    ends: list[int] = []
+    chains: list[tuple] = []
     for i in a:
-        above, row = lengths[-1], [0]
-        for j, x in enumerate(b):
-            row.append(above[j] + 1 if own[i] == x else max(above[j + 1], row[j]))
-        lengths.append(row)
-    i, j = len(a), len(b)
-    while i and j:
-        if own[a[i - 1]] == b[j - 1]:
-            i, j = i - 1, j - 1
-            found.add(a[i])
-        elif lengths[i - 1][j] >= lengths[i][j - 1]:
-            i -= 1
-        else:
-            j -= 1
+        for j in at.get(own[i], ()):  # from the last place on, so that a line is used once
+            n = bisect_left(ends, j)
+            if n < len(ends) and ends[n] == j:
+                continue
+            link = i, chains[n - 1] if n else None
+            ends[n:n + 1], chains[n:n + 1] = [j], [link]
+    chain = chains[-1] if chains else None
+    while chain:
+        found.add(chain[0])
+        chain = chain[1]
     return found
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Words in a passage.
 PASSAGE = 64
-#: Training documents, chosen by a hash of their ids. Passages read of each.
-SAMPLE, SAMPLE_PASSAGES = 6000, 64
+#: Training documents, chosen by a hash of their ids; all their passages are read.
+SAMPLE = 6000
 UNITS, STEPS, RATE = 12, 400, 0.03
 UPPER, DIGIT = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 LETTER = UPPER + UPPER.lower() + bytes(range(128, 256))
@@ -121,19 +121,13 @@ def train(docs: DataFrame, labels: DataFrame, only: Column | None = None, sample
 
     @F.pandas_udf("array<array<double>>")
     def seen(texts: pd.Series) -> pd.Series:
-        return pd.Series([[list(p) for p in spread(passages(t))] for t in texts])
+        return pd.Series([[list(p) for p in passages(t)] for t in texts])
 
     got = rows.select("doc_id", "mark", seen("text").alias("bag")).collect()
     got.sort(key=lambda r: (r["doc_id"], r["bag"]))
     return fit([np.array(r["bag"]) for r in got], [r["mark"] for r in got])
 
 
-def spread(parts: list) -> list:
-    """At most SAMPLE_PASSAGES of a training document's passages, evenly spaced."""
-    step = max(1, -(-len(parts) // SAMPLE_PASSAGES))
-    return parts[::step]
-
-
 def quality_score(text: Column, model: AttentionModel) -> Column:
     """Probability that a whole text is good, from all of its passages."""
     @F.pandas_udf("double")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -289,3 +290,28 @@ def test_shared_lines_are_a_longest_common_subsequence():
     found = sorted(pages.shared_lines(own, other))
     left = iter(other)
     assert len(found) == 4 and all(own[i] in left for i in found)
+
+
+def test_a_wrapper_named_for_its_sidebar_keeps_the_article():
+    """Class words on the page or around the article speak of what stands beside it."""
+    for html in ('<body class="post no-sidebar"><article><p>Hello</p></article></body>',
+                 '<div class="has-sidebar"><article><p>Hello</p></article></div>',
+                 '<div class="sidebar-wrap"><div class="menu">x</div><article><p>Hello</p></article></div>'
+                 '<div class="comments"><article>nice</article></div>'):
+        lines, places = pages.page_lines(html)
+        assert [x for x, p in zip(lines, places) if p == pages.ARTICLE] == ["Hello"]
+
+
+def test_long_pages_are_aligned_without_a_full_table():
+    own = [f"line {i}" for i in range(40_000)]
+    other = own[1::2] + own[::2]
+    assert len(pages.shared_lines(own, other)) == 20_000
+
+
+def test_the_solved_plan_fills_most_sequences():
+    """Few pieces of many lengths: each combination is wanted less than once."""
+    rng = random.Random(1)
+    counts = np.bincount([rng.randint(30, 1500) for _ in range(6000)], minlength=2049)
+    plan = packing.pack_plan(counts)
+    used = counts @ np.arange(2049)
+    assert plan.solved > 0.5 * plan.sequences and plan.sequences <= 1.02 * -(-used // 2048) + 1
