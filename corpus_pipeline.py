@@ -49,11 +49,25 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+#: Bytes of text that Python workers get at a time, so that long documents don't add up.
+BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20), "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each written as Parquet and read again."""
+    """Apply all stages to `documents`, each written as Parquet and read again.
+
+    A null text counts as empty, and repeated rows are documents of their own until
+    near copies go. An empty table gives no sequences."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        path = work_dir(spark, f"corpus-{name.replace(' ', '-')}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = {name: spark.conf.get(name, None) for name in BATCH}
+    for name, value in BATCH.items():
+        spark.conf.set(name, value)
+    try:
+        for name, stage in STAGES:
+            path = work_dir(spark, f"corpus-{name.replace(' ', '-')}")
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return docs
