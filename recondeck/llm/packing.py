@@ -9,6 +9,7 @@ length, reaches Spark's driver; the plan is applied to all pieces in parallel.""
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,8 +25,6 @@ from pyspark.sql.window import Window
 from recondeck.llm.common import saved
 
 WINDOW, END_ID = 2048, 1
-#: Pieces that are numbered together; those of one length are dealt into as many parts as that takes.
-NUMBERED = 100_000
 
 
 class ChunkTokenizer(dict):
@@ -70,26 +70,30 @@ def chunk_tokenizer(path: str) -> ChunkTokenizer:
     return ChunkTokenizer(path)
 
 
-SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, task int, turn long"
 NAMES = [x.split()[0] for x in SCHEMA.split(", ")]
-TYPES = [pa.int64()] * 5 + [pa.binary()]
+TYPES = [pa.int64()] * 5 + [pa.binary(), pa.int32(), pa.int64()]
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
     """Each document's ids and an end id, in pieces of `window` ids and a rest.
 
     The tokenizer's file must lie at that path on every machine. `ids` is null
-    unless wanted."""
+    unless wanted. `turn` counts the pieces of one length within their `task`, so
+    that they can be numbered later without moving any ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = chunk_tokenizer(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
+        task, turns = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             out = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"].to_pylist())):
                 ids += end
                 for at in range(0, len(ids), 4 * window):
                     part = ids[at:at + 4 * window]
-                    out.append((doc_id, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4, part if with_ids else None))
+                    size = len(part) // 4
+                    out.append((doc_id, at // 4, size, zlib.crc32(part), len(ids) // 4, part if with_ids else None, task, turns[size]))
+                    turns[size] += 1
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], names=NAMES)
 
@@ -191,13 +195,11 @@ def pack_plan(counts: np.ndarray) -> Plan:
 
 
 def pack(parts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """`parts` (rows with doc_id, start, length) with sequence_id and offset.
+    """Stored `pieces` with sequence_id and offset in place of task and turn.
 
     Pieces stay whole, and those of a sequence lie side by side from offset 0.
     Repeated documents are packed as often as they occur. No rows give no rows."""
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts.count() // NUMBERED + 1))
-    counted = parts.withColumn("_part", part)
-    sums = saved(counted.groupBy("length", "_part").agg(F.count("*").alias("n")), "pack-counts")
+    sums = saved(parts.groupBy("length", "task").agg(F.count("*").alias("n")), "pack-counts")
     counts = np.zeros(window + 1, "int64")
     for n, total in sums.groupBy("length").agg(F.sum("n")).collect():
         counts[n] = total
@@ -209,12 +211,10 @@ def pack(parts: DataFrame, window: int = WINDOW) -> DataFrame:
         at = np.searchsorted(spread, lengths.to_numpy() * (1 << 44) + ranks.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": plan.sequence[at] + ranks.to_numpy() - plan.first[at], "offset": plan.offset[at]})
 
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select("length", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_part").orderBy("doc_id", "start")
-    ranked = counted.withColumn("_rank", F.row_number().over(within) - 1).join(starts, ["length", "_part"])
-    return (ranked.withColumn("_place", place("length", (F.col("_before") + F.col("_rank")).cast("long")))
-            .select(*parts.columns, "_place.sequence_id", "_place.offset"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = saved(sums.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before")), "pack-starts")
+    placed = parts.join(starts, ["length", "task"]).withColumn("_place", place("length", F.col("_before") + F.col("turn")))
+    return placed.select(*[c for c in parts.columns if c not in ("task", "turn")], "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
