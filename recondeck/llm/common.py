@@ -41,13 +41,15 @@ def in_order(df: DataFrame, key: str, wrap: bool = False, alike: str | None = No
     0 for a bucket's own rows, -1 for a copy of the last row before the bucket
     and 1 for a copy of the first row after it. With `wrap`, the whole table's
     first row also follows its last one. With `alike`, a bucket also gets the nearest
-rows outside it whose value there differs from that of its own first or last row,
-however many equal ones lie between. `key` must not be null, and few rows
-    may share one value. The driver sees only a sample of 32 keys for each
+    rows outside it whose value there differs from that of its own first or last row,
+    however many equal ones lie between. `key` must not be null, and few rows
+    may share one value. The driver sees only a sample of about 32 keys for each
     shuffle partition and a few keys for each bucket."""
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(r[0] for r in df.select(key).orderBy(F.xxhash64(key), key).limit(32 * buckets).collect())
+    # One row in so many, by hash, wherever it lies: the number of input tasks doesn't matter.
+    every = max(1, df.count() // (32 * buckets))
+    sample = sorted(r[0] for r in df.select(key).where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).collect())
     cuts = sorted({sample[i * len(sample) // buckets] for i in range(1, buckets)}) if sample else []
 
     @F.pandas_udf("int")

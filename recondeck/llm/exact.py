@@ -1,9 +1,9 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
 Texts hash to 64 bits, and a directory maps the first bits to buckets. While a
-bucket holds too many distinct texts the directory doubles and that bucket
-splits. Every bucket is a folder of the index that one task writes; texts whose
-hashes collide stand in it as a chain of entries."""
+bucket holds too many distinct hashes the directory doubles and that bucket
+splits. Texts then go to their buckets, where those with equal hashes form a chain
+and are told apart by their bytes. One task writes each bucket's entries."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from recondeck.llm.common import fold_case, saved
 from recondeck.session import work_dir
 
-#: Distinct texts in a bucket; depth at which splitting ends.
-CAPACITY, MAX_DEPTH = 1_000_000, 16
+#: Distinct hashes in a bucket.
+CAPACITY = 100_000
 
 
 def prefix(hashed: Column, depth: int) -> Column:
@@ -24,18 +24,18 @@ def prefix(hashed: Column, depth: int) -> Column:
 
 def directory(entries: DataFrame, capacity: int = CAPACITY) -> list[int]:
     """Bucket numbers by hash prefix; the length is a power of two. Buckets that
-    needn't split keep one number for several prefixes."""
-    buckets, depth, made = [0], 0, 1
-    while depth < MAX_DEPTH:
-        full = {r["bucket"] for r in entries.groupBy(bucket_of(F.col("hash"), buckets).alias("bucket"))
-                .count().where(F.col("count") > capacity).collect()}
-        if not full:
-            break
-        depth += 1
+    needn't split keep one number for several prefixes. `entries` has each `hash`
+    once, so splitting ends when every bucket fits."""
+    buckets, made = [0], 1
+    while full := {r["bucket"] for r in entries.groupBy(bucket_of(F.col("hash"), buckets).alias("bucket"))
+                   .count().where(F.col("count") > capacity).collect()}:
         buckets = [b for b in buckets for _ in (0, 1)]
-        for b in sorted(full):
-            own = [i for i, x in enumerate(buckets) if x == b]
-            for i in own[len(own) // 2:]:
+        own: dict[int, list[int]] = {}
+        for i, b in enumerate(buckets):
+            if b in full:
+                own.setdefault(b, []).append(i)
+        for places in own.values():
+            for i in places[len(places) // 2:]:
                 buckets[i] = made
             made += 1
     return buckets
@@ -43,22 +43,17 @@ def directory(entries: DataFrame, capacity: int = CAPACITY) -> list[int]:
 
 def bucket_of(hashed: Column, buckets: list[int]) -> Column:
     depth = len(buckets).bit_length() - 1
-    return F.element_at(F.array(*map(F.lit, buckets)), (prefix(hashed, depth) + 1).cast("int"))
+    numbers = F.split(F.lit(",".join(map(str, buckets))), ",").cast("array<int>")  # folded to one constant
+    return F.element_at(numbers, (prefix(hashed, depth) + 1).cast("int"))
 
 
-def text_index(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """One entry for each distinct text: bucket, hash, text_sha256, keep_id (its
-    largest doc_id) and group_size. Grouping by the text itself compares bytes, so
-    colliding hashes never merge texts; equal texts merge before the shuffle."""
-    texts = docs.select("doc_id", fold_case(F.coalesce("text", F.lit(""))).alias("folded"))
-    entries = texts.groupBy("folded").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).select(
-        F.xxhash64("folded").alias("hash"), F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size")
-    entries = saved(entries, "text-entries")
-    buckets = directory(entries, capacity)
-    path = work_dir(docs.sparkSession, "text-index")
-    (entries.withColumn("bucket", bucket_of(F.col("hash"), buckets)).repartition("bucket")
-     .sortWithinPartitions("bucket", "hash").write.partitionBy("bucket").parquet(path))
-    return docs.sparkSession.read.schema("hash long, text_sha256 string, keep_id long, group_size long, bucket int").parquet(path)
+def chains(texts: DataFrame) -> DataFrame:
+    """One entry for each distinct text of a bucket: bucket, hash, text_sha256,
+    keep_id (its largest doc_id) and group_size. `texts` has bucket, hash, folded and
+    doc_id. Different texts with one hash stay apart, and equal ones merge before
+    they are shuffled."""
+    return texts.groupBy("bucket", "hash", "folded").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).select(
+        "hash", F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size", "bucket")
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -68,8 +63,12 @@ def exact_duplicates(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Of equal texts the largest doc_id stays. Rows that repeat a doc_id and text
     are counted and all marked alike; a null doc_id stays only where a text has
     no other."""
-    index = text_index(docs, capacity)
-    folded = fold_case(F.coalesce("text", F.lit("")))
-    rows = docs.select("doc_id", F.xxhash64(folded).alias("hash"), F.sha2(folded, 256).alias("text_sha256"))
-    return rows.join(index, ["hash", "text_sha256"]).select(
+    texts = docs.select("doc_id", fold_case(F.coalesce("text", F.lit(""))).alias("folded"))
+    rows = saved(texts.select("doc_id", F.xxhash64("folded").alias("hash"), F.sha2("folded", 256).alias("text_sha256")), "text-hashes")
+    buckets = directory(rows.select("hash").distinct(), capacity)
+    placed = texts.withColumn("hash", F.xxhash64("folded")).withColumn("bucket", bucket_of(F.col("hash"), buckets))
+    path = work_dir(docs.sparkSession, "text-index")
+    chains(placed).repartition("bucket").sortWithinPartitions("bucket", "hash").write.partitionBy("bucket").parquet(path)
+    index = docs.sparkSession.read.schema("hash long, text_sha256 string, keep_id long, group_size long, bucket int").parquet(path)
+    return rows.join(index.drop("bucket"), ["hash", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -50,11 +50,14 @@ def _entropy(exponent: float, total: float, weighted_log: float) -> float:
 
 def mixing_plan(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float | None = None,
                 budget: int | None = None, seed: int = 1) -> DataFrame:
-    """How often each block of each source is used: source, block, copies.
+    """Which blocks of each source every epoch reads, and in which turn: source,
+    block, epoch (from 0), turn (from 1).
 
     `budget` is the number of tokens (words) to deal out; without it, it is the
-    smallest for which every document is used at least once. Blocks are whole, so
-    a source's tokens can differ from its weight by one block."""
+    smallest for which every document is used at least once. Each epoch has its own
+    permutation of a source's blocks, and the last one ends where the source's share
+    of the budget is used. Blocks are whole, so a source's tokens can differ from its
+    weight by one block."""
     blocks = saved(docs.groupBy("source", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).alias("block")).agg(
         F.sum(F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("double")).alias("tokens")), "mix-blocks")
     sources = saved(blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix-sources")
@@ -64,22 +67,25 @@ def mixing_plan(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
     per_weight = scale if budget is None else budget / (total or 1)
     epochs = sources.select(F.col("source").alias("_source"), (raised * per_weight / F.col("tokens")).alias("epochs"),
                             F.col("tokens").alias("all"))
-    turn = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(seed + 1)), "block")
-    whole = F.floor(F.col("epochs") + 1e-9)
-    before = F.sum("tokens").over(turn) - F.col("tokens") / 2
-    return blocks.join(epochs, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "source", "block", (whole + (before < (F.col("epochs") - whole - 1e-9) * F.col("all")).cast("int"))
-        .cast("int").alias("copies"))
+    dealt = blocks.join(epochs, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "epoch", F.explode(F.sequence(F.lit(0), F.floor(F.col("epochs") + 1e-9).cast("int"))))
+    permuted = Window.partitionBy("source", "epoch").orderBy(F.xxhash64("block", "epoch", F.lit(seed + 1)), "block")
+    before = F.sum("tokens").over(permuted) - F.col("tokens") / 2
+    return dealt.select("source", "block", "epoch", F.row_number().over(permuted).alias("turn"),
+                        (before < (F.col("epochs") - F.col("epoch") - 1e-9) * F.col("all")).alias("partly"),
+                        (F.col("epoch") + 1 <= F.col("epochs") + 1e-9).alias("wholly")).where(
+        "wholly or partly").drop("partly", "wholly")
 
 
 def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float | None = None,
                 budget: int | None = None, seed: int = 1) -> DataFrame:
-    """`docs` with each row as often as its block is used, and `epoch` from 0.
+    """`docs` with each row as often as its block is used, with the `epoch` from 0 and
+    the block's `turn` in it from 1: rows sorted by both are in training order.
 
     A null source is a source of its own; null and empty texts count as one
-    token. An `epoch` column of `docs` is replaced."""
-    plan = saved(mixing_plan(docs, max_repeats, entropy, budget, seed), "mix-plan").toDF("_source", "_block", "_copies")
-    keyed = docs.drop("epoch").withColumn("_at", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)))
+    token. Columns `epoch` and `turn` of `docs` are replaced."""
+    plan = saved(mixing_plan(docs, max_repeats, entropy, budget, seed).groupBy("source", "block").agg(
+        F.sort_array(F.collect_list(F.struct("epoch", "turn"))).alias("uses")), "mix-plan").toDF("_source", "_block", "_uses")
+    keyed = docs.drop("epoch", "turn").withColumn("_at", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)))
     return (keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")))
-            .where("_copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-            .drop("_at", "_source", "_block", "_copies"))
+            .select("*", F.inline("_uses")).drop("_at", "_source", "_block", "_uses"))

@@ -116,7 +116,9 @@ def train(docs: DataFrame, labels: DataFrame, only: Column | None = None, sample
         F.avg("quality").alias("mark"))
     if only is not None:
         marks = marks.where(only)
-    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # Keep about twice the sample by hash first, so that tasks don't each send a whole one.
+    every = max(1, marks.count() // (2 * sample))
+    marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # `sample` rows at most
 
     @F.pandas_udf("array<array<double>>")

@@ -44,6 +44,13 @@ def test_directory_doubles_until_buckets_fit(spark):
     assert max(r["count"] for r in sizes) <= 100 and sum(r["count"] for r in sizes) == 2000
 
 
+def test_colliding_hashes_form_a_chain(spark):
+    texts = spark.createDataFrame([(0, 5, "a", 1), (0, 5, "b", 2), (0, 5, "a", 3), (1, 6, "c", None)],
+                                  "bucket int, hash long, folded string, doc_id long")
+    got = {(r["text_sha256"], r["keep_id"], r["group_size"]) for r in exact.chains(texts).collect()}
+    assert got == {(hashlib.sha256(t).hexdigest(), k, n) for t, k, n in ((b"a", 3, 2), (b"b", 2, 1), (b"c", None, 1))}
+
+
 def plain_simhash(text, width=3):
     words = (text or "").encode().lower().split()
     if not words:

@@ -236,6 +236,20 @@ def test_mixing_meets_repetition_limit(spark):
     assert flat["big"] < 1000
 
 
+def test_every_epoch_permutes_blocks_anew_within_budget(spark):
+    docs = documents(spark, [(i, "a b c d", "big") for i in range(3000)] + [(5000 + i, "a b", "small") for i in range(3000)])
+    budget = 45_000  # 2.5 epochs of each source's tokens
+    got = [tuple(r) for r in mixing.mixing_plan(docs, 1.0, budget=budget).collect()]
+    for source, tokens in (("big", 12_000), ("small", 6_000)):
+        orders = [[b for s, b, e, _ in sorted(got, key=lambda r: r[3]) if (s, e) == (source, epoch)] for epoch in range(3)]
+        assert sorted(orders[0]) == sorted(orders[1]) and len({tuple(o[:20]) for o in orders}) == 3
+        assert sorted(t for s, _, e, t in got if (s, e) == (source, 2)) == list(range(1, len(orders[2]) + 1))
+        words = 4 if source == "big" else 2
+        rows = mixing.mix_sources(docs, 1.0, budget=budget).where(F.col("source") == source)
+        assert rows.count() * words == pytest.approx(2.5 * tokens, abs=tokens / 50)
+        assert rows.where("epoch < 2").groupBy("doc_id").count().where("count <> 2").count() == 0
+
+
 def test_exponent_meets_entropy(spark):
     sources = spark.createDataFrame([("a", 900.0), ("b", 90.0), ("c", 10.0)], "source string, tokens double")
     x = mixing.solve_exponent(sources, entropy=0.9)
