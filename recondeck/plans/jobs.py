@@ -19,7 +19,6 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from recondeck.session import work_dir
 from recondeck.sources import tracker
 from recondeck.sources.ledger_store import LedgerStore, open_store
 from recondeck.sources.rules import load_rules
-from recondeck.sources.tables import read_table, table_scan, table_path
+from recondeck.sources.tables import bucketed_by_key, read_table, table_scan, table_path
 from recondeck.streaming import feed, retries
 from recondeck.streaming.receipts import ReceiptWriteback, writeback_stream
 
@@ -250,10 +249,15 @@ def rule_catalog_load(spark, base_dir):
     return load_rules(_t(spark, base_dir, "check_rules"))
 
 
-def _catalog_findings(spark, base_dir, d, target=None):
+def _rule_tables(spark, base_dir, target=None) -> dict[str, DataFrame]:
+    """The tables that rules read, stored by key: dozens of rules join them."""
     s, t = _actors(spark, base_dir)
-    return checks.run_checks(spark, rule_catalog_load(spark, base_dir), d,
-                             {"actor_source": s, "actor_target": target if target is not None else t})
+    tables = {"actor_source": s, "actor_target": target if target is not None else t}
+    return {name: bucketed_by_key(df, KEY, name) for name, df in tables.items()}
+
+
+def _catalog_findings(spark, base_dir, d, target=None):
+    return checks.run_checks(spark, rule_catalog_load(spark, base_dir), d, _rule_tables(spark, base_dir, target))
 
 
 def run_catalog_checks(spark, base_dir, cycle_date=None):
@@ -341,16 +345,8 @@ def cycle_range_backfill(spark, base_dir, end_date=None, days=10):
     end = cycle_day(spark, base_dir, end_date)
     store = new_store(spark, base_dir, "backfill")
     start = end - dt.timedelta(days=days - 1)
-    s, t = _actors(spark, base_dir)
-    # Every day's rules read the same two tables; keep them close for the run.
-    s, t = s.persist(StorageLevel.MEMORY_AND_DISK), t.persist(StorageLevel.MEMORY_AND_DISK)
-    rules = rule_catalog_load(spark, base_dir)
-    try:
-        backfill_range(store, lambda d: checks.run_checks(spark, rules, d, {"actor_source": s, "actor_target": t}),
-                       start, end, lambda d: run_time(d))
-    finally:
-        s.unpersist()
-        t.unpersist()
+    rules, tables = rule_catalog_load(spark, base_dir), _rule_tables(spark, base_dir)
+    backfill_range(store, lambda d: checks.run_checks(spark, rules, d, tables), start, end, lambda d: run_time(d))
     return store.read()
 
 
@@ -774,9 +770,8 @@ def mismatch_patterns(spark, base_dir):
 
 def rule_catalog_dry_run(spark, base_dir, cycle_date=None):
     """Each rule run by itself: its number of findings and what ticketing makes of them."""
-    s, t = _actors(spark, base_dir)
     rules = rule_catalog_load(spark, base_dir)
-    found, failed = checks.try_rules(spark, rules, cycle_day(spark, base_dir, cycle_date), {"actor_source": s, "actor_target": t})
+    found, failed = checks.try_rules(spark, rules, cycle_day(spark, base_dir, cycle_date), _rule_tables(spark, base_dir))
     return tickets.rule_verdicts(rules, reduce(DataFrame.unionByName, found) if found else None, failed)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from recondeck import schemas
+from recondeck.session import work_dir
 
 
 class SchemaMismatch(ValueError):
@@ -73,3 +76,19 @@ def table_scan(spark: SparkSession, schema: T.StructType, *, path: str | None =
     df = reader.load()
     check_schema(df.schema, schema, table)
     return df.select(*[f.name for f in schema.fields])
+
+
+def bucketed_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` once to a new shared work folder, bucketed and sorted by
+    ``key``, and read it back. Any number of joins and groupings on the key then
+    run without moving its rows, and a key range reads only part of each file.
+
+    A bucket is one task, so use it for tables whose keys repeat little."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", work_dir(spark, name)).saveAsTable(table))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry: the files stay, and ``stored`` knows their buckets
+    return stored

@@ -76,3 +76,25 @@ def test_backfill_mode_must_be_named(spark):
     with pytest.raises(ValueError):
         target_backfill(actors(spark), actors(spark), "actor_id", "everything")
     assert target_backfill(actors(spark), actors(spark, PEOPLE[:2]), "actor_id", "missing_only").count() == 6
+
+
+def test_rules_join_stored_tables_without_moving_their_rows(spark):
+    from recondeck.operators.checks import run_checks
+    from recondeck.sources.tables import bucketed_by_key
+    from tests.fixtures import PEOPLE, actors
+    source, target = actors(spark, [*PEOPLE, (None, "NO", "KEY")]), actors(spark, [*PEOPLE[:3], PEOPLE[0]])
+    sql = ("SELECT 'gap' AS failure_message, CAST(COUNT(*) AS STRING) AS failure_details, :cycle_date AS cycle_date "
+           "FROM actor_source s LEFT JOIN actor_target t ON s.actor_id = t.actor_id WHERE t.actor_id IS NULL")
+    rules = spark.createDataFrame([(0, "gap", sql)], "position long, rule_id string, sql_text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for keep in (lambda df, key, name: df, bucketed_by_key):
+            tables = {n: keep(df, "actor_id", n) for n, df in (("actor_source", source), ("actor_target", target))}
+            found = run_checks(spark, rules, "2024-01-02", tables)
+            assert [r.failure_details for r in found.collect()] == ["4"]
+            plans.append(found._jdf.queryExecution().executedPlan().toString())
+        assert ["hashpartitioning" in p for p in plans] == [True, False]
+        assert sorted(tables["actor_target"].collect()) == sorted(target.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
