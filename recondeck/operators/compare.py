@@ -10,6 +10,7 @@ copy's side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,13 +138,12 @@ def missing_mismatch_by_bucket(source: DataFrame, target: DataFrame, key: str,
     """The missing-row and mismatch counts per key bucket of the source."""
     b = bucket_of(F.col(key), width).alias("bucket")
     totals = source.groupBy(b).agg(F.count(F.lit(1)).alias("source_rows"))
-    missing = missing_rows(source, target, [key]).groupBy(b).agg(F.count(F.lit(1)).alias("missing"))
-    diff = (pairs(source, target, [key], compare).where(any_differs(compare))
-            .groupBy(b).agg(F.count(F.lit(1)).alias("differing")))
-    return (totals.join(missing, "bucket", "left").join(diff, "bucket", "left")
-            .select("bucket", "source_rows",
-                    F.coalesce("missing", F.lit(0)).alias("missing"),
-                    (F.coalesce("missing", F.lit(0)) + F.coalesce("differing", F.lit(0))).alias("mismatched")))
+    hits = F.when(any_differs(compare), F.col("pairs"))
+    bad = compared(source, target, [key], compare).groupBy(b).agg(
+        F.count_if(F.col("pairs").isNull()).alias("missing"), F.sum(hits).alias("differing"))
+    missing, differing = (F.coalesce(c, F.lit(0)) for c in ("missing", "differing"))
+    return totals.join(bad, "bucket", "left").select("bucket", "source_rows", missing.alias("missing"),
+                                                     (missing + differing).alias("mismatched"))
 
 
 def _row_hash(cols: Sequence[str], seed_fn) -> Column:
@@ -238,16 +238,12 @@ def rekey_match(source: DataFrame, target: DataFrame, key: str, names: Sequence[
     return s.join(t, list(names), "inner").select(f"source_{key}", f"target_{key}", *names)
 
 
-def _segments(length: Column, parts: int):
-    """Lengths and 1-based starts of the ``parts`` even segments of a string
+def _segment(length: Column, parts: int, number: Column) -> tuple[Column, Column]:
+    """Length and 1-based start of one of the ``parts`` even segments of a string
     of ``length`` characters (the last ``length % parts`` are one longer)."""
-    q, r = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    out = []
-    for i in range(parts):
-        seg_len = q + F.when(F.lit(i) >= F.lit(parts) - r, 1).otherwise(0)
-        start = F.lit(1) + F.lit(i) * q + F.greatest(F.lit(0), F.lit(i) - (F.lit(parts) - r))
-        out.append((seg_len, start))
-    return out
+    q = F.call_function("div", length, F.lit(parts)).cast("int")
+    longer = number - (F.lit(parts) - length % parts)  # how many longer ones come before it
+    return q + (longer >= 0).cast("int"), F.lit(1) + number * q + F.greatest(F.lit(0), longer)
 
 
 def fuzzy_rekey_match(source: DataFrame, target: DataFrame, key: str,
@@ -255,41 +251,40 @@ def fuzzy_rekey_match(source: DataFrame, target: DataFrame, key: str,
     """Pairs of missing source rows and target-only rows whose lower-cased full
     names lie within ``max_distance`` edits (in code points).
 
-    Exact candidate generation without a cross join, by the pigeonhole
-    principle: a target name is cut into ``max_distance + 1`` segments; a name
-    within that many edits keeps one segment intact, shifted by at most
-    ``max_distance`` places. Target names give one row per segment; source
-    names give the substrings at those places for every target length within
-    reach, and the two meet in an equi-join on (length, segment, text). The
-    exact distance is then computed once per distinct candidate pair."""
+    Candidates come from an equi-join that misses no pair. A target name is cut
+    into ``max_distance + 2`` segments. Each edit breaks one segment at most, so two
+    stay whole. Take the first two: the edits before, between and after them bound how
+    far they move, and each segment passed over took an edit. Target names give one
+    row for each pair of segments; source names give the texts at all places that such
+    moves allow. Two segments hold half of a name or so, which few unrelated names share."""
     k = max_distance
-    parts = k + 1
+    parts = k + 2
+    two = list(combinations(range(parts), 2))
+    moves = [(i, j, a, b, c) for i, j in two for a, b, c in product(range(-k, k + 1), repeat=3)
+             if max(abs(a), i) + max(abs(b), j - i - 1) + abs(c) <= k]
     s, t = _only_keys_rows(source, target, key, [first, last])
     name = F.lower(F.concat(F.col(first), F.lit(" "), F.col(last)))
     sid, tid = f"source_{key}", f"target_{key}"
 
-    tn = t.select(F.col(key).alias(tid), name.alias("target_name")).distinct() \
-        .withColumn("l", F.length("target_name"))
-    segs = _segments(F.col("l"), parts)
-    index = tn.select(tid, "target_name", "l", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.substring("target_name", st, ln).alias("seg"))
-        for i, (ln, st) in enumerate(segs)])).alias("x")).select(tid, "target_name", "l", "x.i", "x.seg")
-
-    sn = s.select(F.col(key).alias(sid), name.alias("source_name")).distinct() \
-        .withColumn("_n", F.length("source_name"))
-    probe = sn.select(sid, "source_name", "_n",
-                      F.explode(F.sequence(F.greatest(F.col("_n") - k, F.lit(0)), F.col("_n") + k)).alias("l"))
-    segs = _segments(F.col("l"), parts)
-    probe = probe.select(sid, "source_name", "_n", "l", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), ln.alias("ln"), st.alias("st")) for i, (ln, st) in enumerate(segs)])).alias("x")) \
-        .select(sid, "source_name", "_n", "l", "x.i", "x.ln", "x.st")
-    lo = F.greatest(F.col("st") - k, F.lit(1))
-    hi = F.least(F.col("st") + k, F.col("_n") - F.col("ln") + 1)
-    probe = probe.select(sid, "source_name", "l", "i", "ln", F.explode(
-        F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("p")) \
-        .select(sid, "source_name", "l", "i", F.substring("source_name", F.col("p"), F.col("ln")).alias("seg"))
-
-    cand = probe.join(index, ["l", "i", "seg"]).select(sid, tid, "source_name", "target_name").distinct()
+    def each(rows: list[tuple], names: str) -> Column:
+        return F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows]))
+
+    def text(of: str, *places: tuple[Column, Column]) -> Column:
+        return F.concat(*[F.substring(of, start, size) for size, start in places])
+
+    tn = t.select(F.col(key).alias(tid), name.alias("target_name")).distinct().withColumn("l", F.length("target_name"))
+    index = tn.select("*", each(two, "ij")).select(tid, "target_name", "l", "i", "j", text(
+        "target_name", *[_segment(F.col("l"), parts, F.col(x)) for x in "ij"]).alias("text"))
+
+    sn = s.select(F.col(key).alias(sid), name.alias("source_name")).distinct().withColumn("n", F.length("source_name"))
+    moved = sn.select("*", each(moves, "ijabc")).withColumn("l", F.expr("n - a - b - c")).where("l >= 0")
+    (size_i, start_i), (size_j, start_j) = (_segment(F.col("l"), parts, F.col(x)) for x in "ij")
+    start_i, start_j = start_i + F.col("a"), start_j + F.col("a") + F.col("b")
+    inside = (start_i >= 1) & (start_i + size_i <= start_j) & (start_j + size_j - 1 <= F.col("n"))
+    probe = moved.where(inside).select(sid, "source_name", "l", "i", "j", text(
+        "source_name", (size_i, start_i), (size_j, start_j)).alias("text"))
+
+    cand = probe.join(index, ["l", "i", "j", "text"]).select(sid, tid, "source_name", "target_name").distinct()
     dist = F.levenshtein("source_name", "target_name", k)
     return cand.select(sid, tid, dist.alias("distance")) \
         .where((F.col("distance") >= 0) & (F.col("distance") <= k)) \

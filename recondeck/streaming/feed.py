@@ -28,15 +28,22 @@ def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> D
 
 def hourly_counts_stream(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                          max_files: int | None = None) -> None:
-    """Run the stream to the end of the available files. Each batch's distinct
-    (window_start, change_id, actor_id) rows land in ``sink/batch=<id>``,
-    overwritten if the batch is replayed. No row is too late, and redeliveries
-    in later batches are left to ``hourly_counts``, which counts distinct ids."""
-    rows = read_feed(spark, feed_path, max_files).select(
-        F.date_trunc("hour", "changed_at").alias("window_start"), "change_id", "actor_id")
+    """Run the stream to the end of the available files. Each batch stores its
+    distinct ids under ``sink/ids`` and, under ``sink/counts``, new hourly counts of
+    the days that it touches, over the ids of all batches so far. So redeliveries
+    count once, no row is too late, and a replayed batch overwrites its own rows.
+    Ids lie sorted by day, so that a recount skips most of them."""
+    hour = F.date_trunc("hour", "changed_at")
+    rows = read_feed(spark, feed_path, max_files).select(hour.alias("window_start"), "change_id", "actor_id", F.to_date(hour).alias("day"))
+    stored = spark.read.schema("window_start TIMESTAMP, change_id BIGINT, actor_id BIGINT, day DATE")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        own = f"{sink}/ids/batch={batch_id}"
+        batch.distinct().sortWithinPartitions("day").write.mode("overwrite").parquet(own)
+        days = [r["day"] for r in stored.parquet(own).select("day").distinct().collect()]
+        (stored.parquet(f"{sink}/ids").where(F.col("day").isin(days)).groupBy("window_start")
+         .agg(F.count_distinct("change_id").alias("changes"), F.count_distinct("actor_id").alias("actors"))
+         .write.mode("overwrite").parquet(f"{sink}/counts/batch={batch_id}"))
 
     q = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -45,10 +52,10 @@ def hourly_counts_stream(spark: SparkSession, feed_path: str, sink: str, checkpo
 
 def hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Changes and distinct actors per event-time hour over everything the
-    stream has written; a late change counts in its own hour."""
-    rows = spark.read.schema("window_start TIMESTAMP, change_id BIGINT, actor_id BIGINT").parquet(sink)
-    return rows.groupBy("window_start").agg(F.count_distinct("change_id").alias("changes"),
-                                            F.count_distinct("actor_id").alias("actors"))
+    stream has read; a late change counts in its own hour."""
+    counts = spark.read.schema("window_start TIMESTAMP, changes BIGINT, actors BIGINT, batch BIGINT").parquet(f"{sink}/counts")
+    newest = counts.groupBy("window_start").agg(F.max(F.struct("batch", "changes", "actors")).alias("c"))
+    return newest.select("window_start", "c.changes", "c.actors")
 
 
 class TargetStore:

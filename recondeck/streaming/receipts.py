@@ -24,9 +24,10 @@ def read_responses(spark: SparkSession, path: str, max_files: int | None = None)
 
 class ReceiptWriteback:
     """Per batch: record the batch's created keys under ``keys/batch=<id>``,
-    then rewrite the ledger days those summaries name. A summary's key is
-    that of its earliest-received success over all batches, so a later
-    success never replaces it and replaying a batch changes nothing."""
+    then rewrite the ledger days those summaries name. Keys lie sorted by cycle
+    day, so that most other days' keys are skipped. A summary's key is that of its
+    earliest-received success over all batches, so a later success never replaces
+    it and replaying a batch changes nothing."""
 
     def __init__(self, spark: SparkSession, store: LedgerStore, root: str):
         self.spark, self.store, self.keys = spark, store, f"{root.rstrip('/')}/keys"
@@ -34,19 +35,18 @@ class ReceiptWriteback:
     def all_keys(self, days=None) -> DataFrame:
         """Every summary's earliest created key over all batches, optionally
         only for summaries of the given cycle days."""
-        k = self.spark.read.schema("summary STRING, received_at TIMESTAMP, ticket_key STRING").parquet(self.keys)
+        k = self.spark.read.schema("summary STRING, received_at TIMESTAMP, ticket_key STRING, day DATE").parquet(self.keys)
         if days is not None:
-            k = k.where(F.try_to_date(F.substring("summary", 1, 10)).isin(list(days)))
+            k = k.where(F.col("day").isin(list(days)))
         return k.groupBy("summary").agg(F.min(F.struct("received_at", "ticket_key")).alias("m")) \
             .select("summary", F.col("m.ticket_key").alias("ticket_key"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         got = ticket_receipts(batch).where(F.col("ticket_key").isNotNull()) \
             .groupBy("summary").agg(F.min(F.struct("received_at", "ticket_key")).alias("m")) \
-            .select("summary", "m.received_at", "m.ticket_key")
-        got.write.mode("overwrite").parquet(f"{self.keys}/batch={batch_id}")
-        days = [r[0] for r in got.select(F.try_to_date(F.substring("summary", 1, 10)).alias("d"))
-                .where(F.col("d").isNotNull()).distinct().collect()]
+            .select("summary", "m.received_at", "m.ticket_key", F.try_to_date(F.substring("summary", 1, 10)).alias("day"))
+        got.sortWithinPartitions("day").write.mode("overwrite").parquet(f"{self.keys}/batch={batch_id}")
+        days = [r[0] for r in got.select("day").where("day is not null").distinct().collect()]
         if not days:
             return
         keys = self.all_keys(days)
