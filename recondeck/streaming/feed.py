@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from recondeck.operators.repair import final_changes
+from recondeck.operators.repair import final_changes, first_deliveries
 from recondeck.schemas import CHANGES
 
 VALUES = ("first_name", "last_name")
@@ -113,7 +113,9 @@ class TargetStore:
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch: per key the winning change (greatest changed_at,
         then change_id) replaces every row of the key unless a newer change
-        was already applied; an unknown key gains one row. Only the touched
+        was already applied; an unknown key gains one row. A change delivered again
+        with other names, in this batch or a later one, counts as first delivered,
+        provided that it keeps its changed_at. Only the touched
         buckets are rewritten, from a staged copy. A batch that was stopped
         while it replaced buckets is published again from that copy, never
         computed again from a half replaced table."""
@@ -126,7 +128,7 @@ class TargetStore:
         self._publish(staging, f"staged_target_{batch_id}")
 
     def _stage(self, batch: DataFrame, staging: str) -> None:
-        win = final_changes(batch, "actor_id", ("changed_at", "change_id"), VALUES) \
+        win = final_changes(first_deliveries(batch), "actor_id", ("changed_at", "change_id"), VALUES) \
             .withColumn("bucket", self.bucket())
         cur = self.read().join(win.select("bucket").distinct(), "bucket", "left_semi")
         keyed = cur.join(win.select("actor_id", F.col("changed_at").alias("_w_at"),

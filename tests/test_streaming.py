@@ -52,6 +52,15 @@ def test_hourly_counts_survive_a_restart(spark):
     assert got == want
 
 
+def test_upsert_keeps_the_first_delivery_of_a_change(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = feed.TargetStore(spark, f"{root}/store", buckets=2).create(actors(spark, PEOPLE[:2]))
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    store.upsert(spark.createDataFrame([(1, 1, "Z", "LATER", at(0), at(9)), (1, 1, "A", None, at(0), at(1))], CHANGES), 0)
+    store.upsert(spark.createDataFrame([(1, 1, "Y", "AGAIN", at(0), at(20))], CHANGES), 1)
+    assert [tuple(r)[:3] for r in store.read().where("actor_id = 1").collect()] == [(1, "A", None)]
+
+
 def test_upsert_stream_matches_batch_merge(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = feed_rows()
