@@ -130,6 +130,25 @@ def test_every_rule_gives_its_findings(spark):
     assert got == [(p, f"m{p}", "2024-01-02") for p in range(5)]
 
 
+def many_rules(spark, n, broken=None):
+    """Rules that each give one finding, made up for the tests; one may name a table that isn't there."""
+    text = "SELECT 'm{0}' AS failure_message, 'd' AS failure_details, CAST(:cycle_date AS DATE) AS cycle_date FROM {1} HAVING COUNT(*) > 0"
+    return spark.createDataFrame([(p, f"r{p}", text.format(p, "no_such_table" if p == broken else "range(3)")) for p in range(n)],
+                                 "position BIGINT, rule_id STRING, sql_text STRING")
+
+
+def test_a_catalog_too_long_for_one_statement_runs_whole(spark):
+    from recondeck.operators import checks
+    found = checks.run_checks(spark, many_rules(spark, 900), "2024-01-02").collect()
+    assert sorted((r.position, r.failure_message, str(r.cycle_date)) for r in found) == [(p, f"m{p}", "2024-01-02") for p in range(900)]
+
+
+def test_a_broken_rule_fails_a_long_catalog_and_is_named(spark):
+    from recondeck.operators import checks
+    with pytest.raises(checks.RuleFailed, match="rule r70 at position 70"):
+        checks.run_checks(spark, many_rules(spark, 90, broken=70), "2024-01-02")
+
+
 def test_backfill_replaces_days_that_other_runs_wrote(spark, store):
     run_days(spark, store, WEEK[:2])
     found = lambda d: spark.createDataFrame([(0, "late", "9 rows", dt.date(2024, 1, 2))],
