@@ -65,3 +65,29 @@ def test_columns_keep_every_row(spark, library):
         assert np.frombuffer(bytes(ids), "<u4").tolist() == want
         assert back == library.decode(want, skip_special_tokens=False)
     assert coded.where("false").count() == 0
+
+
+def test_long_chunks_take_no_lasting_memory():
+    """Texts without blanks are single chunks, which would fill the memory if they were kept."""
+    from recondeck.llm.packing import ChunkTokenizer
+    coder, chunks = bpe.Encoder(PATH), ChunkTokenizer(PATH)
+    texts = [f"{i}" + "的" * 500 + " of" for i in range(20)]
+    assert [coder.encode(t) for t in texts] == list(chunks.encode(texts))
+    assert max(map(len, [*coder, *chunks])) < 100 and b"of" in coder and b"of" in chunks
+
+
+def test_a_batch_is_turned_into_python_objects_in_parts():
+    import pyarrow as pa
+    values = pa.array([str(i) for i in range(1000)])
+    parts = list(bpe.in_parts(values))
+    assert max(map(len, parts)) < 300 and pa.concat_arrays(parts) == values
+    assert bpe.changed(values, str.encode, pa.binary()).to_pylist() == [str(i).encode() for i in range(1000)]
+    assert len(bpe.changed(values[:0], str.encode, pa.binary())) == 0
+
+
+def test_one_python_step_encodes_and_decodes(spark):
+    docs = odd_documents(spark)
+    both = docs.select("text", bpe.encode_and_decode(F.col("text"), PATH).alias("c")).select("text", "c.ids", "c.text", F.sha2("c.ids", 256))
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    apart = docs.withColumn("ids", bpe.encode(F.col("text"), PATH)).select("text", "ids", bpe.decode(F.col("ids"), PATH))
+    assert {tuple(r) for r in apart.collect()} == {tuple(r)[:3] for r in both.collect()}
