@@ -44,6 +44,18 @@ def test_each_rule_gets_its_own_verdict(spark):
     assert spark.table("actor_source").count() == 6  # no command of a rule has run
 
 
+def test_a_long_catalog_is_tried_in_several_statements(spark, monkeypatch):
+    """No statement holds more rules than Spark parses, and a rule that fails while running costs only itself."""
+    run, sizes = checks._one_statement, []
+    monkeypatch.setattr(checks, "_one_statement", lambda spark, texts, d: sizes.append(len(texts)) or run(spark, texts, d))
+    texts = [FINDING.format(f"'Gap {i}'", "raise_error('stop')" if i == 33 else "'x'", 1) for i in range(50)]
+    rules = spark.createDataFrame([(i, f"r{i}", text) for i, text in enumerate(texts)], "position long, rule_id string, sql_text string")
+    found, failed = checks.try_rules(spark, rules, D, {"actor_source": actors(spark), "actor_target": actors(spark)})
+    got = [r.position for r in reduce(DataFrame.unionByName, found).collect()]
+    assert failed == {33} and sorted(got) == [i for i in range(50) if i != 33]
+    assert max(sizes) <= checks.RULES_AT_ONCE
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_the_stored_catalog(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
