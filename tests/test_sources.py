@@ -98,3 +98,16 @@ def test_rules_join_stored_tables_without_moving_their_rows(spark):
         assert sorted(tables["actor_target"].collect()) == sorted(target.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rules_read_small_tables_in_few_tasks(spark, monkeypatch):
+    """One bucket holds a small table, however many shuffle partitions there are; larger pairs share one number of buckets."""
+    from recondeck.plans import jobs
+    from recondeck.sources import tables
+    from tests.fixtures import PEOPLE, actors
+    monkeypatch.setattr(jobs, "_actors", lambda spark, folder: (actors(spark), actors(spark, PEOPLE[:3])))
+    assert [len(df.inputFiles()) for df in jobs._rule_tables(spark, "").values()] == [1, 1]
+    monkeypatch.setattr(tables, "ROWS_IN_BUCKET", 4)
+    stored = jobs._rule_tables(spark, "")
+    assert [df.rdd.getNumPartitions() for df in (df.groupBy("actor_id").count() for df in stored.values())] == [2, 2]
+    assert [df.count() for df in stored.values()] == [6, 3]
