@@ -91,3 +91,12 @@ def test_one_python_step_encodes_and_decodes(spark):
     assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     apart = docs.withColumn("ids", bpe.encode(F.col("text"), PATH)).select("text", "ids", bpe.decode(F.col("ids"), PATH))
     assert {tuple(r) for r in apart.collect()} == {tuple(r)[:3] for r in both.collect()}
+
+
+def test_frequent_words_stay_known_when_rare_ones_are_forgotten(monkeypatch):
+    coder, worked_out = bpe.Encoder(PATH, cache=20), []
+    encode_word = coder.encode_word
+    monkeypatch.setattr(coder, "encode_word", lambda word: worked_out.append(word) or encode_word(word))
+    texts = [f"often {'x' * n}" for n in range(1, 60)]
+    assert [coder.encode(t) for t in texts] == [bpe.Encoder(PATH).encode(t) for t in texts]
+    assert worked_out.count("often") == 1 and len(coder) + len(coder.older) < 50
