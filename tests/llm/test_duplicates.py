@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from recondeck.llm import exact, lines, simhash
+from recondeck.llm import common, exact, lines, simhash
 from recondeck.operators.components import connected_components
 from tests.llm.fixtures import DOCS, clashing, documents, odd_documents, prose
 
@@ -148,6 +148,29 @@ def test_lines_of_odd_documents(spark):
     assert len(text[8].split("\n")) == 1  # the one line that was changed
 
 
+def test_likely_rows_hold_all_wanted_ones(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    for wanted in (0, 1, 3000):
+        got = common.with_likely(rows, "hash", rows.where(F.col("id") < wanted).select("hash"))
+        found = {r["id"] for r in got.where("likely").collect()}
+        assert got.count() == 20_000 and set(range(wanted)) <= found and len(found) < wanted + 2000
+
+
+def test_texts_without_repeated_lines_are_not_shuffled(spark, tmp_path):
+    repeated = prose(1, 80)
+    rows = [(i, f"{prose(i, 400)}\n{repeated if i < 3 else i}") for i in range(2, 400)]
+    documents(spark, [*rows, (1000, repeated)]).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many repeated runs
+    try:
+        got = lines.delete_repeated_lines(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r["doc_id"]: r["text"] for r in got} == dict(rows) | {1000: ""}
+    ids = [r["doc_id"] for r in got][:300]
+    assert ids == sorted(ids)  # a shuffle would have dealt them out by hash
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert exact.exact_duplicates(none).count() == 0
