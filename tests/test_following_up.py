@@ -56,6 +56,16 @@ def test_a_long_catalog_is_tried_in_several_statements(spark, monkeypatch):
     assert max(sizes) <= checks.RULES_AT_ONCE
 
 
+def test_findings_of_a_long_catalog_are_one_table(spark):
+    text = "SELECT NULL AS failure_message, 7 AS failure_details, :cycle_date AS cycle_date"
+    rules = spark.createDataFrame([(i, str(i), text) for i in range(3 * checks.RULES_AT_ONCE)], "position long, rule_id string, sql_text string")
+    found, failed = checks.try_rules(spark, rules, D, {"actor_source": actors(spark), "actor_target": actors(spark)})
+    assert len(found) == 1 and not failed
+    want = [(i, None, "7", checks.as_date(D)) for i in range(3 * checks.RULES_AT_ONCE)]
+    assert sorted(map(tuple, found[0].collect())) == want
+    assert sorted(map(tuple, checks.run_checks(spark, rules, D).collect())) == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_the_stored_catalog(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
